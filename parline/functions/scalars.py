@@ -140,8 +140,8 @@ def season_range_label(seasons: Column | str) -> Column:
     otherwise, and ``No seasons`` when empty."""
     s = F.array_sort(F.array_distinct(_c(seasons)))
     n = F.array_size(s)
-    lo = F.element_at(s, 1)
-    hi = F.element_at(s, -1)
+    lo = F.try_element_at(s, F.lit(1))
+    hi = F.try_element_at(s, F.lit(-1))
     consecutive = (hi.try_cast("int") - lo.try_cast("int")) == (n - 1)
     return (
         F.when(s.isNull() | (n == 0), F.lit("No seasons"))

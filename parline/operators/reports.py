@@ -254,7 +254,7 @@ def event_winners(pr: DataFrame, tr: DataFrame) -> DataFrame:
     return agg.select(
         *EVENT_KEY,
         F.array_join(F.transform("w", lambda x: x["name"]), ", ").alias("winners"),
-        F.element_at("w", 1)["score_to_par"].alias("winning_score"),
+        F.try_element_at("w", F.lit(1))["score_to_par"].alias("winning_score"),
         "winner_count",
     )
 

@@ -12,7 +12,10 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from parline.operators import health as H
+from parline.operators import quality as Q
 from parline.operators import reports as R
+from parline.operators import schedules as S
 from parline.plans.warehouse import Warehouse
 
 
@@ -240,3 +243,91 @@ def tournament_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 DEFAULT_AS_OF = dt.date(2026, 11, 30)
+
+
+# ---------------------------------------------------------------- quality
+
+
+def quality_gate(spark: SparkSession, root: str) -> DataFrame:
+    return _wh(spark, root).quality_gate()
+
+
+def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
+    return _wh(spark, root).constraint_violations()
+
+
+def quality_profile(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return Q.quality_profile(w.player_results, w.tables["result_rows"], w.excluded_raw_rows, w.checkpoint_state)
+
+
+# ----------------------------------------------------------------- health
+
+
+def excluded_raw_rows(spark: SparkSession, root: str) -> DataFrame:
+    return _wh(spark, root).excluded_raw_rows
+
+
+def checkpoint_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return H.checkpoint_reconciliation(w.checkpoint_state, w.player_results, w.team_results)
+
+
+def scheduled_events(spark: SparkSession, root: str) -> DataFrame:
+    return _wh(spark, root).scheduled_events
+
+
+def schedule_coverage(spark: SparkSession, root: str, today: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    w = _wh(spark, root)
+    return H.schedule_coverage(w.scheduled_events, w.checkpoint_state, today)
+
+
+def coverage_summary(spark: SparkSession, root: str, today: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return H.coverage_summary(schedule_coverage(spark, root, today))
+
+
+def next_events(spark: SparkSession, root: str, today: dt.date = DEFAULT_AS_OF, k: int = 4) -> DataFrame:
+    return H.next_events(schedule_coverage(spark, root, today), k)
+
+
+def ingestion_runs(spark: SparkSession, root: str) -> DataFrame:
+    return H.ingestion_runs(_wh(spark, root).tables["result_rows"])
+
+
+def schedule_freshness(spark: SparkSession, root: str) -> DataFrame:
+    return H.schedule_freshness(_wh(spark, root).tables["schedule_fetches"])
+
+
+def dataset_fingerprint(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return H.dataset_fingerprint(w.player_results, w.team_results, w.tables["schedule_fetches"])
+
+
+def warehouse_inventory(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return H.warehouse_inventory(
+        w.tables["result_rows"], w.checkpoint_state, w.completed_results, w.player_results, w.team_results,
+        w.round_results, w.excluded_raw_rows, w.scheduled_events, w.completed_league_events, w.player_directory,
+    )
+
+
+# -------------------------------------------------------------- schedules
+
+
+def validate_schedules(spark: SparkSession, root: str) -> DataFrame:
+    return _wh(spark, root).schedule_verdicts.select(*S_VERDICT_COLUMNS)
+
+
+def eligible_events(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return S.eligible_events(_wh(spark, root).scheduled_events, as_of)
+
+
+def pending_events(
+    spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, retry_failed: bool = False,
+    limit: int | None = None,
+) -> DataFrame:
+    w = _wh(spark, root)
+    return S.pending_events(S.eligible_events(w.scheduled_events, as_of), w.checkpoint_state, retry_failed, limit)
+
+
+S_VERDICT_COLUMNS = ["source", "response_id", "org_id", "season_year", "fetched_at", "rule", "events"]

@@ -14,7 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parline import session
 from parline.operators import checkpoints as C
+from parline.operators import health as H
 from parline.operators import model as M
+from parline.operators import quality as Q
+from parline.operators import schedules as S
 from parline.sources.tables import LandedTables
 
 
@@ -91,3 +94,30 @@ class Warehouse:
     @cached_property
     def player_directory(self) -> DataFrame:
         return M.player_directory(self.tables["directory_rows"])
+
+    # ------------------------------------------------------------ schedules
+    @cached_property
+    def schedule_verdicts(self) -> DataFrame:
+        docs = S.schedule_documents(self.tables["schedule_fetches"], self.tables["landed_responses"])
+        return S.validate_schedules(docs)
+
+    @cached_property
+    def scheduled_events(self) -> DataFrame:
+        return S.scheduled_events(S.current_schedules(self.schedule_verdicts))
+
+    # --------------------------------------------------------------- health
+    @cached_property
+    def excluded_raw_rows(self) -> DataFrame:
+        return H.excluded_raw_rows(self.tables["result_rows"], self.completed_results, self.checkpoint_state)
+
+    def quality_gate(self) -> DataFrame:
+        return Q.quality_gate(
+            self.checkpoint_state, self.league_checkpoint_state, self.completed_with_payload,
+            self.player_results, self.team_results,
+        )
+
+    def constraint_violations(self) -> DataFrame:
+        return Q.constraint_violations(
+            self.player_results, self.team_results, self.checkpoint_state, self.league_checkpoint_state,
+            self.tables["league_boards"], self.player_directory, self.league_countries,
+        )

@@ -1,0 +1,68 @@
+"""Compare a Spark DataFrame with reference SQL run by DuckDB.
+
+The landed tables are registered in DuckDB as views under their own names;
+both results are compared as multisets of normalised rows.
+"""
+
+from __future__ import annotations
+
+import collections
+import datetime as dt
+import decimal
+import glob
+import os
+
+import duckdb
+
+
+def _norm(x):
+    if isinstance(x, dt.datetime):
+        if x.tzinfo is not None:
+            x = x.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return x
+    if isinstance(x, decimal.Decimal):
+        return x.normalize() if x == x else x
+    if isinstance(x, float):
+        return decimal.Decimal(repr(x)).normalize()
+    if isinstance(x, dict):
+        return tuple(_norm(v) for v in x.values())
+    if isinstance(x, (list, tuple)):
+        return tuple(_norm(v) for v in x)
+    if hasattr(x, "asDict"):
+        return tuple(_norm(v) for v in x)
+    return x
+
+
+def duck(root: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for path in sorted(glob.glob(os.path.join(root, "*.parquet"))):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def sql_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
+    con = duck(root)
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, [_norm(r) for r in cur.fetchall()]
+
+
+def spark_rows(df) -> tuple[list[str], list[tuple]]:
+    return df.columns, [_norm(r) for r in df.collect()]
+
+
+def assert_same(df, root: str, sql: str, columns: list[str] | None = None) -> int:
+    """Assert equal columns and equal row multisets; return the row count."""
+    s_cols, s_rows = spark_rows(df)
+    d_cols, d_rows = sql_rows(root, sql)
+    if columns is not None:
+        assert s_cols == columns, (s_cols, columns)
+    assert s_cols == d_cols, (s_cols, d_cols)
+    a, b = collections.Counter(s_rows), collections.Counter(d_rows)
+    if a != b:
+        only_s = list((a - b).elements())[:5]
+        only_d = list((b - a).elements())[:5]
+        raise AssertionError(f"rows differ: spark-only {only_s} duckdb-only {only_d} ({len(s_rows)} vs {len(d_rows)})")
+    return len(s_rows)

@@ -1,0 +1,31 @@
+"""The model tables agree with their reference SQL on the test tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from parline.operators import model_sql as Q
+from parline.plans.warehouse import Warehouse
+from tests.oracle import assert_same
+
+CASES = [
+    ("checkpoint_state", Q.CHECKPOINT_STATE_SQL),
+    ("league_checkpoint_state", Q.LEAGUE_CHECKPOINT_STATE_SQL),
+    ("completed_results", Q.COMPLETED_RESULTS_SQL),
+    ("player_results", Q.PLAYER_RESULTS_SQL),
+    ("league_player_results", Q.LEAGUE_PLAYER_RESULTS_SQL),
+    ("completed_league_events", Q.COMPLETED_LEAGUE_EVENTS_SQL),
+    ("round_results", Q.ROUND_RESULTS_SQL),
+    ("event_meta", Q.EVENT_META_SQL),
+    ("player_directory", Q.PLAYER_DIRECTORY_SQL),
+    ("league_countries", Q.LEAGUE_COUNTRIES_SQL),
+]
+
+
+@pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
+@pytest.mark.parametrize("folder", ["medium", "odd"])
+def test_model_matches_reference_sql(spark, request, folder, name, sql):
+    root = request.getfixturevalue(folder)
+    wh = Warehouse.open(spark, root)
+    n = assert_same(getattr(wh, name), root, sql)
+    assert n > 0
