@@ -13,6 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from parline.operators import health as H
+from parline.operators import ingest as I
 from parline.operators import quality as Q
 from parline.operators import reports as R
 from parline.operators import schedules as S
@@ -331,3 +332,37 @@ def pending_events(
 
 
 S_VERDICT_COLUMNS = ["source", "response_id", "org_id", "season_year", "fetched_at", "rule", "events"]
+
+
+# ----------------------------------------------------------------- ingest
+
+
+def read_responses(spark: SparkSession, root: str) -> DataFrame:
+    return _wh(spark, root).responses.select(*I.RESPONSE_COLUMNS)
+
+
+def triage_responses(spark: SparkSession, root: str, max_requests: int = 10) -> DataFrame:
+    return _wh(spark, root).triaged(max_requests).select("response_id", "run_id", "feed", "n", "verdict")
+
+
+def validate_leaderboards(spark: SparkSession, root: str) -> DataFrame:
+    return _wh(spark, root).leaderboard_verdicts.select("response_id", "rule", "entries", "official")
+
+
+def validate_league_events(spark: SparkSession, root: str) -> DataFrame:
+    return _wh(spark, root).league_verdicts.select(*I.LEAGUE_VERDICT_COLUMNS)
+
+
+def event_outcomes(spark: SparkSession, root: str, max_requests: int = 10) -> DataFrame:
+    return _wh(spark, root).event_outcomes(max_requests).select(*I.OUTCOME_COLUMNS)
+
+
+def split_leaderboards(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return I.split_leaderboards(w.responses, w.event_outcomes(), w.scheduled_events_json).select(*I.SPLIT_COLUMNS)
+
+
+def league_event_ids(spark: SparkSession, root: str) -> DataFrame:
+    return I.league_event_ids(_wh(spark, root).responses).select(
+        "response_id", "league", "season_year", "item_no", "event_id"
+    )

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from parline import session
 from parline.operators import checkpoints as C
 from parline.operators import health as H
+from parline.operators import ingest as I
 from parline.operators import model as M
 from parline.operators import quality as Q
 from parline.operators import schedules as S
@@ -121,3 +122,29 @@ class Warehouse:
             self.player_results, self.team_results, self.checkpoint_state, self.league_checkpoint_state,
             self.tables["league_boards"], self.player_directory, self.league_countries,
         )
+
+    # ------------------------------------------------------------ responses
+    @cached_property
+    def responses(self) -> DataFrame:
+        return I.read_responses(self.tables["landed_responses"])
+
+    def triaged(self, max_requests: int = 10) -> DataFrame:
+        return I.triage_responses(self.responses, max_requests)
+
+    @cached_property
+    def leaderboard_verdicts(self) -> DataFrame:
+        return I.validate_leaderboards(self.responses, self.scheduled_events)
+
+    @cached_property
+    def league_verdicts(self) -> DataFrame:
+        return I.validate_league_events(self.responses)
+
+    def event_outcomes(self, max_requests: int = 10) -> DataFrame:
+        return I.event_outcomes(self.triaged(max_requests), self.leaderboard_verdicts, self.scheduled_events)
+
+    def league_outcomes(self) -> DataFrame:
+        return I.league_outcomes(self.triaged(), self.league_verdicts)
+
+    @cached_property
+    def scheduled_events_json(self) -> DataFrame:
+        return S.scheduled_events(S.current_schedules(self.schedule_verdicts), keep_event=True)
