@@ -17,7 +17,10 @@ from parline.operators import ingest as I
 from parline.operators import quality as Q
 from parline.operators import reports as R
 from parline.operators import schedules as S
+from parline import session
 from parline.plans.warehouse import Warehouse
+from parline.sources.tables import table_path
+from parline.streaming import logs, outcomes
 
 
 def _wh(spark: SparkSession, root: str) -> Warehouse:
@@ -366,3 +369,24 @@ def league_event_ids(spark: SparkSession, root: str) -> DataFrame:
     return I.league_event_ids(_wh(spark, root).responses).select(
         "response_id", "league", "season_year", "item_no", "event_id"
     )
+
+
+# -------------------------------------------------------------- streaming
+
+
+def checkpoint_state(spark: SparkSession, root: str) -> DataFrame:
+    """Primary load state maintained from the checkpoint log read as a stream."""
+    out = session.new_run_dir(spark, "checkpoint_state")
+    return logs.checkpoint_state_stream(spark, table_path(root, "event_checkpoints"), out)
+
+
+def league_checkpoint_state(spark: SparkSession, root: str) -> DataFrame:
+    out = session.new_run_dir(spark, "league_checkpoint_state")
+    return logs.league_checkpoint_state_stream(spark, table_path(root, "league_checkpoints"), out)
+
+
+def run_outcome_totals(spark: SparkSession, root: str, max_requests: int = 10) -> DataFrame:
+    """Outcome totals per run, maintained from the response log as a stream."""
+    out = session.new_run_dir(spark, "run_outcome_totals")
+    scheduled = _wh(spark, root).scheduled_events
+    return outcomes.run_outcome_totals_stream(spark, table_path(root, "landed_responses"), scheduled, out, max_requests)
