@@ -640,13 +640,83 @@ def tournament_summary(pr: DataFrame, tr: DataFrame, rr: DataFrame, meta: DataFr
     )
 
 
-def with_country_columns(rows: DataFrame, lookup: DataFrame) -> DataFrame:
-    return rows.join(lookup, "player_id", "left")
+# ------------------------------------------------------------ export layouts
+
+STANDINGS_EXPORT_COLUMNS = [
+    "player_name", "country", "seasons", "events_played", "wins", "top_10s", "cuts", "top_10_percent",
+    "average_finish", "best_finish",
+]
+
+
+def standings_export_rows(
+    pr: DataFrame, lookup: DataFrame, org_id: str = "1", seasons: Iterable[str] | None = None
+) -> DataFrame:
+    """A tour's standings in export layout, in standings order (wins first)."""
+    rows = _in_seasons(pr.filter(F.col("org_id") == org_id), seasons)
+    career = career_summary(rows)
+    played = rows.select("org_id", "player_id", "season_year").distinct().groupBy("org_id", "player_id").agg(
+        F.collect_list("season_year").alias("played")
+    )
+    j = career.join(played, ["org_id", "player_id"], "left").join(lookup, "player_id", "left")
+    ordered = j.orderBy(*standings_order("wins", True))
+    return ordered.select(
+        "player_name", "country",
+        X.season_range_label(F.col("played")).alias("seasons"),
+        F.col("starts").alias("events_played"), "wins", "top_10s", "cuts",
+        F.col("top10_rate").alias("top_10_percent"), F.col("avg_finish").alias("average_finish"),
+        "best_finish",
+    )
+
+
+EVENT_EXPORT_COLUMNS = [
+    "tournament", "date", "type", "name", "position", "score_to_par", "score_text", "country",
+    "rounds_played", "status",
+]
+
+
+def event_export_rows(pr: DataFrame, tr: DataFrame, rr: DataFrame, lookup: DataFrame, key: dict) -> DataFrame:
+    """One event's leaderboard in export layout: players in leaderboard order,
+    or, for a team event, teams in team-leaderboard order."""
+    cond = (
+        (F.col("org_id") == key["org_id"])
+        & (F.col("season_year") == key["season_year"])
+        & (F.col("tournament_id") == key["tournament_id"])
+    )
+    players = pr.filter(cond)
+    board = event_leaderboard(players, rr.filter(cond)).join(
+        players.select(*EVENT_KEY, "player_id", "tournament_name", "event_end_date", "rounds_played", "player_status"),
+        EVENT_KEY + ["player_id"], "left",
+    ).join(lookup, "player_id", "left")
+    individual = board.select(
+        *EVENT_KEY, F.col("tournament_name").alias("tournament"), F.col("event_end_date").alias("date"),
+        F.lit("individual").alias("type"), F.col("player_name").alias("name"),
+        F.col("finish_position").alias("position"), "score_to_par", "score_text", "country",
+        "rounds_played", F.col("player_status").alias("status"), F.col("row_no"),
+    )
+    teams_tr = tr.filter(cond)
+    teams = team_leaderboard(teams_tr).join(
+        teams_tr.select(*EVENT_KEY, "team_id", "tournament_name", "event_end_date"), EVENT_KEY + ["team_id"], "left"
+    ).select(
+        *EVENT_KEY, F.col("tournament_name").alias("tournament"), F.col("event_end_date").alias("date"),
+        F.lit("team").alias("type"), F.col("team_name").alias("name"),
+        F.col("finish_position").alias("position"), "score_to_par", "score_text",
+        F.lit(None).cast("string").alias("country"), F.lit(None).cast("int").alias("rounds_played"),
+        F.lit(None).cast("string").alias("status"), F.col("row_no"),
+    )
+    # A team event is one with no player rows.
+    team_only = teams.join(players.select(*EVENT_KEY).distinct(), EVENT_KEY, "left_anti")
+    chosen = individual.unionByName(team_only)
+    return chosen.orderBy("type", "row_no").drop("row_no").select(*EVENT_EXPORT_COLUMNS)
+
+
+HISTORY_EXPORT_COLUMNS = [
+    "tournament_name", "event_end_date", "player_name", "finish_position", "score_to_par", "rounds_played",
+]
 
 
-def export_rows_standings(career: DataFrame, pr: DataFrame, lookup: DataFrame, seasons: Sequence[str] | None) -> DataFrame:
-    """Standings in export layout: country, season label, rate and average."""
-    played = _in_seasons(pr, seasons).select("org_id", "player_id", "season_year").distinct().groupBy(
-        "org_id", "player_id"
-    ).agg(F.collect_list("season_year").alias("seasons"))
-    return career.join(played, ["org_id", "player_id"], "left").join(lookup, "player_id", "left")
+def history_export_rows(pr: DataFrame, rr: DataFrame, org_id: str, player_id: str) -> DataFrame:
+    """One player's event history in export layout, by date."""
+    cond = (F.col("org_id") == org_id) & (F.col("player_id") == player_id)
+    mine = pr.filter(cond)
+    hist = player_history_rows(mine, rr.filter(cond))
+    return hist.orderBy("row_no").select(*HISTORY_EXPORT_COLUMNS)

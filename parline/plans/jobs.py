@@ -11,6 +11,7 @@ import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parline.operators import health as H
 from parline.operators import ingest as I
@@ -18,7 +19,9 @@ from parline.operators import quality as Q
 from parline.operators import reports as R
 from parline.operators import schedules as S
 from parline import session
+from parline.functions import sql as sqlf
 from parline.plans.warehouse import Warehouse
+from parline.sources import exports, published
 from parline.sources.tables import table_path
 from parline.streaming import logs, outcomes
 
@@ -390,3 +393,132 @@ def run_outcome_totals(spark: SparkSession, root: str, max_requests: int = 10) -
     out = session.new_run_dir(spark, "run_outcome_totals")
     scheduled = _wh(spark, root).scheduled_events
     return outcomes.run_outcome_totals_stream(spark, table_path(root, "landed_responses"), scheduled, out, max_requests)
+
+
+# ------------------------------------------------------- publish and read
+
+
+def publish(spark: SparkSession, root: str, store: str | None = None) -> published.PublishResult:
+    """Rebuild, check and publish every analytics table under ``store``."""
+    store = store or session.new_run_dir(spark, "analytics")
+    return published.publish_analytics(_wh(spark, root), store)
+
+
+def publish_player_results(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild and check all analytics tables as one new version; the version
+    becomes current only when every check is zero. Returns the player results
+    as written."""
+    return publish(spark, root).tables["player_results"]
+
+
+def publish_team_results(spark: SparkSession, root: str) -> DataFrame:
+    return publish(spark, root).tables["team_results"]
+
+
+def publish_round_results(spark: SparkSession, root: str) -> DataFrame:
+    return publish(spark, root).tables["round_results"]
+
+
+def publish_player_directory(spark: SparkSession, root: str) -> DataFrame:
+    return publish(spark, root).tables["player_directory"]
+
+
+def publish_league_countries(spark: SparkSession, root: str) -> DataFrame:
+    return publish(spark, root).tables["league_countries"]
+
+
+def read_published(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Publish into ``store`` (a fresh one by default), then read every table
+    back from the one current version. One row per table with its row count,
+    the version and whether a version is current; when the gate blocked the
+    rebuild nothing is current and the tables read as empty."""
+    result = publish(spark, root, store)
+    store_root = result.path.rsplit("/versions/", 1)[0]
+    tables = published.read_published(spark, store_root)
+    current = published.current_version(spark, store_root)
+    parts = [
+        df.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("table_name"), "rows",
+            F.lit(current).cast("string").alias("version"),
+            F.lit(", ".join(sorted(result.failing)) or None).cast("string").alias("blocked_by"),
+        )
+        for name, df in tables.items()
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def register_sql_views(spark: SparkSession, root: str, season: str = "2026", k: int = 15) -> DataFrame:
+    """Register the parsing functions and the analytics tables for ad-hoc SQL,
+    then run the season-leaders statement against the views."""
+    w = _wh(spark, root)
+    sqlf.register_sql(spark, {
+        "player_results": w.player_results, "team_results": w.team_results,
+        "round_results": w.round_results, "event_meta": w.event_meta,
+        "player_directory": w.player_directory, "league_countries": w.league_countries,
+        "completed_results": w.completed_results, "checkpoint_state": w.checkpoint_state,
+    })
+    return spark.sql(sqlf.SEASON_LEADERS_VIEW_SQL.format(season=season, k=int(k)))
+
+
+# ---------------------------------------------------------------- exports
+
+
+def _lookup(w: Warehouse) -> DataFrame:
+    return R.country_lookup(w.league_countries, w.player_directory).select("player_id", "country")
+
+
+def export_standings_csv(
+    spark: SparkSession, root: str, org_id: str = "1", seasons: Iterable[str] | None = None,
+    out: str | None = None, single_file: bool = False,
+) -> DataFrame:
+    w = _wh(spark, root)
+    rows = R.standings_export_rows(w.player_results, _lookup(w), org_id, seasons)
+    path = exports.export_csv(rows, out or session.new_run_dir(spark, "standings_csv"), single_file)
+    return exports.read_csv(spark, path, R.STANDINGS_EXPORT_COLUMNS)
+
+
+def latest_event_key(w: Warehouse) -> dict:
+    """The most recent published event (a small lookup of one row)."""
+    cat = R.event_catalog(w.player_results, w.team_results)
+    row = cat.orderBy(F.col("event_end_date").desc_nulls_last(), "org_id", "season_year", "tournament_id").first()
+    return {"org_id": row["org_id"], "season_year": row["season_year"], "tournament_id": row["tournament_id"]}
+
+
+def export_event_csv(
+    spark: SparkSession, root: str, org_id: str | None = None, season_year: str | None = None,
+    tournament_id: str | None = None, out: str | None = None, single_file: bool = False,
+) -> DataFrame:
+    """One event's leaderboard as CSV; without a key, the latest event."""
+    w = _wh(spark, root)
+    key = (
+        {"org_id": org_id, "season_year": season_year, "tournament_id": tournament_id}
+        if tournament_id is not None else latest_event_key(w)
+    )
+    rows = R.event_export_rows(w.player_results, w.team_results, w.round_results, _lookup(w), key)
+    path = exports.export_csv(rows, out or session.new_run_dir(spark, "event_csv"), single_file)
+    return exports.read_csv(spark, path, R.EVENT_EXPORT_COLUMNS)
+
+
+def export_history_csv(
+    spark: SparkSession, root: str, org_id: str | None = None, player_id: str | None = None,
+    out: str | None = None, single_file: bool = False,
+) -> DataFrame:
+    """One player's history as CSV; without a key, the tour's standings leader."""
+    w = _wh(spark, root)
+    if player_id is None:
+        org_id = org_id or "1"
+        career = R.career_summary(w.player_results.filter(F.col("org_id") == org_id))
+        player_id = career.orderBy(*R.standings_order("wins", True)).first()["player_id"]
+    rows = R.history_export_rows(w.player_results, w.round_results, org_id, player_id)
+    path = exports.export_csv(rows, out or session.new_run_dir(spark, "history_csv"), single_file)
+    return exports.read_csv(spark, path, R.HISTORY_EXPORT_COLUMNS)
+
+
+def export_results_json(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    pr = _wh(spark, root).player_results
+    path = exports.export_json(pr, out or session.new_run_dir(spark, "results_json"))
+    schema = published.PUBLISHED["player_results"][0]
+    return exports.read_json(spark, path, schema).select(*schema.names)
