@@ -242,7 +242,10 @@ def league_outcomes(triaged: DataFrame, verdicts: DataFrame) -> DataFrame:
     invalid body is a failure."""
     counted = triaged.filter(
         (F.col("feed") == "league") & (F.col("endpoint") == "event") & F.col("verdict").isin("use", "fail")
-    ).select("response_id", "run_id", "n", "org_id", "season_year", "event_id", "http_status", "body_valid", "verdict")
+    ).select(
+        "response_id", "run_id", "n", "org_id", "season_year", "event_id", "http_status", "body_valid", "verdict",
+        "fetched_at",
+    )
     j = counted.join(verdicts.select("response_id", "outcome", "rule", "competitors", "event_name", "ev"), "response_id", "left")
     outcome = F.when(F.col("verdict") == "fail", F.lit("failed")).otherwise(F.coalesce("outcome", F.lit("failed")))
     http_error = F.when(
@@ -256,7 +259,7 @@ def league_outcomes(triaged: DataFrame, verdicts: DataFrame) -> DataFrame:
         "event_name", outcome.alias("status"),
         F.when(outcome == "complete", F.col("competitors")).otherwise(F.lit(0)).cast("int").alias("row_count"),
         F.substring(error, 1, ERROR_LIMIT).alias("error"),
-        "ev",
+        "ev", "fetched_at",
     )
 
 

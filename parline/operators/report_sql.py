@@ -1,0 +1,91 @@
+"""Reference SQL (DuckDB dialect) for reports whose answer SQL states exactly.
+
+Each statement rebuilds the model with the CTEs of ``model_sql`` and then
+computes the report; tests compare them with the Spark operators. Rounded
+ratios use integer arithmetic, rounding half away from zero.
+"""
+
+from parline.operators.model_sql import MODEL_CTES, ROUNDS_CTE
+
+
+def _ratio(total: str, n: str, places: int, precision: int) -> str:
+    scale = 10**places
+    return (
+        f"CASE WHEN ({n}) = 0 THEN NULL ELSE CAST(CAST(sign({total}) * "
+        f"((2 * abs(CAST({total} AS HUGEINT)) * {scale} + ({n})) // (2 * ({n}))) AS DOUBLE) / {scale} "
+        f"AS DECIMAL({precision},{places})) END"
+    )
+
+
+_WITH = f"WITH {MODEL_CTES}, {ROUNDS_CTE}"
+
+# Result counts per status with each status's share of all results.
+OUTCOME_MIX_SQL = f"""{_WITH}
+SELECT coalesce(player_status, 'unknown') AS player_status, count(*)::BIGINT AS results,
+       {_ratio('100 * count(*)', '(SELECT count(*) FROM pr)', 1, 5)} AS share_pct
+FROM pr GROUP BY 1"""
+
+# Per course with at least 50 rounds: events, rounds, averages and the low round.
+COURSE_DIFFICULTY_SQL = f"""{_WITH}
+SELECT course_name, count(DISTINCT (org_id, season_year, tournament_id))::BIGINT AS events,
+       count(*)::BIGINT AS rounds,
+       {_ratio('sum(score_to_par)', 'count(score_to_par)', 3, 8)} AS avg_to_par,
+       {_ratio('sum(strokes)', 'count(strokes)', 2, 8)} AS avg_strokes,
+       min(strokes) AS low_round
+FROM rr WHERE course_name IS NOT NULL GROUP BY course_name HAVING count(*) >= 50"""
+
+# Scoring by round number 1 to 4.
+ROUND_PROFILE_SQL = f"""{_WITH}
+SELECT round_no, count(*)::BIGINT AS rounds,
+       {_ratio('sum(strokes)', 'count(strokes)', 2, 8)} AS avg_strokes,
+       {_ratio('sum(score_to_par)', 'count(score_to_par)', 3, 8)} AS avg_to_par
+FROM rr WHERE round_no BETWEEN 1 AND 4 GROUP BY round_no"""
+
+# Histogram of round scores from -12 to +12 over the total of rounds 1 to 4.
+SCORE_DISTRIBUTION_SQL = f"""{_WITH}
+SELECT score_to_par, count(*)::BIGINT AS rounds,
+       {_ratio('100 * count(*)', '(SELECT count(*) FROM rr WHERE round_no BETWEEN 1 AND 4)', 2, 7)} AS share_pct
+FROM rr WHERE score_to_par BETWEEN -12 AND 12 GROUP BY score_to_par"""
+
+# Per load run: rows, first and last load time.
+INGESTION_RUNS_SQL = """
+SELECT source_run_id, count(*)::BIGINT AS raw_rows, min(ingested_at) AS started, max(ingested_at) AS finished
+FROM result_rows GROUP BY source_run_id"""
+
+# Latest schedule fetch per tour and season.
+SCHEDULE_FRESHNESS_SQL = """
+SELECT org_id, season_year, max(fetched_at) AS last_fetched_at FROM schedule_fetches GROUP BY 1, 2"""
+
+# Career standings per tour and player over all seasons.
+CAREER_SUMMARY_SQL = f"""{_WITH}
+SELECT org_id, player_id,
+       arg_min(player_name, (event_end_date IS NULL, -(event_end_date - DATE '1970-01-01'),
+                             tournament_id, season_year, player_name)) AS player_name,
+       count(*)::BIGINT AS starts,
+       count(*) FILTER (WHERE finish_rank = 1)::BIGINT AS wins,
+       count(*) FILTER (WHERE finish_rank <= 10)::BIGINT AS top_10s,
+       count(*) FILTER (WHERE finish_position = 'CUT')::BIGINT AS cuts,
+       min(finish_rank) AS best_finish,
+       count(DISTINCT season_year)::BIGINT AS seasons_played,
+       {_ratio('100 * count(*) FILTER (WHERE finish_rank <= 10)', 'count(*)', 1, 5)} AS top10_rate,
+       {_ratio('sum(finish_rank)', 'count(finish_rank)', 1, 5)} AS avg_finish
+FROM pr GROUP BY org_id, player_id"""
+
+# The ten most recent rank-1 results.
+LATEST_WINNERS_SQL = f"""{_WITH}
+SELECT CAST(row_number() OVER (ORDER BY event_end_date DESC NULLS LAST, org_id, season_year, tournament_id,
+            player_id) AS INTEGER) AS row_no,
+       org_id, season_year, tournament_id, tournament_name, event_end_date, player_id, player_name, score_text
+FROM pr WHERE finish_rank = 1
+ORDER BY row_no LIMIT 10"""
+
+REPORT_SQL = {
+    "outcome_mix": OUTCOME_MIX_SQL,
+    "course_difficulty": COURSE_DIFFICULTY_SQL,
+    "round_profile": ROUND_PROFILE_SQL,
+    "score_distribution": SCORE_DISTRIBUTION_SQL,
+    "ingestion_runs": INGESTION_RUNS_SQL,
+    "schedule_freshness": SCHEDULE_FRESHNESS_SQL,
+    "career_summary": CAREER_SUMMARY_SQL,
+    "latest_winners": LATEST_WINNERS_SQL,
+}

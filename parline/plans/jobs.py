@@ -20,6 +20,7 @@ from parline.operators import reports as R
 from parline.operators import schedules as S
 from parline import session
 from parline.functions import sql as sqlf
+from parline.plans import weekly
 from parline.plans.warehouse import Warehouse
 from parline.sources import exports, published
 from parline.sources.tables import table_path
@@ -522,3 +523,46 @@ def export_results_json(spark: SparkSession, root: str, out: str | None = None)
     path = exports.export_json(pr, out or session.new_run_dir(spark, "results_json"))
     schema = published.PUBLISHED["player_results"][0]
     return exports.read_json(spark, path, schema).select(*schema.names)
+
+
+# ------------------------------------------------------------ weekly loads
+
+
+def ingest_primary_week(spark: SparkSession, root: str, store: str | None = None, max_requests: int = 10) -> DataFrame:
+    """Weekly primary load of the landed responses into a raw store."""
+    store = store or session.new_run_dir(spark, "store")
+    return weekly.ingest_primary(spark, root, store, max_requests=max_requests)
+
+
+def backfill_primary_season(
+    spark: SparkSession, root: str, org_id: str = "1", season_year: str = "2026",
+    as_of: dt.date = DEFAULT_AS_OF, limit: int | None = None, retry_failed: bool = False,
+    max_requests: int = 60, store: str | None = None,
+) -> DataFrame:
+    """Manual backfill of one tour and season with a larger request cap."""
+    store = store or session.new_run_dir(spark, "store")
+    return weekly.ingest_primary(
+        spark, root, store, max_requests=max_requests, as_of=as_of, retry_failed=retry_failed,
+        limit=limit, org_id=org_id, season_year=season_year,
+    )
+
+
+def ingest_league_week(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    store = store or session.new_run_dir(spark, "store")
+    return weekly.ingest_league(spark, root, store)
+
+
+def load_directory_snapshot(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    store = store or session.new_run_dir(spark, "store")
+    players, _ = weekly.load_directory_snapshot(spark, root, store)
+    return players
+
+
+def refresh_schedule_cache(spark: SparkSession, root: str, refresh: bool = False, store: str | None = None) -> DataFrame:
+    store = store or session.new_run_dir(spark, "store")
+    return weekly.refresh_schedule_cache(spark, root, store, refresh)
+
+
+def weekly_run(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    store = store or session.new_run_dir(spark, "store")
+    return weekly.weekly_run(spark, root, store)

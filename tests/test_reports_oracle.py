@@ -1,0 +1,24 @@
+"""Reports agree with their reference SQL on the test tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from parline.operators import model_sql as Q
+from parline.operators import report_sql as RQ
+from parline.plans import jobs
+from tests.oracle import assert_same
+
+CASES = {
+    **RQ.REPORT_SQL,
+    "player_season_summary": Q.PLAYER_SEASON_SUMMARY_SQL,
+    "season_leaders": Q.SEASON_LEADERS_SQL,
+}
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+@pytest.mark.parametrize("folder", ["medium", "odd"])
+def test_report_matches_reference_sql(spark, request, folder, name):
+    root = request.getfixturevalue(folder)
+    df = getattr(jobs, name)(spark, root)
+    assert_same(df, root, CASES[name])
