@@ -9,7 +9,7 @@ code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # schema_of_variant names for JSON numbers; DECIMAL(p,s) is matched by prefix.
@@ -21,6 +21,16 @@ def parse(text: Column | str) -> Column:
     return F.try_parse_json(F.col(text) if isinstance(text, str) else text)
 
 
+def with_parsed(df: DataFrame, text: str, name: str = "v") -> DataFrame:
+    """Add the parsed document of column ``text`` as variant column ``name``.
+
+    The variant is produced by a one-element generator. The optimizer does
+    not push filters on generator output below the generator, so a filter on
+    a payload field (a row kind, a join key) reads the variant parsed once per
+    row instead of inlining one parse per referenced field into the scan."""
+    return df.select("*", F.explode(F.array(parse(text))).alias(name))
+
+
 def node(v: Column, path: str = "$") -> Column:
     """The JSON value at ``path`` as a variant. A key that holds JSON null is
     a non-NULL variant, so ``node(..).isNotNull()`` tests key existence."""

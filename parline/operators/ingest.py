@@ -43,8 +43,7 @@ def body_valid(body: Column, v: Column) -> Column:
 def read_responses(landed: DataFrame) -> DataFrame:
     """Every landed response, none dropped, with its body parsed once and
     flagged valid or not."""
-    v = J.parse("body")
-    parsed = landed.withColumn("v", v)
+    parsed = J.with_parsed(landed, "body")
     valid = body_valid(F.col("body"), F.col("v"))
     return parsed.withColumn("body_valid", valid).withColumn(
         "body_kind", F.when(F.col("body_valid"), J.kind(F.col("v")))

@@ -37,8 +37,8 @@ MEMBER_TYPE = "array<struct<playerId:string,firstName:string,lastName:string>>"
 
 def parsed_results(raw: DataFrame) -> DataFrame:
     """Raw primary rows with the payload parsed and its event key read."""
-    v = J.parse("payload")
-    return raw.select("id", "ingested_at", "source_run_id", v.alias("v")).select(
+    parsed = J.with_parsed(raw.select("id", "ingested_at", "source_run_id", "payload"), "payload").drop("payload")
+    return parsed.select(
         "*",
         J.text(F.col("v"), "$.tournament.orgId").alias("p_org_id"),
         J.text(F.col("v"), "$.tournament.year").alias("p_season_year"),
@@ -219,7 +219,7 @@ def completed_league_events_with_payload(boards: DataFrame, state: DataFrame) ->
     done = state.filter(F.col("status") == "complete").select(
         F.col("raw_id"), "league", "season_year", "event_id"
     )
-    b = boards.select(F.col("id"), "ingested_at", J.parse("payload").alias("v"))
+    b = J.with_parsed(boards.select("id", "ingested_at", "payload"), "payload").drop("payload")
     j = b.join(done, b.id == done.raw_id, "inner")
     v = F.col("v")
     return j.select(
@@ -319,8 +319,7 @@ def player_directory(raw_directory: DataFrame) -> DataFrame:
         F.max_by("source_run_id", F.struct("ingested_at", "id")).alias("source_run_id")
     )
     snap = raw_directory.join(F.broadcast(newest), "source_run_id", "left_semi")
-    v = J.parse("payload")
-    rows = snap.select("id", "ingested_at", v.alias("v")).select(
+    rows = J.with_parsed(snap.select("id", "ingested_at", "payload"), "payload").select(
         "id", "ingested_at",
         J.text(F.col("v"), "$.id").alias("player_id"),
         J.text(F.col("v"), "$.displayName").alias("display_name"),

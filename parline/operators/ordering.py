@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from parline.session import work_root
+
 
 def asc(c: str | Column) -> Column:
     return (F.col(c) if isinstance(c, str) else c).asc_nulls_last()
@@ -24,11 +26,75 @@ def desc(c: str | Column) -> Column:
 def number_within(
     df: DataFrame, partition: Sequence[str], order: Sequence[Column], name: str = "row_no"
 ) -> DataFrame:
-    """Add a 1-based position within each ``partition`` group by ``order``."""
+    """Add a 1-based position within each ``partition`` group by ``order``.
+
+    For groups that are bounded by nature (a run's requests, a season's
+    schedule); for groups that may hold a large share of a table, use
+    ``number_split``."""
     w = Window.partitionBy(*partition).orderBy(*order)
     return df.withColumn(name, F.row_number().over(w).cast("int"))
 
 
+def number_split(
+    df: DataFrame,
+    partition: Sequence[str],
+    order: Sequence[Column],
+    name: str = "row_no",
+    running: dict[str, Column] | None = None,
+) -> DataFrame:
+    """A 1-based position within each group, and optional running sums, that
+    stay balanced when one group holds a large share of the rows.
+
+    The rows are range-partitioned on (group key, order), so a hot group is
+    spread over many consecutive tasks instead of one. Each task numbers its
+    part of a group; a group that crosses task boundaries then adds the row
+    counts (and sums) of the earlier tasks. Only groups that cross a boundary
+    need that offset and each task has at most two of them, so the offset
+    table has at most two rows per task and is broadcast.
+
+    The numbered rows are checkpointed (written to ``spark.checkpoint.dir``)
+    so that the offsets and the rows they are added to come from one
+    materialisation even if tasks are retried or partitions coalesced.
+
+    ``running`` maps output names to numeric columns; each output is the
+    inclusive running sum of its column in group order."""
+    running = running or {}
+    spark = df.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(k) for k in partition]
+    ranged = df.repartitionByRange(n, *[k.asc_nulls_last() for k in keys], *order).withColumn(
+        "_pid", F.spark_partition_id()
+    )
+    w = Window.partitionBy("_pid", *partition).orderBy(*order)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.withColumn("_local", F.row_number().over(w))
+    for out, value in running.items():
+        local = local.withColumn(f"_sum_{out}", F.sum(value).over(upto))
+    # Both consumers below must see the same task numbers, so the numbered
+    # rows are written once to the shared checkpoint folder and read back.
+    work_root(spark)
+    local = local.checkpoint(eager=True)
+    parts = local.groupBy("_pid", *partition).agg(
+        F.count(F.lit(1)).alias("_n"), *[F.sum(v).alias(f"_tot_{o}") for o, v in running.items()]
+    )
+    by_key = Window.partitionBy(*partition).orderBy("_pid")
+    before = by_key.rowsBetween(Window.unboundedPreceding, -1)
+    spans = parts.withColumn("_parts", F.count(F.lit(1)).over(Window.partitionBy(*partition))).filter(
+        F.col("_parts") > 1
+    )
+    offsets = spans.select(
+        "_pid", *partition,
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"),
+        *[F.coalesce(F.sum(f"_tot_{o}").over(before), F.lit(0)).alias(f"_offsum_{o}") for o in running],
+    )
+    joined = local.join(F.broadcast(offsets), ["_pid", *partition], "left")
+    out = joined.withColumn(name, (F.col("_local") + F.coalesce("_off", F.lit(0))).cast("int"))
+    for o in running:
+        out = out.withColumn(o, F.col(f"_sum_{o}") + F.coalesce(f"_offsum_{o}", F.lit(0)))
+    drop = ["_pid", "_local", "_off"] + [f"_sum_{o}" for o in running] + [f"_offsum_{o}" for o in running]
+    return out.drop(*drop)
+
+
 def top_k_within(
     df: DataFrame, partition: Sequence[str], order: Sequence[Column], k: int, name: str = "row_no"
 ) -> DataFrame:

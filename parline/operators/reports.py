@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from parline.functions import scalars as X
 from parline.operators.model import EVENT_KEY
-from parline.operators.ordering import asc, desc, number_within, top_k, top_k_within
+from parline.operators.ordering import asc, desc, number_split, number_within, top_k, top_k_within
 
 SEASON_KEY = ["org_id", "season_year", "player_id"]
 
@@ -301,16 +301,15 @@ def wins_by_country(pr_country: DataFrame, k: int = 8) -> DataFrame:
 
 def finish_trend(pr: DataFrame) -> DataFrame:
     """A player's finishes in date order; an unranked result ends a segment."""
-    from pyspark.sql import Window
-
     order = [asc("event_end_date"), asc("season_year"), asc("tournament_id")]
-    w = Window.partitionBy("org_id", "player_id").orderBy(*order)
-    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
-    unranked = F.col("finish_rank").isNull().cast("int")
-    return pr.select(
+    rows = pr.select(
         "org_id", "player_id", "season_year", "tournament_id", "event_end_date", "finish_rank",
-        F.row_number().over(w).cast("int").alias("seq"),
-        (F.lit(1) + F.coalesce(F.sum(unranked).over(earlier), F.lit(0))).cast("int").alias("segment"),
+        F.col("finish_rank").isNull().cast("int").alias("_unranked"),
+    )
+    numbered = number_split(rows, ["org_id", "player_id"], order, "seq", {"_unranked_upto": F.col("_unranked")})
+    return numbered.select(
+        "org_id", "player_id", "season_year", "tournament_id", "event_end_date", "finish_rank", "seq",
+        (F.lit(1) + F.col("_unranked_upto") - F.col("_unranked")).cast("int").alias("segment"),
     )
 
 
@@ -348,7 +347,7 @@ def event_leaderboard(pr: DataFrame, rr: DataFrame) -> DataFrame:
     unranked players last, then by name and ID."""
     rows = _with_rounds(pr, rr)
     order = [asc("finish_rank"), asc("player_name"), asc("player_id")]
-    return number_within(rows, EVENT_KEY, order).select(*LEADERBOARD_COLUMNS)
+    return number_split(rows, EVENT_KEY, order).select(*LEADERBOARD_COLUMNS)
 
 
 HISTORY_COLUMNS = [
@@ -362,7 +361,7 @@ def player_history_rows(pr: DataFrame, rr: DataFrame) -> DataFrame:
     """Every event of every player by date, with the full result row."""
     rows = _with_rounds(pr, rr)
     order = [asc("event_end_date"), asc("season_year"), asc("tournament_id")]
-    return number_within(rows, ["org_id", "player_id"], order)
+    return number_split(rows, ["org_id", "player_id"], order)
 
 
 def player_history(pr: DataFrame, rr: DataFrame) -> DataFrame:
@@ -379,7 +378,7 @@ def sort_results(leaderboard: DataFrame, sort: str = "score_to_par", descending:
         raise ValueError(f"sort must be one of {SORTABLE}")
     first = desc(sort) if descending else asc(sort)
     rows = leaderboard.withColumn("sort_value", F.col(sort).cast("string")).drop("row_no")
-    return number_within(rows, EVENT_KEY, [first, asc("player_name"), asc("player_id")]).select(
+    return number_split(rows, EVENT_KEY, [first, asc("player_name"), asc("player_id")]).select(
         *EVENT_KEY, "player_id", "player_name", "sort_value", "row_no"
     )
 
@@ -389,7 +388,7 @@ def team_leaderboard(tr: DataFrame) -> DataFrame:
     rows = tr.withColumn("team_name", X.team_label(F.col("players"), " / ")).withColumn(
         "pos_no", X.position_number("finish_position")
     )
-    return number_within(rows, EVENT_KEY, [asc("pos_no"), asc("team_id")]).select(
+    return number_split(rows, EVENT_KEY, [asc("pos_no"), asc("team_id")]).select(
         *EVENT_KEY, "team_id", "team_name", "finish_position", "score_text", "score_to_par", "row_no"
     )
 

@@ -77,9 +77,8 @@ def _runs(spark: SparkSession, staged: str) -> list[Run]:
 
 
 def _run_responses(spark: SparkSession, staged: str, run_id: str) -> DataFrame:
-    return spark.read.parquet(staged).filter(F.col("run_id") == run_id).withColumn(
-        "v", F.when(F.col("body_valid"), J.parse("body"))
-    )
+    rows = spark.read.parquet(staged).filter(F.col("run_id") == run_id)
+    return J.with_parsed(rows, "body").withColumn("v", F.when(F.col("body_valid"), F.col("v")))
 
 
 # ----------------------------------------------------------------- primary

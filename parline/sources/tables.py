@@ -54,9 +54,24 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry JSON or HTML documents; parsing them dominates.
+DOCUMENT_TABLES = ("result_rows", "league_boards", "landed_responses", "directory_rows", "directory_pages")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrived in fewer splits than the cluster has cores
+    (for example one large row group) so that parsing runs on every core. A
+    scan with enough splits is returned unchanged and is never shuffled."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan one landed table under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    return spread(df) if name in DOCUMENT_TABLES else df
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
