@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from parline import session
@@ -19,17 +20,65 @@ from parline.operators import ingest as I
 from parline.operators import model as M
 from parline.operators import quality as Q
 from parline.operators import schedules as S
-from parline.sources.tables import LandedTables
+from parline.sources import versions
+from parline.sources.tables import SCHEMAS, LandedTables, table_path
+
+
+# Open warehouses per session and folder, with the signature of the files
+# they were built from; a changed landing gets a fresh warehouse.
+_OPEN: dict[tuple[int, str], tuple[tuple, "Warehouse"]] = {}
+
+
+def _signature(spark: SparkSession, root: str) -> tuple:
+    out = []
+    for name in SCHEMAS:
+        fs, p, _ = versions._fs(spark, table_path(root, name))
+        if fs.exists(p):
+            st = fs.getFileStatus(p)
+            out.append((name, st.getLen(), st.getModificationTime()))
+    return tuple(out)
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, tables: LandedTables):
+    """All derived tables of one folder of landed tables.
+
+    With ``persist=True`` the gated, parsed intermediates (completed primary
+    entries and completed secondary events, each with its parsed payload) are
+    persisted in memory and on disk, so every table derived from them parses
+    each document once; lost blocks are recomputed from the scan."""
+
+    def __init__(self, spark: SparkSession, tables: LandedTables, persist: bool = False):
         self.spark = session.prepare(spark)
         self.tables = tables
+        self.persist = persist
+        self._persisted: list[DataFrame] = []
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> "Warehouse":
-        return cls(spark, LandedTables(spark, root))
+        """The session's warehouse over ``root``, reused while its files are unchanged."""
+        key = (id(spark), root)
+        sig = _signature(spark, root)
+        held = _OPEN.get(key)
+        if held is not None and held[0] == sig:
+            return held[1]
+        if held is not None:
+            held[1].release()
+        wh = cls(spark, LandedTables(spark, root), persist=True)
+        _OPEN[key] = (sig, wh)
+        return wh
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        if not self.persist:
+            return df
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._persisted.append(kept)
+        return kept
+
+    def release(self) -> None:
+        """Drop the persisted intermediates."""
+        for df in self._persisted:
+            df.unpersist()
+        self._persisted.clear()
 
     # ---------------------------------------------------------------- logs
     @cached_property
@@ -43,7 +92,7 @@ class Warehouse:
     # ------------------------------------------------------------- primary
     @cached_property
     def completed_with_payload(self) -> DataFrame:
-        return M.completed_results_with_payload(self.tables["result_rows"], self.checkpoint_state)
+        return self._keep(M.completed_results_with_payload(self.tables["result_rows"], self.checkpoint_state))
 
     @cached_property
     def completed_results(self) -> DataFrame:
@@ -69,7 +118,9 @@ class Warehouse:
     # ----------------------------------------------------------- secondary
     @cached_property
     def league_events_with_payload(self) -> DataFrame:
-        return M.completed_league_events_with_payload(self.tables["league_boards"], self.league_checkpoint_state)
+        return self._keep(
+            M.completed_league_events_with_payload(self.tables["league_boards"], self.league_checkpoint_state)
+        )
 
     @cached_property
     def completed_league_events(self) -> DataFrame:
