@@ -5,7 +5,9 @@ computes the report; tests compare them with the Spark operators. Rounded
 ratios use integer arithmetic, rounding half away from zero.
 """
 
-from parline.operators.model_sql import MODEL_CTES, ROUNDS_CTE
+from parline.operators.model_sql import (
+    LEAGUE_COUNTRIES_SQL, META_CTE, MODEL_CTES, PLAYER_DIRECTORY_SQL, ROUNDS_CTE, SEASON_SUMMARY_CTE, TR_CTE,
+)
 
 
 def _ratio(total: str, n: str, places: int, precision: int) -> str:
@@ -17,7 +19,7 @@ def _ratio(total: str, n: str, places: int, precision: int) -> str:
     )
 
 
-_WITH = f"WITH {MODEL_CTES}, {ROUNDS_CTE}"
+_WITH = f"WITH {MODEL_CTES}, {ROUNDS_CTE}, {TR_CTE}, {META_CTE}"
 
 # Result counts per status with each status's share of all results.
 OUTCOME_MIX_SQL = f"""{_WITH}
@@ -79,7 +81,185 @@ SELECT CAST(row_number() OVER (ORDER BY event_end_date DESC NULLS LAST, org_id,
 FROM pr WHERE finish_rank = 1
 ORDER BY row_no LIMIT 10"""
 
+# Teams whose position is exactly '1'.
+TEAM_WINNERS_SQL = f"""{_WITH}
+SELECT org_id, season_year, tournament_id, team_id, tournament_name, event_end_date, score_text
+FROM tr WHERE finish_position = '1'"""
+
+# Teams of each event by the number in their position, unranked last.
+TEAM_LEADERBOARD_SQL = f"""{_WITH}
+SELECT org_id, season_year, tournament_id, team_id,
+       array_to_string([y FOR y IN [nullif(concat_ws(' ', nullif(m.firstName, ''), nullif(m.lastName, '')), '')
+                                    FOR m IN players] IF y IS NOT NULL], ' / ') AS team_name,
+       finish_position, score_text, score_to_par,
+       CAST(row_number() OVER (PARTITION BY org_id, season_year, tournament_id
+            ORDER BY TRY_CAST(nullif(regexp_replace(finish_position, '[^0-9]', '', 'g'), '') AS BIGINT) NULLS LAST,
+                     team_id) AS INTEGER) AS row_no
+FROM tr"""
+
+# One row per event with its type and entry count.
+EVENT_CATALOG_SQL = f"""{_WITH},
+rows AS (
+  SELECT org_id, season_year, tournament_id, true AS is_player, tournament_name, event_end_date FROM pr
+  UNION ALL
+  SELECT org_id, season_year, tournament_id, false, tournament_name, event_end_date FROM tr)
+SELECT org_id, season_year, tournament_id,
+       CASE WHEN bool_or(is_player) THEN 'individual' ELSE 'team' END AS event_type,
+       count(*)::BIGINT AS entries, max(tournament_name) AS tournament_name, max(event_end_date) AS event_end_date
+FROM rows GROUP BY 1, 2, 3"""
+
+# Event header: name and date with metadata.
+EVENT_HEADER_SQL = f"""{_WITH}
+SELECT p.org_id, p.season_year, p.tournament_id, max(p.tournament_name) AS tournament_name,
+       max(p.event_end_date) AS event_end_date, any_value(m.purse) AS purse,
+       any_value(m.winners_share) AS winners_share, any_value(m.points) AS points, any_value(m.format) AS format,
+       any_value(m.cut_score) AS cut_score, any_value(m.week_number) AS week_number
+FROM pr p LEFT JOIN meta m USING (org_id, season_year, tournament_id)
+GROUP BY 1, 2, 3"""
+
+# Per individual event: field, cuts, winner, metadata, courses and team rows.
+TOURNAMENT_SUMMARY_SQL = f"""{_WITH},
+facts AS (
+  SELECT org_id, season_year, tournament_id, max(tournament_name) AS tournament_name,
+         max(event_end_date) AS event_end_date, count(*)::BIGINT AS field,
+         count(*) FILTER (WHERE finish_position = 'CUT')::BIGINT AS missed_cuts,
+         count(*) FILTER (WHERE player_status = 'complete')::BIGINT AS made_cuts,
+         min(score_to_par) FILTER (WHERE finish_rank = 1) AS winning_score,
+         min(player_name) FILTER (WHERE finish_rank = 1) AS winner,
+         count(*) FILTER (WHERE finish_rank = 1)::BIGINT AS winners
+  FROM pr GROUP BY 1, 2, 3),
+courses AS (
+  SELECT org_id, season_year, tournament_id, count(DISTINCT course_name)::BIGINT AS courses,
+         min(course_name) AS first_course
+  FROM rr WHERE course_name IS NOT NULL GROUP BY 1, 2, 3),
+teams AS (SELECT org_id, season_year, tournament_id, count(*)::BIGINT AS team_rows FROM tr GROUP BY 1, 2, 3)
+SELECT f.org_id, f.season_year, f.tournament_id, tournament_name, event_end_date, field, missed_cuts,
+       made_cuts, winning_score, winner, winners, m.purse, m.winners_share, m.points, m.format,
+       coalesce(c.courses, 0)::BIGINT AS courses, c.first_course, coalesce(t.team_rows, 0)::BIGINT AS team_rows
+FROM facts f
+LEFT JOIN (SELECT org_id, season_year, tournament_id, purse, winners_share, points, format FROM meta) m
+  USING (org_id, season_year, tournament_id)
+LEFT JOIN courses c USING (org_id, season_year, tournament_id)
+LEFT JOIN teams t USING (org_id, season_year, tournament_id)"""
+
+# Each checkpoint beside its published player and team counts.
+CHECKPOINT_RECONCILIATION_SQL = f"""{_WITH}
+SELECT b.org_id, b.season_year, b.tournament_id, b.status, b.row_count,
+       coalesce(p.n, 0)::BIGINT AS player_rows, coalesce(t.n, 0)::BIGINT AS team_rows,
+       b.row_count = coalesce(p.n, 0) + coalesce(t.n, 0) AS matches
+FROM checkpoint_state b
+LEFT JOIN (SELECT org_id, season_year, tournament_id, count(*) AS n FROM pr GROUP BY 1, 2, 3) p
+  USING (org_id, season_year, tournament_id)
+LEFT JOIN (SELECT org_id, season_year, tournament_id, count(*) AS n FROM tr GROUP BY 1, 2, 3) t
+  USING (org_id, season_year, tournament_id)"""
+
+# Raw entries that never reach analytics, with a coarse reason.
+EXCLUDED_RAW_ROWS_SQL = f"""{_WITH}
+SELECT r.id, r.source_run_id, r.ingested_at,
+       CASE WHEN r.source_run_id IN (SELECT source_run_id FROM checkpoint_state WHERE source_run_id IS NOT NULL)
+            THEN 'not_matching' ELSE 'no_checkpoint' END AS reason
+FROM result_rows r WHERE r.id NOT IN (SELECT raw_id FROM completed)"""
+
+# Player results with the secondary feed's country, else the directory's.
+RESULTS_WITH_COUNTRY_SQL = f"""{_WITH},
+dir AS (SELECT * FROM ({PLAYER_DIRECTORY_SQL})),
+lc AS (SELECT * FROM ({LEAGUE_COUNTRIES_SQL}))
+SELECT p.org_id, p.season_year, p.tournament_id, p.player_id, p.player_name,
+       CASE WHEN lc.player_id IS NOT NULL THEN lc.country ELSE d.country END AS country,
+       CASE WHEN lc.player_id IS NOT NULL THEN lc.country_code ELSE d.country_code END AS country_code
+FROM pr p LEFT JOIN lc ON lc.player_id = p.player_id
+LEFT JOIN dir d ON d.player_id = p.player_id AND d.country IS NOT NULL"""
+
+# One name per primary player ID; results beat team members.
+PLAYER_IDENTITIES_SQL = f"""{_WITH},
+cand AS (
+  SELECT player_id, player_name AS name, 0 AS src FROM pr
+  WHERE org_id NOT IN ('eur', 'ntw', 'champions-tour', 'liv')
+  UNION ALL
+  SELECT m.playerId, concat_ws(' ', m.firstName, m.lastName), 1
+  FROM (SELECT unnest(players) AS m FROM tr WHERE org_id NOT IN ('eur', 'ntw', 'champions-tour', 'liv'))
+  WHERE m.playerId IS NOT NULL AND m.playerId <> '')
+SELECT player_id, arg_min(name, (src, name)) AS player_name,
+       CASE WHEN min(src) = 0 THEN 'results' ELSE 'team_member' END AS source
+FROM cand GROUP BY player_id"""
+
+# Distinct primary tournaments with one name each.
+TOURNAMENT_IDENTITIES_SQL = f"""{_WITH}
+SELECT org_id, tournament_id, max(tournament_name) AS tournament_name FROM (
+  SELECT org_id, tournament_id, tournament_name FROM pr UNION ALL
+  SELECT org_id, tournament_id, tournament_name FROM tr)
+WHERE org_id NOT IN ('eur', 'ntw', 'champions-tour', 'liv') GROUP BY 1, 2"""
+
+# The six lowest winning totals to par.
+LOWEST_WINNING_SCORES_SQL = f"""{_WITH}
+SELECT CAST(row_number() OVER (ORDER BY score_to_par, event_end_date DESC NULLS LAST, org_id, season_year,
+            tournament_id, player_id) AS INTEGER) AS row_no,
+       org_id, season_year, tournament_id, tournament_name, event_end_date, player_id, player_name, score_to_par
+FROM pr WHERE finish_rank = 1 AND score_to_par IS NOT NULL ORDER BY row_no LIMIT 6"""
+
+# Per tour, the six best player-seasons.
+BEST_SEASONS_SQL = f"""{_WITH}, {SEASON_SUMMARY_CTE}
+SELECT * FROM (
+  SELECT org_id, CAST(row_number() OVER (PARTITION BY org_id ORDER BY wins DESC, top_10s DESC,
+         player_name NULLS LAST, season_year, player_id) AS INTEGER) AS row_no,
+         season_year, player_id, player_name, events_played, wins, top_10s
+  FROM summary) WHERE row_no <= 6"""
+
+# Per event, all rank-1 names and the first one's score.
+EVENT_WINNERS_SQL = f"""{_WITH},
+w AS (
+  SELECT org_id, season_year, tournament_id, player_name AS name, score_to_par FROM pr WHERE finish_rank = 1
+  UNION ALL
+  SELECT org_id, season_year, tournament_id,
+         array_to_string([y FOR y IN [nullif(concat_ws(' ', nullif(m.firstName, ''), nullif(m.lastName, '')), '')
+                                      FOR m IN players] IF y IS NOT NULL], ' & '),
+         score_to_par
+  FROM tr WHERE regexp_full_match(finish_position, 'T?[0-9]+')
+            AND TRY_CAST(replace(finish_position, 'T', '') AS INTEGER) = 1)
+SELECT org_id, season_year, tournament_id,
+       string_agg(name, ', ' ORDER BY name, score_to_par NULLS FIRST) AS winners,
+       (list(score_to_par ORDER BY name, score_to_par NULLS FIRST))[1] AS winning_score,
+       count(*)::BIGINT AS winner_count
+FROM w GROUP BY 1, 2, 3"""
+
+# Season summary plus scoring average, rounds logged, best finish, average to par and low round.
+PLAYER_CARDS_SQL = f"""{_WITH}, {SEASON_SUMMARY_CTE},
+best AS (SELECT org_id, season_year, player_id, min(finish_rank) AS best_finish FROM pr GROUP BY 1, 2, 3),
+r AS (
+  SELECT org_id, season_year, player_id, count(strokes) AS n, sum(strokes) AS s,
+         sum(score_to_par) AS tp, count(score_to_par) AS tn, min(strokes) AS low
+  FROM rr GROUP BY 1, 2, 3)
+SELECT s.org_id, s.season_year, s.player_id, player_name, events_played, wins, top_10s, cuts, latest_event_date,
+       coalesce(r.n, 0)::BIGINT AS rounds_logged,
+       {_ratio('r.s', 'coalesce(r.n, 0)', 2, 6)} AS scoring_avg,
+       b.best_finish,
+       {_ratio('r.tp', 'coalesce(r.tn, 0)', 2, 6)} AS avg_to_par,
+       r.low AS lowest_round
+FROM summary s JOIN best b USING (org_id, season_year, player_id)
+LEFT JOIN r USING (org_id, season_year, player_id)"""
+
+# A change token for published data.
+DATASET_FINGERPRINT_SQL = f"""{_WITH}
+SELECT (SELECT count(*) FROM pr)::BIGINT AS player_rows, (SELECT count(*) FROM tr)::BIGINT AS team_rows,
+       (SELECT max(ingested_at) FROM pr) AS last_player_load, (SELECT max(ingested_at) FROM tr) AS last_team_load,
+       (SELECT max(fetched_at) FROM schedule_fetches) AS last_schedule_fetch"""
+
 REPORT_SQL = {
+    "team_winners": TEAM_WINNERS_SQL,
+    "team_leaderboard": TEAM_LEADERBOARD_SQL,
+    "event_catalog": EVENT_CATALOG_SQL,
+    "event_header": EVENT_HEADER_SQL,
+    "tournament_summary": TOURNAMENT_SUMMARY_SQL,
+    "checkpoint_reconciliation": CHECKPOINT_RECONCILIATION_SQL,
+    "excluded_raw_rows": EXCLUDED_RAW_ROWS_SQL,
+    "results_with_country": RESULTS_WITH_COUNTRY_SQL,
+    "player_identities": PLAYER_IDENTITIES_SQL,
+    "tournament_identities": TOURNAMENT_IDENTITIES_SQL,
+    "lowest_winning_scores": LOWEST_WINNING_SCORES_SQL,
+    "best_seasons": BEST_SEASONS_SQL,
+    "event_winners": EVENT_WINNERS_SQL,
+    "player_cards": PLAYER_CARDS_SQL,
+    "dataset_fingerprint": DATASET_FINGERPRINT_SQL,
     "outcome_mix": OUTCOME_MIX_SQL,
     "course_difficulty": COURSE_DIFFICULTY_SQL,
     "round_profile": ROUND_PROFILE_SQL,

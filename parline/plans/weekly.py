@@ -132,8 +132,11 @@ def _primary_run(
     log = store.table("event_checkpoints", RUN_PART, earlier)
     state = C.checkpoint_state(log)
     fetches = store.table("schedule_fetches", RUN_PART, earlier)
-    resp = _run_responses(spark, staged, run.run_id)
+    # The run's parsed responses, schedule and outcomes feed three writes;
+    # they are small (one week's requests) and kept for the run's duration.
+    resp = _run_responses(spark, staged, run.run_id).persist()
     scheduled, own_valid = _run_schedule(resp, fetches, None)
+    scheduled = scheduled.persist()
     eligible = S.eligible_events(scheduled, as_of or run.started)
     if org_id is not None:
         eligible = eligible.filter((F.col("org_id") == org_id) & (F.col("season_year") == season_year))
@@ -147,7 +150,7 @@ def _primary_run(
     first = first.withColumn(
         "source_run_id",
         F.when(F.col("status") == "complete", derived_run_id(F.lit(run.run_id), *[F.col(c) for c in EVENT_KEY])),
-    )
+    ).persist()
 
     # Entries first, under the run's own folder.
     entries = I.split_leaderboards(resp, first, scheduled)
@@ -180,6 +183,8 @@ def _primary_run(
         "schedule_fetches", RUN_PART, run.run_id,
         own_valid.select("org_id", "season_year", "fetched_at", F.col("body").alias("payload")),
     )
+    for df in (first, scheduled, resp):
+        df.unpersist()
 
 
 # ------------------------------------------------------------------ league
@@ -201,7 +206,7 @@ def ingest_league(spark: SparkSession, landed_root: str, store_root: str) -> Dat
 def _league_run(spark: SparkSession, store: RawStore, staged: str, run: Run, earlier: list[str]) -> None:
     state = C.league_checkpoint_state(store.table("league_checkpoints", RUN_PART, earlier))
     closed = state.filter(F.col("status").isin("complete", "failed")).select("league", "season_year", "event_id")
-    resp = _run_responses(spark, staged, run.run_id)
+    resp = _run_responses(spark, staged, run.run_id).persist()
     listed = I.league_event_ids(resp.filter(F.col("verdict") == "use")).filter(F.col("event_id").isNotNull())
     listed = listed.withColumn(
         "_k", F.row_number().over(Window.partitionBy("league", "season_year", "event_id").orderBy("n", "item_no"))
@@ -213,7 +218,7 @@ def _league_run(spark: SparkSession, store: RawStore, staged: str, run: Run, ear
     first = outcomes.join(candidates, ["league", "season_year", "event_id"], "left_semi")
     first = first.withColumn(
         "_k", F.row_number().over(Window.partitionBy("league", "season_year", "event_id").orderBy("n"))
-    ).filter(F.col("_k") == 1).drop("_k")
+    ).filter(F.col("_k") == 1).drop("_k").persist()
     complete = F.col("status") == "complete"
     raw = first.filter(complete).select(
         F.col("response_id").alias("id"), "league", "season_year", "event_id",
@@ -232,6 +237,8 @@ def _league_run(spark: SparkSession, store: RawStore, staged: str, run: Run, ear
         F.col("fetched_at").alias("updated_at"),
     )
     store.append("league_checkpoints", RUN_PART, run.run_id, ck)
+    first.unpersist()
+    resp.unpersist()
 
 
 # --------------------------------------------------------------- directory

@@ -16,6 +16,7 @@ CASES = [
     ("league_player_results", Q.LEAGUE_PLAYER_RESULTS_SQL),
     ("completed_league_events", Q.COMPLETED_LEAGUE_EVENTS_SQL),
     ("round_results", Q.ROUND_RESULTS_SQL),
+    ("team_results", Q.TEAM_RESULTS_SQL),
     ("event_meta", Q.EVENT_META_SQL),
     ("player_directory", Q.PLAYER_DIRECTORY_SQL),
     ("league_countries", Q.LEAGUE_COUNTRIES_SQL),
