@@ -12,15 +12,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parline.functions import scalars as X
+from parline.operators import model as M
 from parline.operators.model import EVENT_KEY
 from parline.operators.ordering import asc, top_k
 
 
-def excluded_raw_rows(raw: DataFrame, completed: DataFrame, state: DataFrame) -> DataFrame:
-    """Raw primary rows that never reach analytics, with a coarse reason."""
-    out = raw.select("id", "source_run_id", "ingested_at").join(
-        completed.select(F.col("raw_id").alias("id")), "id", "left_anti"
+def excluded_raw_rows(raw: DataFrame, state: DataFrame) -> DataFrame:
+    """Raw primary rows that never reach analytics, with a coarse reason.
+
+    A raw row is excluded exactly when it matches no complete checkpoint on
+    run ID and payload event key, so this is an anti join against the
+    checkpoint side (one row per event, broadcast while small) rather than a
+    join of the raw table with the completed rows."""
+    done = state.filter(F.col("status") == "complete").select(
+        F.col("source_run_id").alias("c_run"), F.col("org_id").alias("c_org"),
+        F.col("season_year").alias("c_season"), F.col("tournament_id").alias("c_tid"),
     )
+    p = M.parsed_results(raw)
+    out = p.join(
+        done,
+        (p.source_run_id == done.c_run) & (p.p_org_id == done.c_org)
+        & (p.p_season_year == done.c_season) & (p.p_tournament_id == done.c_tid),
+        "left_anti",
+    ).select("id", "source_run_id", "ingested_at")
     runs = state.select("source_run_id").filter(F.col("source_run_id").isNotNull()).distinct()
     flagged = out.join(runs.withColumn("has_checkpoint", F.lit(True)), "source_run_id", "left")
     return flagged.select(

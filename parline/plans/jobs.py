@@ -24,6 +24,7 @@ from parline.plans import weekly
 from parline.plans.warehouse import Warehouse
 from parline.sources import exports, published
 from parline.sources.tables import table_path
+from parline.streaming import ingest as stream_ingest
 from parline.streaming import logs, outcomes
 
 
@@ -566,3 +567,9 @@ def refresh_schedule_cache(spark: SparkSession, root: str, refresh: bool = False
 def weekly_run(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     store = store or session.new_run_dir(spark, "store")
     return weekly.weekly_run(spark, root, store)
+
+
+def incremental_ingest(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Load new landed responses of both feeds from the response log stream."""
+    store = store or session.new_run_dir(spark, "store")
+    return stream_ingest.incremental_ingest(spark, root, store)

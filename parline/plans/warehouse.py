@@ -160,7 +160,7 @@ class Warehouse:
     # --------------------------------------------------------------- health
     @cached_property
     def excluded_raw_rows(self) -> DataFrame:
-        return H.excluded_raw_rows(self.tables["result_rows"], self.completed_results, self.checkpoint_state)
+        return H.excluded_raw_rows(self.tables["result_rows"], self.checkpoint_state)
 
     def quality_gate(self) -> DataFrame:
         return Q.quality_gate(

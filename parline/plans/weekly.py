@@ -52,10 +52,13 @@ class Run:
     started: dt.date
 
 
-def _stage_responses(spark: SparkSession, store: RawStore, feed: str, max_requests: int, where: Column | None) -> str:
+def _stage_responses(
+    spark: SparkSession, store: RawStore, feed: str, max_requests: int, where: Column | None,
+    responses: DataFrame | None = None,
+) -> str:
     """Triage the landed responses once and keep them (without the parsed
     body) as a work table, so each run's job reads only its own rows."""
-    landed = store.table("landed_responses")
+    landed = responses if responses is not None else store.table("landed_responses")
     if where is not None:
         landed = landed.filter(where)
     triaged = I.triage_responses(I.read_responses(landed), max_requests).filter(F.col("feed") == feed)
@@ -102,22 +105,29 @@ def ingest_primary(
     spark: SparkSession, landed_root: str, store_root: str, max_requests: int = 10,
     as_of: dt.date | None = None, retry_failed: bool = False, limit: int | None = None,
     org_id: str | None = None, season_year: str | None = None,
+    responses: DataFrame | None = None, only_runs: set[str] | None = None,
 ) -> DataFrame:
     """Load pending primary events from the landed responses, run by run.
 
-    Returns the final checkpoint of every event that received an outcome."""
+    ``responses`` replaces the landed table (an incremental load passes every
+    response seen so far) and ``only_runs`` limits which runs are loaded; the
+    checkpoints of all runs that started earlier still count. Returns the
+    final checkpoint of every event that received an outcome."""
     session.prepare(spark)
     store = RawStore(spark, landed_root, store_root)
     where = None
     if org_id is not None:
         where = (F.col("org_id") == org_id) & (F.col("season_year") == season_year)
-    staged = _stage_responses(spark, store, "primary", max_requests, where)
+    staged = _stage_responses(spark, store, "primary", max_requests, where, responses)
     runs = _runs(spark, staged)
-    done: list[str] = []
-    for run in runs:
-        _primary_run(spark, store, staged, run, done, as_of, retry_failed, limit, org_id, season_year)
-        done.append(run.run_id)
-    return _final_primary(store, done)
+    loaded: list[str] = []
+    for i, run in enumerate(runs):
+        if only_runs is not None and run.run_id not in only_runs:
+            continue
+        earlier = [r.run_id for r in runs[:i]]
+        _primary_run(spark, store, staged, run, earlier, as_of, retry_failed, limit, org_id, season_year)
+        loaded.append(run.run_id)
+    return _final_primary(store, loaded)
 
 
 def _final_primary(store: RawStore, run_ids: list[str]) -> DataFrame:
@@ -190,14 +200,20 @@ def _primary_run(
 # ------------------------------------------------------------------ league
 
 
-def ingest_league(spark: SparkSession, landed_root: str, store_root: str) -> DataFrame:
+def ingest_league(
+    spark: SparkSession, landed_root: str, store_root: str,
+    responses: DataFrame | None = None, only_runs: set[str] | None = None,
+) -> DataFrame:
     """Load pending secondary events from their listings, run by run."""
     session.prepare(spark)
     store = RawStore(spark, landed_root, store_root)
-    staged = _stage_responses(spark, store, "league", 10, None)
+    staged = _stage_responses(spark, store, "league", 10, None, responses)
+    runs = _runs(spark, staged)
     done: list[str] = []
-    for run in _runs(spark, staged):
-        _league_run(spark, store, staged, run, done)
+    for i, run in enumerate(runs):
+        if only_runs is not None and run.run_id not in only_runs:
+            continue
+        _league_run(spark, store, staged, run, [r.run_id for r in runs[:i]])
         done.append(run.run_id)
     written = store.appended("league_checkpoints", RUN_PART, done)
     return C.league_checkpoint_state(written).select(*LEAGUE_OUTPUT)

@@ -115,3 +115,15 @@ def test_json_export_round_trip(spark, medium):
     pr = Warehouse.open(spark, medium).player_results
     back = jobs.export_results_json(spark, medium)
     assert back.exceptAll(pr).count() == 0 and pr.exceptAll(back).count() == 0
+
+
+def test_incremental_ingest_restart_adds_nothing(spark, medium):
+    from parline.streaming.ingest import incremental_ingest
+
+    store = tempfile.mkdtemp(prefix="parline-stream-")
+    first = sorted(tuple(r) for r in incremental_ingest(spark, medium, store).collect())
+    st = weekly.RawStore(spark, medium, store)
+    raw = st.appended("result_rows", weekly.RUN_PART).count()
+    again = sorted(tuple(r) for r in incremental_ingest(spark, medium, store).collect())
+    assert first == again and first
+    assert weekly.RawStore(spark, medium, store).appended("result_rows", weekly.RUN_PART).count() == raw
