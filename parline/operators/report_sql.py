@@ -244,7 +244,20 @@ SELECT (SELECT count(*) FROM pr)::BIGINT AS player_rows, (SELECT count(*) FROM t
        (SELECT max(ingested_at) FROM pr) AS last_player_load, (SELECT max(ingested_at) FROM tr) AS last_team_load,
        (SELECT max(fetched_at) FROM schedule_fetches) AS last_schedule_fetch"""
 
+# Form over each player's five most recent ranked results.
+PLAYER_FORM_SQL = f"""{_WITH},
+recent AS (
+  SELECT *, row_number() OVER (PARTITION BY org_id, player_id
+         ORDER BY event_end_date DESC NULLS LAST, season_year DESC, tournament_id DESC) AS recency
+  FROM pr WHERE finish_rank IS NOT NULL)
+SELECT org_id, player_id, count(*)::BIGINT AS counted,
+       {_ratio('sum(finish_rank)', 'count(*)', 1, 5)} AS avg_recent_finish,
+       min(finish_rank) AS best_recent, count(*) FILTER (WHERE finish_rank <= 10)::BIGINT AS recent_top_10s,
+       max(event_end_date) AS last_ranked_date
+FROM recent WHERE recency <= 5 GROUP BY org_id, player_id"""
+
 REPORT_SQL = {
+    "player_form": PLAYER_FORM_SQL,
     "team_winners": TEAM_WINNERS_SQL,
     "team_leaderboard": TEAM_LEADERBOARD_SQL,
     "event_catalog": EVENT_CATALOG_SQL,

@@ -719,3 +719,27 @@ def history_export_rows(pr: DataFrame, rr: DataFrame, org_id: str, player_id: st
     mine = pr.filter(cond)
     hist = player_history_rows(mine, rr.filter(cond))
     return hist.orderBy("row_no").select(*HISTORY_EXPORT_COLUMNS)
+
+
+def player_form(pr: DataFrame, starts: int = 5) -> DataFrame:
+    """Per tour and player, form over the most recent ``starts`` ranked
+    results (newest first by date, then season and tournament ID): how many
+    were counted, their average finish (exact, rounded half away from zero to
+    one place), best finish and top-10 count."""
+    ranked = pr.filter(F.col("finish_rank").isNotNull()).select(
+        "org_id", "player_id", "season_year", "tournament_id", "event_end_date", "finish_rank"
+    )
+    order = [desc("event_end_date"), desc("season_year"), desc("tournament_id")]
+    recent = number_split(ranked, ["org_id", "player_id"], order, "recency").filter(F.col("recency") <= starts)
+    agg = recent.groupBy("org_id", "player_id").agg(
+        F.count(F.lit(1)).alias("counted"),
+        F.sum("finish_rank").alias("_s"),
+        F.min("finish_rank").alias("best_recent"),
+        F.count_if(F.col("finish_rank") <= 10).alias("recent_top_10s"),
+        F.max("event_end_date").alias("last_ranked_date"),
+    )
+    return agg.select(
+        "org_id", "player_id", "counted",
+        X.rounded_ratio(F.col("_s"), F.col("counted"), 1, 5).alias("avg_recent_finish"),
+        "best_recent", "recent_top_10s", "last_ranked_date",
+    )

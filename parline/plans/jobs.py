@@ -573,3 +573,8 @@ def incremental_ingest(spark: SparkSession, root: str, store: str | None = None)
     """Load new landed responses of both feeds from the response log stream."""
     store = store or session.new_run_dir(spark, "store")
     return stream_ingest.incremental_ingest(spark, root, store)
+
+
+def player_form(spark: SparkSession, root: str, starts: int = 5) -> DataFrame:
+    """Recent form per tour and player over the last ranked starts."""
+    return R.player_form(_wh(spark, root).player_results, starts)
