@@ -44,7 +44,7 @@ class Warehouse:
 
     With ``persist=True`` the gated, parsed intermediates (completed primary
     entries and completed secondary events, each with its parsed payload) are
-    persisted in memory and on disk, so every table derived from them parses
+    persisted on local disk (off the JVM heap), so every table derived from them parses
     each document once; lost blocks are recomputed from the scan."""
 
     def __init__(self, spark: SparkSession, tables: LandedTables, persist: bool = False):
@@ -70,7 +70,7 @@ class Warehouse:
     def _keep(self, df: DataFrame) -> DataFrame:
         if not self.persist:
             return df
-        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        kept = df.persist(StorageLevel.DISK_ONLY)
         self._persisted.append(kept)
         return kept
 

@@ -15,6 +15,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -142,11 +143,10 @@ def _primary_run(
     log = store.table("event_checkpoints", RUN_PART, earlier)
     state = C.checkpoint_state(log)
     fetches = store.table("schedule_fetches", RUN_PART, earlier)
-    # The run's parsed responses, schedule and outcomes feed three writes;
-    # they are small (one week's requests) and kept for the run's duration.
-    resp = _run_responses(spark, staged, run.run_id).persist()
+    # The run's outcomes feed three writes and are kept for the run's
+    # duration; the responses themselves (large documents) are re-read.
+    resp = _run_responses(spark, staged, run.run_id)
     scheduled, own_valid = _run_schedule(resp, fetches, None)
-    scheduled = scheduled.persist()
     eligible = S.eligible_events(scheduled, as_of or run.started)
     if org_id is not None:
         eligible = eligible.filter((F.col("org_id") == org_id) & (F.col("season_year") == season_year))
@@ -193,8 +193,7 @@ def _primary_run(
         "schedule_fetches", RUN_PART, run.run_id,
         own_valid.select("org_id", "season_year", "fetched_at", F.col("body").alias("payload")),
     )
-    for df in (first, scheduled, resp):
-        df.unpersist()
+    first.unpersist()
 
 
 # ------------------------------------------------------------------ league
@@ -222,7 +221,7 @@ def ingest_league(
 def _league_run(spark: SparkSession, store: RawStore, staged: str, run: Run, earlier: list[str]) -> None:
     state = C.league_checkpoint_state(store.table("league_checkpoints", RUN_PART, earlier))
     closed = state.filter(F.col("status").isin("complete", "failed")).select("league", "season_year", "event_id")
-    resp = _run_responses(spark, staged, run.run_id).persist()
+    resp = _run_responses(spark, staged, run.run_id)
     listed = I.league_event_ids(resp.filter(F.col("verdict") == "use")).filter(F.col("event_id").isNotNull())
     listed = listed.withColumn(
         "_k", F.row_number().over(Window.partitionBy("league", "season_year", "event_id").orderBy("n", "item_no"))
@@ -234,7 +233,7 @@ def _league_run(spark: SparkSession, store: RawStore, staged: str, run: Run, ear
     first = outcomes.join(candidates, ["league", "season_year", "event_id"], "left_semi")
     first = first.withColumn(
         "_k", F.row_number().over(Window.partitionBy("league", "season_year", "event_id").orderBy("n"))
-    ).filter(F.col("_k") == 1).drop("_k").persist()
+    ).filter(F.col("_k") == 1).drop("_k").persist(StorageLevel.DISK_ONLY)
     complete = F.col("status") == "complete"
     raw = first.filter(complete).select(
         F.col("response_id").alias("id"), "league", "season_year", "event_id",
@@ -254,7 +253,6 @@ def _league_run(spark: SparkSession, store: RawStore, staged: str, run: Run, ear
     )
     store.append("league_checkpoints", RUN_PART, run.run_id, ck)
     first.unpersist()
-    resp.unpersist()
 
 
 # --------------------------------------------------------------- directory
