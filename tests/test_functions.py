@@ -81,3 +81,9 @@ def test_team_label_skips_empty_parts(spark):
         "p array<struct<playerId:string,firstName:string,lastName:string>>",
     )
     assert df.select(X.team_label(F.col("p"), " / ")).first()[0] == "Ana Lee / Bo"
+
+
+def test_format_score(spark):
+    df = spark.createDataFrame([(0, "E"), (3, "+3"), (-2, "-2"), (None, "WD"), (None, None)], "s int, t string")
+    got = [r[0] for r in df.select(X.format_score(F.col("s"), F.col("t"))).collect()]
+    assert got == ["E", "+3", "-2", "WD", "-"]
