@@ -12,14 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parline.functions import json as J
-from parline.operators.model import EVENT_KEY
 
 STOP_PRIMARY = (401, 403, 429)
 STOP_LEAGUE = (403, 429)
 ERROR_LIMIT = 500
 
-_ENDS = {"object": "}", "array": "]", "string": '"'}
-
 
 def body_valid(body: Column, v: Column) -> Column:
     """True when the text is exactly one JSON value (white space around it is
@@ -321,5 +318,5 @@ def league_event_ids(responses: DataFrame) -> DataFrame:
 
 __all__ = [
     "read_responses", "triage_responses", "validate_leaderboards", "validate_league_events",
-    "event_outcomes", "league_outcomes", "split_leaderboards", "league_event_ids", "EVENT_KEY",
+    "event_outcomes", "league_outcomes", "split_leaderboards", "league_event_ids",
 ]

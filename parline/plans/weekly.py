@@ -27,7 +27,6 @@ from parline.operators import ingest as I
 from parline.operators import schedules as S
 from parline.operators.model import EVENT_KEY
 from parline.sources.raw_store import RawStore
-from parline.sources.tables import SCHEMAS
 
 RUN_PART = "run"
 PRIMARY_OUTPUT = ["org_id", "season_year", "tournament_id", "tournament_name", "status", "source_run_id", "row_count", "error"]
@@ -88,7 +87,7 @@ def _run_responses(spark: SparkSession, staged: str, run_id: str) -> DataFrame:
 # ----------------------------------------------------------------- primary
 
 
-def _run_schedule(run: DataFrame, fetches: DataFrame, landed_responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _run_schedule(run: DataFrame, fetches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The run's own valid schedule per tour and season, else the current one."""
     docs = run.filter((F.col("endpoint") == "schedule") & (F.col("verdict") == "use")).select(
         F.lit("response").alias("source"), "response_id", "org_id", "season_year", "fetched_at", "body", "v"
@@ -146,7 +145,7 @@ def _primary_run(
     # The run's outcomes feed three writes and are kept for the run's
     # duration; the responses themselves (large documents) are re-read.
     resp = _run_responses(spark, staged, run.run_id)
-    scheduled, own_valid = _run_schedule(resp, fetches, None)
+    scheduled, own_valid = _run_schedule(resp, fetches)
     eligible = S.eligible_events(scheduled, as_of or run.started)
     if org_id is not None:
         eligible = eligible.filter((F.col("org_id") == org_id) & (F.col("season_year") == season_year))
@@ -364,7 +363,7 @@ def refresh_schedule_cache(
 
 __all__ = [
     "ingest_primary", "ingest_league", "load_directory_snapshot", "refresh_schedule_cache",
-    "extract_directory", "SCHEMAS",
+    "extract_directory",
 ]
 
 

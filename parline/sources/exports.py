@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parline.functions import scalars as X
-from parline.sources import versions
 
 BOM = "﻿"
 

@@ -18,7 +18,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from parline.operators import model as M
 from parline.operators import quality as Q
 from parline.sources import versions
 
@@ -148,4 +147,4 @@ def read_published(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return read_version(spark, f"{root}/versions/{version}")
 
 
-__all__ = ["PUBLISHED", "PublishResult", "publish_analytics", "read_published", "read_version", "M"]
+__all__ = ["PUBLISHED", "PublishResult", "publish_analytics", "read_published", "read_version"]
