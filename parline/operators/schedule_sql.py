@@ -1,0 +1,115 @@
+"""Reference SQL (DuckDB dialect) for schedule validation and planning.
+
+Restates the schedule rules over the landed tables registered as views:
+document validation in rule order, the current schedule per tour and season,
+eligibility, pending events and coverage. Tests compare the Spark operators
+with these statements.
+"""
+
+from parline.operators.model_sql import CHECKPOINT_STATE_CTE, _event_date, _number
+from parline.operators.report_sql import _ratio
+
+AS_OF = "DATE '2026-11-30'"
+
+DOCS_CTE = """
+docs AS (
+  SELECT row_number() OVER () AS doc, * FROM (
+    SELECT 'fetch' AS source, NULL::BIGINT AS response_id, org_id, season_year, fetched_at, payload AS body
+    FROM schedule_fetches
+    UNION ALL
+    SELECT 'response', response_id, org_id, season_year, fetched_at, body FROM landed_responses
+    WHERE feed = 'primary' AND endpoint = 'schedule' AND http_status = 200)),
+obj AS (
+  SELECT *, coalesce(json_valid(body), false) AND json_type(body) = 'OBJECT' AS is_obj FROM docs),
+events AS (
+  SELECT doc, e, i FROM (
+    SELECT doc, unnest(json_extract(body, '$.schedule[*]')) AS e,
+           unnest(range(CAST(json_array_length(body, '$.schedule') AS BIGINT))) AS i
+    FROM obj WHERE is_obj AND json_type(body, '$.schedule') = 'ARRAY')),
+event_rules AS (
+  SELECT doc, i,
+         CASE WHEN coalesce(json_type(e, '$.tournId'), '') <> 'VARCHAR' OR e->>'$.tournId' = ''
+                THEN 'bad_tournament_id'
+              WHEN (""" + _event_date("e", "$.date.end") + """) IS NULL THEN 'bad_end_date'
+              WHEN row_number() OVER (PARTITION BY doc, e->>'$.tournId' ORDER BY i) > 1
+                THEN 'duplicate_tournament_id' END AS rule
+  FROM events),
+first_bad AS (SELECT doc, arg_min(rule, i) AS rule FROM event_rules WHERE rule IS NOT NULL GROUP BY doc),
+verdicts AS (
+  SELECT o.doc, o.source, o.response_id, o.org_id, o.season_year, o.fetched_at, o.body,
+         CASE WHEN NOT o.is_obj THEN 'not_object'
+              WHEN (o.body->>'$.year') IS DISTINCT FROM o.season_year THEN 'wrong_year'
+              WHEN coalesce(json_type(o.body, '$.schedule'), '') <> 'ARRAY' THEN 'no_schedule'
+              WHEN json_exists(o.body, '$.orgId') AND (o.body->>'$.orgId') IS DISTINCT FROM o.org_id
+                THEN 'wrong_tour'
+              ELSE f.rule END AS rule,
+         CASE WHEN o.is_obj AND json_type(o.body, '$.schedule') = 'ARRAY'
+              THEN CAST(json_array_length(o.body, '$.schedule') AS INTEGER) END AS events
+  FROM obj o LEFT JOIN first_bad f USING (doc))"""
+
+SCHEDULED_CTE = DOCS_CTE + """,
+current_schedule AS (
+  SELECT org_id, season_year, arg_max(body, (fetched_at, body)) AS body
+  FROM verdicts WHERE source = 'fetch' AND rule IS NULL GROUP BY org_id, season_year),
+scheduled AS (
+  SELECT org_id, season_year, e->>'$.tournId' AS tournament_id, e->>'$.name' AS name, e->>'$.format' AS format,
+         """ + _event_date("e", "$.date.end") + """ AS end_date,
+         e->>'$.date.weekNumber' AS week_number,
+         """ + _number("e", "$.purse") + """ AS purse,
+         """ + _number("e", "$.winnersShare") + """ AS winners_share,
+         """ + _number("e", "$.fedexCupPoints") + """ AS points
+  FROM (SELECT org_id, season_year, unnest(json_extract(body, '$.schedule[*]')) AS e FROM current_schedule))"""
+
+VALIDATE_SCHEDULES_SQL = f"""WITH {DOCS_CTE}
+SELECT source, response_id, org_id, season_year, fetched_at, rule, events FROM verdicts"""
+
+SCHEDULED_EVENTS_SQL = f"WITH {SCHEDULED_CTE} SELECT * FROM scheduled"
+
+ELIGIBLE_CTE = f""",
+eligible AS (
+  SELECT org_id, season_year, tournament_id, end_date,
+         CAST(row_number() OVER (PARTITION BY org_id, season_year ORDER BY end_date, tournament_id) AS INTEGER) AS seq
+  FROM scheduled WHERE end_date < {AS_OF})"""
+
+ELIGIBLE_EVENTS_SQL = f"WITH {SCHEDULED_CTE}{ELIGIBLE_CTE} SELECT * FROM eligible"
+
+PENDING_EVENTS_SQL = f"""WITH {SCHEDULED_CTE}{ELIGIBLE_CTE}, {CHECKPOINT_STATE_CTE}
+SELECT e.org_id, e.season_year, e.tournament_id, e.end_date, e.seq, b.status AS last_status
+FROM eligible e LEFT JOIN checkpoint_state b USING (org_id, season_year, tournament_id)
+WHERE b.status IS NULL OR b.status NOT IN ('complete', 'failed')"""
+
+COVERAGE_CTE = f""",
+{CHECKPOINT_STATE_CTE},
+coverage AS (
+  SELECT s.org_id, s.season_year, s.tournament_id, s.name, s.end_date,
+         CAST(coalesce(b.row_count, 0) AS INTEGER) AS row_count,
+         CASE WHEN b.row_count IS NOT NULL THEN 'loaded'
+              WHEN s.end_date > {AS_OF} THEN 'upcoming' ELSE 'missing' END AS state
+  FROM scheduled s LEFT JOIN checkpoint_state b
+    ON b.org_id = s.org_id AND b.season_year = s.season_year AND b.tournament_id = s.tournament_id
+   AND b.status = 'complete')"""
+
+SCHEDULE_COVERAGE_SQL = f"WITH {SCHEDULED_CTE}{COVERAGE_CTE} SELECT * FROM coverage"
+
+COVERAGE_SUMMARY_SQL = f"""WITH {SCHEDULED_CTE}{COVERAGE_CTE}
+SELECT org_id, season_year,
+       count(*) FILTER (WHERE state = 'loaded')::BIGINT AS loaded,
+       count(*) FILTER (WHERE state = 'upcoming')::BIGINT AS upcoming,
+       count(*) FILTER (WHERE state = 'missing')::BIGINT AS missing,
+       {_ratio("100 * count(*) FILTER (WHERE state = 'loaded')", 'count(*)', 1, 5)} AS loaded_pct
+FROM coverage GROUP BY org_id, season_year"""
+
+NEXT_EVENTS_SQL = f"""WITH {SCHEDULED_CTE}{COVERAGE_CTE}
+SELECT CAST(row_number() OVER (ORDER BY end_date, org_id, season_year, tournament_id) AS INTEGER) AS row_no,
+       org_id, season_year, tournament_id, name, end_date
+FROM coverage WHERE state = 'upcoming' ORDER BY row_no LIMIT 4"""
+
+SCHEDULE_SQL = {
+    "validate_schedules": VALIDATE_SCHEDULES_SQL,
+    "scheduled_events": SCHEDULED_EVENTS_SQL,
+    "eligible_events": ELIGIBLE_EVENTS_SQL,
+    "pending_events": PENDING_EVENTS_SQL,
+    "schedule_coverage": SCHEDULE_COVERAGE_SQL,
+    "coverage_summary": COVERAGE_SUMMARY_SQL,
+    "next_events": NEXT_EVENTS_SQL,
+}

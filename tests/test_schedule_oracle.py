@@ -1,0 +1,16 @@
+"""Schedule validation and planning agree with their reference SQL."""
+
+from __future__ import annotations
+
+import pytest
+
+from parline.operators.schedule_sql import SCHEDULE_SQL
+from parline.plans import jobs
+from tests.oracle import assert_same
+
+
+@pytest.mark.parametrize("name", sorted(SCHEDULE_SQL))
+@pytest.mark.parametrize("folder", ["medium", "odd", "small"])
+def test_schedule_matches_reference_sql(spark, request, folder, name):
+    root = request.getfixturevalue(folder)
+    assert_same(getattr(jobs, name)(spark, root), root, SCHEDULE_SQL[name])
