@@ -380,12 +380,17 @@ def store_warehouse(spark: SparkSession, landed_root: str, store_root: str):
     return Warehouse(spark, tables)
 
 
-def weekly_run(spark: SparkSession, landed_root: str, store_root: str, retry_failed: bool = False) -> DataFrame:
+def weekly_run(
+    spark: SparkSession, landed_root: str, store_root: str, retry_failed: bool = False,
+    transform_only: bool = False,
+) -> DataFrame:
     """Ingest both feeds and the directory, then publish the analytics
     tables unless a primary event failed or deferred in this run. Directory
-    and secondary-feed problems only warn. One summary row per step."""
-    from parline.sources import published
-
+    and secondary-feed problems only warn. With ``transform_only`` nothing is
+    loaded and the tables are rebuilt and published from what is stored. One
+    summary row per step."""
+    if transform_only:
+        return spark.createDataFrame([_publish_step(spark, landed_root, store_root)], STEP_SCHEMA)
     steps: list[tuple[str, str, str]] = []
     primary = ingest_primary(spark, landed_root, store_root, retry_failed=retry_failed)
     counts = {r["status"]: r["n"] for r in primary.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -406,8 +411,18 @@ def weekly_run(spark: SparkSession, landed_root: str, store_root: str, retry_fai
     if blocked:
         steps.append(("publish", "skipped", f"{blocked} primary events failed or deferred in this run"))
     else:
-        wh = store_warehouse(spark, landed_root, store_root)
-        result = published.publish_analytics(wh, f"{store_root}/analytics")
-        detail = result.version if result.published else "blocked by " + ", ".join(sorted(result.failing))
-        steps.append(("publish", "published" if result.published else "blocked", detail))
-    return spark.createDataFrame(steps, "step string, status string, detail string")
+        steps.append(_publish_step(spark, landed_root, store_root))
+    return spark.createDataFrame(steps, STEP_SCHEMA)
+
+
+STEP_SCHEMA = "step string, status string, detail string"
+
+
+def _publish_step(spark: SparkSession, landed_root: str, store_root: str) -> tuple[str, str, str]:
+    """Rebuild and publish from the store; the step's status and detail."""
+    from parline.sources import published
+
+    result = published.publish_analytics(store_warehouse(spark, landed_root, store_root), f"{store_root}/analytics")
+    if result.published:
+        return ("publish", "published", result.version)
+    return ("publish", "blocked", "blocked by " + ", ".join(sorted(result.failing)))

@@ -127,3 +127,11 @@ def test_incremental_ingest_restart_adds_nothing(spark, medium):
     again = sorted(tuple(r) for r in incremental_ingest(spark, medium, store).collect())
     assert first == again and first
     assert weekly.RawStore(spark, medium, store).appended("result_rows", weekly.RUN_PART).count() == raw
+
+
+def test_weekly_run_transform_only_publishes_small_tables(spark, small):
+    store = tempfile.mkdtemp(prefix="parline-weekly-")
+    rows = weekly.weekly_run(spark, small, store, transform_only=True).collect()
+    assert [(r.step, r.status) for r in rows] == [("publish", "published")]
+    tables = published.read_published(spark, f"{store}/analytics")
+    assert tables["player_results"].count() > 0
