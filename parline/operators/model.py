@@ -80,67 +80,107 @@ def completed_results_with_payload(raw: DataFrame, state: DataFrame) -> DataFram
     )
 
 
-def completed_results(cr_payload: DataFrame) -> DataFrame:
-    return cr_payload.drop("v")
+def completed_results(entries: DataFrame) -> DataFrame:
+    return entries.select(
+        "raw_id", "source_run_id", "ingested_at", *EVENT_KEY, "tournament_name", "result_kind"
+    )
+
+
+ROUND_TYPE = "array<struct<round_no:int,strokes:int,course_name:string,score_to_par:int>>"
+
+
+def completed_entries(cr_payload: DataFrame) -> DataFrame:
+    """Every field the analytics tables and checks need, read from the parsed
+    payload in one pass into typed columns (rounds and team members as typed
+    arrays). This narrow table is what gets persisted and reused; the
+    documents themselves are not kept."""
+    v = F.col("v")
+    rounds = F.transform(
+        J.array(v, "$.player.rounds"),
+        lambda r: F.struct(
+            J.number(r, "$.roundId", "int").alias("round_no"),
+            J.number(r, "$.strokes", "int").alias("strokes"),
+            J.text(r, "$.courseName").alias("course_name"),
+            X.score_to_par(J.text(r, "$.scoreToPar")).alias("score_to_par"),
+        ),
+    )
+    members = F.transform(
+        J.array(v, "$.team.players"),
+        lambda m: F.struct(
+            J.text(m, "$.playerId").alias("playerId"),
+            J.text(m, "$.firstName").alias("firstName"),
+            J.text(m, "$.lastName").alias("lastName"),
+        ),
+    )
+    return cr_payload.select(
+        "raw_id", "source_run_id", "ingested_at", *EVENT_KEY, "tournament_name", "result_kind",
+        J.has(v, "$.player").alias("has_player"),
+        J.has(v, "$.team").alias("has_team"),
+        J.text(v, "$.schedule.format").alias("format"),
+        X.event_date(J.node(v, "$.schedule.date.end")).alias("event_end_date"),
+        J.text(v, "$.player.playerId").alias("p_id"),
+        J.text(v, "$.player.firstName").alias("p_first"),
+        J.text(v, "$.player.lastName").alias("p_last"),
+        J.text(v, "$.player.position").alias("p_position"),
+        J.text(v, "$.player.total").alias("p_total"),
+        J.text(v, "$.player.status").alias("p_status"),
+        rounds.cast(ROUND_TYPE).alias("rounds"),
+        J.text(v, "$.team.teamId").alias("t_id"),
+        members.cast(MEMBER_TYPE).alias("t_players"),
+        J.text(v, "$.team.position").alias("t_position"),
+        J.text(v, "$.team.total").alias("t_total"),
+        J.number(v, "$.schedule.purse").alias("purse"),
+        J.number(v, "$.schedule.winnersShare").alias("winners_share"),
+        J.number(v, "$.schedule.fedexCupPoints").alias("points"),
+        J.text(v, "$.schedule.date.weekNumber").alias("week_number"),
+        J.text(v, "$.tournament.cutLines[0].cutScore").alias("cut_score"),
+        J.number(v, "$.tournament.cutLines[0].cutCount", "int").alias("cut_count"),
+    )
 
 
 def _lineage():
     return [F.col("raw_id"), F.col("source_run_id"), F.col("ingested_at")]
 
 
-def primary_player_results(cr_payload: DataFrame) -> DataFrame:
+def primary_player_results(entries: DataFrame) -> DataFrame:
     """Typed rows of kind ``player``. Position and score text are kept beside
     the parsed values; stableford totals are points, so their score is NULL."""
-    v = F.col("v")
-    total = J.text(v, "$.player.total")
-    position = J.text(v, "$.player.position")
-    stableford = J.text(v, "$.schedule.format") == "stableford"
-    return cr_payload.filter(F.col("result_kind") == "player").select(
+    stableford = F.col("format") == "stableford"
+    return entries.filter(F.col("result_kind") == "player").select(
         *EVENT_KEY,
-        J.text(v, "$.player.playerId").alias("player_id"),
+        F.col("p_id").alias("player_id"),
         "tournament_name",
-        X.event_date(J.node(v, "$.schedule.date.end")).alias("event_end_date"),
-        X.full_name(J.text(v, "$.player.firstName"), J.text(v, "$.player.lastName")).alias("player_name"),
-        position.alias("finish_position"),
-        X.finish_rank(position).alias("finish_rank"),
-        total.alias("score_text"),
-        F.when(stableford, F.lit(None).cast("int")).otherwise(X.score_to_par(total)).alias("score_to_par"),
-        J.text(v, "$.player.status").alias("player_status"),
-        F.coalesce(J.array_len(v, "$.player.rounds"), F.lit(0)).cast("int").alias("rounds_played"),
+        "event_end_date",
+        X.full_name("p_first", "p_last").alias("player_name"),
+        F.col("p_position").alias("finish_position"),
+        X.finish_rank("p_position").alias("finish_rank"),
+        F.col("p_total").alias("score_text"),
+        F.when(stableford, F.lit(None).cast("int")).otherwise(X.score_to_par("p_total")).alias("score_to_par"),
+        F.col("p_status").alias("player_status"),
+        F.coalesce(F.array_size("rounds"), F.lit(0)).cast("int").alias("rounds_played"),
         *_lineage(),
     )
 
 
-def explicit_team_results(cr_payload: DataFrame) -> DataFrame:
+def explicit_team_results(entries: DataFrame) -> DataFrame:
     """Typed rows of kind ``team``, keeping the member array."""
-    v = F.col("v")
-    members = F.transform(
-        J.array(v, "$.team.players"),
-        lambda m: F.struct(
-            J.text(m, "$.playerId").alias("playerId"),
-            J.text(m, "$.firstName").alias("firstName"),
-            J.text(m, "$.lastName").alias("lastName"),
-        ),
-    )
-    total = J.text(v, "$.team.total")
-    return cr_payload.filter(F.col("result_kind") == "team").select(
+    return entries.filter(F.col("result_kind") == "team").select(
         *EVENT_KEY,
-        J.text(v, "$.team.teamId").alias("team_id"),
+        F.col("t_id").alias("team_id"),
         "tournament_name",
-        X.event_date(J.node(v, "$.schedule.date.end")).alias("event_end_date"),
-        members.cast(MEMBER_TYPE).alias("players"),
-        J.text(v, "$.team.position").alias("finish_position"),
-        total.alias("score_text"),
-        X.score_to_par(total).alias("score_to_par"),
+        "event_end_date",
+        F.col("t_players").alias("players"),
+        F.col("t_position").alias("finish_position"),
+        F.col("t_total").alias("score_text"),
+        X.score_to_par("t_total").alias("score_to_par"),
         *_lineage(),
     )
 
 
-def combined_team_results(cr_payload: DataFrame) -> DataFrame:
+def combined_team_results(entries: DataFrame) -> DataFrame:
     """An ``A/ B`` pseudo-player becomes a team: its ``playerId`` is the team
     ID and the members are the trimmed, non-empty name parts, with no ID."""
-    v = F.col("v")
-    name = X.full_name(J.text(v, "$.player.firstName"), J.text(v, "$.player.lastName"))
+    name = X.full_name("p_first", "p_last")
     parts = F.filter(F.transform(F.split(name, "/"), lambda s: F.trim(s)), lambda s: s != "")
     members = F.transform(
         parts,
@@ -150,16 +190,15 @@ def combined_team_results(cr_payload: DataFrame) -> DataFrame:
             s.alias("lastName"),
         ),
     )
-    total = J.text(v, "$.player.total")
-    return cr_payload.filter(F.col("result_kind") == "combined_team").select(
+    return entries.filter(F.col("result_kind") == "combined_team").select(
         *EVENT_KEY,
-        J.text(v, "$.player.playerId").alias("team_id"),
+        F.col("p_id").alias("team_id"),
         "tournament_name",
-        X.event_date(J.node(v, "$.schedule.date.end")).alias("event_end_date"),
+        "event_end_date",
         members.cast(MEMBER_TYPE).alias("players"),
-        J.text(v, "$.player.position").alias("finish_position"),
-        total.alias("score_text"),
-        X.score_to_par(total).alias("score_to_par"),
+        F.col("p_position").alias("finish_position"),
+        F.col("p_total").alias("score_text"),
+        X.score_to_par("p_total").alias("score_to_par"),
         *_lineage(),
     )
 
@@ -169,46 +208,29 @@ def team_results(explicit: DataFrame, combined: DataFrame) -> DataFrame:
     return explicit.unionByName(combined).select(*TEAM_RESULT_COLUMNS)
 
 
-def round_results(cr_payload: DataFrame) -> DataFrame:
+def round_results(entries: DataFrame) -> DataFrame:
     """One row per round of each completed individual entry (primary feed)."""
-    v = F.col("v")
-    players = cr_payload.filter(F.col("result_kind") == "player").select(
-        "raw_id", *EVENT_KEY, J.text(v, "$.player.playerId").alias("player_id"),
-        J.array(v, "$.player.rounds").alias("rounds"),
+    players = entries.filter(F.col("result_kind") == "player").select(
+        "raw_id", *EVENT_KEY, F.col("p_id").alias("player_id"), "rounds"
     )
-    r = players.select(
-        "raw_id", *EVENT_KEY, "player_id", F.posexplode("rounds").alias("round_seq", "r")
-    )
-    rv = F.col("r")
+    r = players.select("raw_id", *EVENT_KEY, "player_id", F.posexplode("rounds").alias("round_seq", "r"))
     return r.select(
         "raw_id",
         F.col("round_seq").cast("int").alias("round_seq"),
         *EVENT_KEY,
         "player_id",
-        J.number(rv, "$.roundId", "int").alias("round_no"),
-        J.number(rv, "$.strokes", "int").alias("strokes"),
-        J.text(rv, "$.courseName").alias("course_name"),
-        X.score_to_par(J.text(rv, "$.scoreToPar")).alias("score_to_par"),
+        F.col("r.round_no").alias("round_no"),
+        F.col("r.strokes").alias("strokes"),
+        F.col("r.course_name").alias("course_name"),
+        F.col("r.score_to_par").alias("score_to_par"),
     )
 
 
-def event_meta(cr_payload: DataFrame) -> DataFrame:
+def event_meta(entries: DataFrame) -> DataFrame:
     """Per completed primary event, the maximum of each schedule field over
     the event's loaded entries (text in binary order, numbers numerically)."""
-    v = F.col("v")
-    fields = cr_payload.select(
-        *EVENT_KEY,
-        "tournament_name",
-        J.number(v, "$.schedule.purse").alias("purse"),
-        J.number(v, "$.schedule.winnersShare").alias("winners_share"),
-        J.number(v, "$.schedule.fedexCupPoints").alias("points"),
-        J.text(v, "$.schedule.format").alias("format"),
-        J.text(v, "$.schedule.date.weekNumber").alias("week_number"),
-        J.text(v, "$.tournament.cutLines[0].cutScore").alias("cut_score"),
-        J.number(v, "$.tournament.cutLines[0].cutCount", "int").alias("cut_count"),
-    )
     cols = ["tournament_name", "purse", "winners_share", "points", "format", "week_number", "cut_score", "cut_count"]
-    return fields.groupBy(*EVENT_KEY).agg(*[F.max(c).alias(c) for c in cols])
+    return entries.groupBy(*EVENT_KEY).agg(*[F.max(c).alias(c) for c in cols])
 
 
 # ---------------------------------------------------------------- secondary

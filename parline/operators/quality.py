@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parline.functions import json as J
 from parline.functions import scalars as X
 from parline.operators.checkpoints import STATUSES
 from parline.operators.model import EVENT_KEY
@@ -56,10 +55,9 @@ def checkpoint_counts(state: DataFrame, completed: DataFrame) -> DataFrame:
     return _count("checkpoint_counts", j.filter(F.coalesce("n", F.lit(0)) != F.col("row_count")))
 
 
-def unclassified_raw_rows(cr_payload: DataFrame) -> DataFrame:
-    v = F.col("v")
-    bad = (J.has(v, "$.player") == J.has(v, "$.team")) | F.col("result_kind").isNull()
-    return _check("unclassified_raw_rows", cr_payload, F.count_if(bad))
+def unclassified_raw_rows(entries: DataFrame) -> DataFrame:
+    bad = (F.col("has_player") == F.col("has_team")) | F.col("result_kind").isNull()
+    return _check("unclassified_raw_rows", entries, F.count_if(bad))
 
 
 def player_count(completed: DataFrame, pr: DataFrame) -> DataFrame:
@@ -99,16 +97,16 @@ def _unexpected(score_text: Column, score: Column) -> Column:
     )
 
 
-def stableford_raw_ids(cr_payload: DataFrame) -> DataFrame:
+def stableford_raw_ids(entries: DataFrame) -> DataFrame:
     """Raw IDs of primary entries from stableford events, whose totals are points."""
-    return cr_payload.filter(J.text(F.col("v"), "$.schedule.format") == "stableford").select("raw_id")
+    return entries.filter(F.col("format") == "stableford").select("raw_id")
 
 
-def unexpected_score_format(pr: DataFrame, tr: DataFrame, cr_payload: DataFrame) -> DataFrame:
+def unexpected_score_format(pr: DataFrame, tr: DataFrame, entries: DataFrame) -> DataFrame:
     """Score text that did not parse and is not a known non-score. Primary
     stableford players are exempt; the exempt set is small and joined as an
     anti join on the raw ID."""
-    primary = _primary(pr).join(stableford_raw_ids(cr_payload), "raw_id", "left_anti")
+    primary = _primary(pr).join(stableford_raw_ids(entries), "raw_id", "left_anti")
     scores = primary.select("score_text", "score_to_par").unionByName(
         _secondary(pr).select("score_text", "score_to_par")
     ).unionByName(tr.select("score_text", "score_to_par"))
@@ -126,19 +124,20 @@ def no_completed_events(state: DataFrame) -> DataFrame:
 
 
 def quality_gate(
-    state: DataFrame, league_state: DataFrame, cr_payload: DataFrame, pr: DataFrame, tr: DataFrame
+    state: DataFrame, league_state: DataFrame, entries: DataFrame, pr: DataFrame, tr: DataFrame
 ) -> DataFrame:
-    """The nine publish-blocking checks, one row each."""
-    completed = cr_payload.drop("v")
+    """The nine publish-blocking checks, one row each. ``entries`` are the
+    completed raw entries with their kind and key-presence flags."""
+    completed = entries
     parts = [
         checkpoint_counts(state, completed),
-        unclassified_raw_rows(cr_payload),
+        unclassified_raw_rows(entries),
         player_count(completed, pr),
         espn_player_count(league_state, pr),
         team_count(completed, tr),
         team_in_player_results(pr),
         missing_player_identity(pr),
-        unexpected_score_format(pr, tr, cr_payload),
+        unexpected_score_format(pr, tr, entries),
         no_completed_events(state),
     ]
     out = parts[0]

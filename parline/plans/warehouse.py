@@ -42,10 +42,11 @@ def _signature(spark: SparkSession, root: str) -> tuple:
 class Warehouse:
     """All derived tables of one folder of landed tables.
 
-    With ``persist=True`` the gated, parsed intermediates (completed primary
-    entries and completed secondary events, each with its parsed payload) are
-    persisted on local disk (off the JVM heap), so every table derived from them parses
-    each document once; lost blocks are recomputed from the scan."""
+    With ``persist=True`` the gated intermediates read from the payloads (the
+    typed completed entries, the secondary competitors and events) are
+    persisted, so every table derived from them parses each document once per
+    session; the documents themselves are not cached. Lost blocks are
+    recomputed from the scan."""
 
     def __init__(self, spark: SparkSession, tables: LandedTables, persist: bool = False):
         self.spark = session.prepare(spark)
@@ -70,7 +71,7 @@ class Warehouse:
     def _keep(self, df: DataFrame) -> DataFrame:
         if not self.persist:
             return df
-        kept = df.persist(StorageLevel.DISK_ONLY)
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
         self._persisted.append(kept)
         return kept
 
@@ -92,43 +93,45 @@ class Warehouse:
     # ------------------------------------------------------------- primary
     @cached_property
     def completed_with_payload(self) -> DataFrame:
-        return self._keep(M.completed_results_with_payload(self.tables["result_rows"], self.checkpoint_state))
+        return M.completed_results_with_payload(self.tables["result_rows"], self.checkpoint_state)
+
+    @cached_property
+    def completed_entries(self) -> DataFrame:
+        return self._keep(M.completed_entries(self.completed_with_payload))
 
     @cached_property
     def completed_results(self) -> DataFrame:
-        return M.completed_results(self.completed_with_payload)
+        return M.completed_results(self.completed_entries)
 
     @cached_property
     def primary_player_results(self) -> DataFrame:
-        return M.primary_player_results(self.completed_with_payload)
+        return M.primary_player_results(self.completed_entries)
 
     @cached_property
     def team_results(self) -> DataFrame:
-        cr = self.completed_with_payload
-        return M.team_results(M.explicit_team_results(cr), M.combined_team_results(cr))
+        e = self.completed_entries
+        return M.team_results(M.explicit_team_results(e), M.combined_team_results(e))
 
     @cached_property
     def round_results(self) -> DataFrame:
-        return M.round_results(self.completed_with_payload)
+        return M.round_results(self.completed_entries)
 
     @cached_property
     def event_meta(self) -> DataFrame:
-        return M.event_meta(self.completed_with_payload)
+        return M.event_meta(self.completed_entries)
 
     # ----------------------------------------------------------- secondary
     @cached_property
     def league_events_with_payload(self) -> DataFrame:
-        return self._keep(
-            M.completed_league_events_with_payload(self.tables["league_boards"], self.league_checkpoint_state)
-        )
+        return M.completed_league_events_with_payload(self.tables["league_boards"], self.league_checkpoint_state)
 
     @cached_property
     def completed_league_events(self) -> DataFrame:
-        return M.completed_league_events(self.league_events_with_payload)
+        return self._keep(M.completed_league_events(self.league_events_with_payload))
 
     @cached_property
     def league_competitors(self) -> DataFrame:
-        return M.league_competitors(self.league_events_with_payload)
+        return self._keep(M.league_competitors(self.league_events_with_payload))
 
     @cached_property
     def league_player_results(self) -> DataFrame:
@@ -164,7 +167,7 @@ class Warehouse:
 
     def quality_gate(self) -> DataFrame:
         return Q.quality_gate(
-            self.checkpoint_state, self.league_checkpoint_state, self.completed_with_payload,
+            self.checkpoint_state, self.league_checkpoint_state, self.completed_entries,
             self.player_results, self.team_results,
         )
 

@@ -118,7 +118,7 @@ def publish_analytics(wh, root: str) -> PublishResult:
         w.parquet(f"{path}/{name}")
     written = read_version(spark, path)
     checks = Q.quality_gate(
-        wh.checkpoint_state, wh.league_checkpoint_state, wh.completed_with_payload,
+        wh.checkpoint_state, wh.league_checkpoint_state, wh.completed_entries,
         written["player_results"], written["team_results"],
     ).unionByName(
         Q.constraint_violations(

@@ -20,7 +20,7 @@ def _gate(wh, pr=None, tr=None):
     return {
         r.check_name: r.violations
         for r in Q.quality_gate(
-            wh.checkpoint_state, wh.league_checkpoint_state, wh.completed_with_payload,
+            wh.checkpoint_state, wh.league_checkpoint_state, wh.completed_entries,
             pr if pr is not None else wh.player_results, tr if tr is not None else wh.team_results,
         ).collect()
     }
