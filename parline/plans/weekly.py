@@ -50,6 +50,7 @@ def derived_run_id(*cols: Column) -> Column:
 class Run:
     run_id: str
     started: dt.date
+    fetched_schedule: bool = False
 
 
 def _stage_responses(
@@ -71,12 +72,15 @@ def _runs(spark: SparkSession, staged: str) -> list[Run]:
     rows = (
         spark.read.parquet(staged)
         .groupBy("run_id")
-        .agg(F.min("fetched_at").alias("started"))
-        .select("run_id", "started", X.utc_date("started").alias("day"))
+        .agg(
+            F.min("fetched_at").alias("started"),
+            F.bool_or((F.col("endpoint") == "schedule") & (F.col("verdict") == "use")).alias("schedule"),
+        )
+        .select("run_id", "started", X.utc_date("started").alias("day"), "schedule")
         .orderBy("started", "run_id")
         .collect()
     )
-    return [Run(r["run_id"], r["day"]) for r in rows]
+    return [Run(r["run_id"], r["day"], bool(r["schedule"])) for r in rows]
 
 
 def _run_responses(spark: SparkSession, staged: str, run_id: str) -> DataFrame:
@@ -188,10 +192,11 @@ def _primary_run(
         F.col("fetched_at").alias("updated_at"),
     )
     store.append("event_checkpoints", RUN_PART, run.run_id, ck)
-    store.append(
-        "schedule_fetches", RUN_PART, run.run_id,
-        own_valid.select("org_id", "season_year", "fetched_at", F.col("body").alias("payload")),
-    )
+    if run.fetched_schedule:
+        store.append(
+            "schedule_fetches", RUN_PART, run.run_id,
+            own_valid.select("org_id", "season_year", "fetched_at", F.col("body").alias("payload")),
+        )
     first.unpersist()
 
 
