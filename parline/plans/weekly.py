@@ -26,6 +26,7 @@ from parline.operators import checkpoints as C
 from parline.operators import ingest as I
 from parline.operators import schedules as S
 from parline.operators.model import EVENT_KEY
+from parline.sources import versions
 from parline.sources.raw_store import RawStore
 
 RUN_PART = "run"
@@ -63,8 +64,8 @@ def _stage_responses(
     if where is not None:
         landed = landed.filter(where)
     triaged = I.triage_responses(I.read_responses(landed), max_requests).filter(F.col("feed") == feed)
-    path = f"{store.store_root}/_staged/{feed}"
-    triaged.drop("v").write.mode("overwrite").parquet(path)
+    path = f"{store.store_root}/_staged/{feed}~{versions.stamp()}"
+    triaged.drop("v").write.mode("errorifexists").parquet(path)
     return path
 
 
@@ -323,7 +324,7 @@ def load_directory_snapshot(spark: SparkSession, landed_root: str, store_root: s
     players = directory_players(extracted)
     rejected = extracted.filter(F.col("reason").isNotNull()).select("page_id", "url", "http_status", "reason")
     store_rejects = f"{store.store_root}/directory_rejects/call={call}"
-    rejected.write.mode("overwrite").parquet(store_rejects)
+    rejected.write.mode("errorifexists").parquet(store_rejects)
 
     # New row IDs continue after the largest stored one; each page gets a
     # block sized by its player count (one small row per page is ranked).
@@ -359,8 +360,7 @@ def refresh_schedule_cache(
     store = RawStore(spark, landed_root, store_root)
     docs = S.schedule_documents(store.table("schedule_fetches"), store.table("landed_responses"))
     cache = S.refresh_schedule_cache(S.validate_schedules(docs), refresh)
-    path = f"{store.store_root}/schedule_cache"
-    cache.write.mode("overwrite").partitionBy("org_id").parquet(path)
+    path = versions.write_attempt(cache, f"{store.store_root}/schedule_cache", "v=", "0", ["org_id"])
     return spark.read.schema(
         "season_year string, fetched_at timestamp, events int, from_response boolean, body string, org_id string"
     ).parquet(path).select("org_id", "season_year", "fetched_at", "events", "from_response")

@@ -3,7 +3,8 @@
 CSV cells are all quoted with inner quotes doubled, NULL is an empty cell,
 lines end in CRLF and text is UTF-8. Text cells that start with a formula
 character get a leading apostrophe; numeric columns are written unchanged.
-Exports are written as part files by the executors; ``single_file`` (for
+Exports are written as part files by the executors into a folder that
+must not exist yet (nothing is replaced); ``single_file`` (for
 small reports) writes one file with a byte-order mark through one task.
 """
 
@@ -30,7 +31,7 @@ def guard_text(df: DataFrame) -> DataFrame:
 
 def _csv_writer(df: DataFrame):
     return (
-        df.write.mode("overwrite")
+        df.write.mode("errorifexists")
         .option("header", True)
         .option("quoteAll", True)
         .option("quote", '"')
@@ -61,7 +62,7 @@ def _single_csv(df: DataFrame, path: str) -> str:
     spark = df.sparkSession
     header = BOM + ",".join('"' + c.replace('"', '""') + '"' for c in df.columns)
     head = spark.createDataFrame([(header,)], "line string")
-    head.unionByName(_csv_lines(df)).coalesce(1).write.mode("overwrite").option("lineSep", "\r\n").text(path)
+    head.unionByName(_csv_lines(df)).coalesce(1).write.mode("errorifexists").option("lineSep", "\r\n").text(path)
     return path
 
 
@@ -93,7 +94,7 @@ def export_json(df: DataFrame, path: str) -> str:
     """Compact JSON lines, gzip-compressed, every column written (NULL as null),
     dates as ISO dates and timestamps as ISO-8601 with a UTC offset."""
     (
-        df.write.mode("overwrite")
+        df.write.mode("errorifexists")
         .option("compression", "gzip")
         .option("ignoreNullFields", False)
         .option("dateFormat", "yyyy-MM-dd")

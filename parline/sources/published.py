@@ -2,7 +2,8 @@
 
 A rebuild writes every analytics table into a new version folder, runs the
 publish gate and the constraint checks on the written files, and only then
-writes the ``_CURRENT`` marker naming that version. Readers resolve the
+adds a marker naming that version under ``_published``; the newest marker
+names the current version. Readers resolve the
 marker once and read every table from the same version, so they never see a
 half-written or unchecked rebuild. A failed gate leaves the previous version
 current. Facts are partitioned by tour and season, the keys most reports
@@ -71,7 +72,7 @@ PUBLISHED = {
     "league_countries": (_schema(("player_id", S), ("country", S), ("country_code", S)), []),
 }
 
-MARKER = "_CURRENT"
+MARKERS = "_published"
 
 
 @dataclass
@@ -112,7 +113,7 @@ def publish_analytics(wh, root: str) -> PublishResult:
     }
     for name, df in frames.items():
         schema, parts = PUBLISHED[name]
-        w = df.select(*schema.names).write.mode("overwrite")
+        w = df.select(*schema.names).write.mode("errorifexists")
         if parts:
             w = w.partitionBy(*parts)
         w.parquet(f"{path}/{name}")
@@ -129,13 +130,17 @@ def publish_analytics(wh, root: str) -> PublishResult:
     )
     failing = Q.failing_checks(checks)
     if not failing:
-        versions.write_text(spark, f"{root}/{MARKER}", version)
+        versions.write_text(spark, f"{root}/{MARKERS}/{versions.stamp()}", version)
     return PublishResult(version, path, not failing, failing, written)
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:
-    text = versions.read_text(spark, f"{root}/{MARKER}")
-    return text.strip() if text else None
+    """The version named by the newest publish marker."""
+    for marker in sorted(versions.list_dir(spark, f"{root}/{MARKERS}"), reverse=True):
+        text = versions.read_text(spark, f"{root}/{MARKERS}/{marker}")
+        if text and text.strip():
+            return text.strip()
+    return None
 
 
 def read_published(spark: SparkSession, root: str) -> dict[str, DataFrame]:

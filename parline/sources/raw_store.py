@@ -1,10 +1,11 @@
 """Append-only raw tables: the landed tables plus rows added by load runs.
 
-A load run appends each table's rows under its own folder
-``<store>/<table>/<part>=<key>``, written with overwrite, so replaying a run
-rewrites exactly its own rows and adds nothing twice. A folder counts once
-Spark has finished it (``_SUCCESS``), so readers never see a half-written
-append. Readers see the landed rows plus every finished appended folder.
+A load run appends each table's rows under its own key,
+``<store>/<table>/<part>=<key>~<stamp>``. Readers see the landed rows plus,
+for every key, the newest finished attempt only, so replaying a run adds a
+newer attempt with the same rows and the rows still count once; nothing is
+overwritten or deleted. An attempt counts once Spark has finished it
+(``_SUCCESS``), so readers never see a half-written append.
 """
 
 from __future__ import annotations
@@ -21,25 +22,20 @@ class RawStore:
         self.landed_root = landed_root
         self.store_root = store_root.rstrip("/")
 
-    def folder(self, name: str, part: str, key: str) -> str:
-        return f"{self.store_root}/{name}/{part}={key}"
+    def _attempts(self, name: str, part: str) -> dict[str, str]:
+        return versions.latest_attempts(self.spark, f"{self.store_root}/{name}", f"{part}=")
 
     def appended_keys(self, name: str, part: str) -> list[str]:
-        out = []
-        prefix = f"{part}="
-        for entry in versions.list_dir(self.spark, f"{self.store_root}/{name}"):
-            if entry.startswith(prefix) and versions.exists(self.spark, f"{self.store_root}/{name}/{entry}/_SUCCESS"):
-                out.append(entry[len(prefix):])
-        return sorted(out)
+        return sorted(self._attempts(name, part))
 
     def appended(self, name: str, part: str, keys: list[str] | None = None) -> DataFrame:
         """Rows appended under the given run keys (all finished ones by default)."""
-        have = set(self.appended_keys(name, part))
+        have = self._attempts(name, part)
         chosen = sorted(have if keys is None else [k for k in keys if k in have])
         schema = SCHEMAS[name]
         if not chosen:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*[self.folder(name, part, k) for k in chosen])
+        return self.spark.read.schema(schema).parquet(*[have[k] for k in chosen])
 
     def table(self, name: str, part: str | None = None, keys: list[str] | None = None) -> DataFrame:
         """Landed rows plus appended rows."""
@@ -49,7 +45,6 @@ class RawStore:
         return base.unionByName(self.appended(name, part, keys))
 
     def append(self, name: str, part: str, key: str, df: DataFrame) -> DataFrame:
-        """Write (or rewrite) one run's rows and return them as stored."""
-        path = self.folder(name, part, key)
-        df.select(*SCHEMAS[name].names).write.mode("overwrite").parquet(path)
+        """Write one run's rows as a new attempt and return them as stored."""
+        path = versions.write_attempt(df.select(*SCHEMAS[name].names), f"{self.store_root}/{name}", f"{part}=", key)
         return self.spark.read.schema(SCHEMAS[name]).parquet(path)

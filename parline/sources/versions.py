@@ -1,14 +1,20 @@
-"""Versioned tables on plain Parquet: write a version, then mark it current.
-
-A table is a folder of versions ``v=<n>``. A version counts once its write
-finished (Spark's ``_SUCCESS`` file); readers take the highest finished one,
-so a crashed write is never read and a replayed write of the same version
-simply overwrites its own folder. File listing goes through Hadoop's
-FileSystem API so it works on any cluster file system.
+"""Append-only folders on plain Parquet: attempts, versions and markers.
+
+Nothing is overwritten or deleted. Every write goes to a fresh folder named
+``<prefix><key>~<stamp>``; an attempt counts once its write finished (Spark's
+``_SUCCESS`` file) and readers take the newest finished attempt per key. So a
+crashed write is never read, and a replayed write of the same key adds a
+newer attempt with the same rows instead of removing the earlier one. A
+versioned table is a folder of keys ``v=<n>``; readers take the highest.
+File listing goes through Hadoop's FileSystem API so it works on any
+cluster file system.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -35,47 +41,64 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
-def finished_versions(spark: SparkSession, table: str) -> list[int]:
-    out = []
-    for name in list_dir(spark, table):
-        if name.startswith("v=") and exists(spark, f"{table}/{name}/_SUCCESS"):
-            try:
-                out.append(int(name[2:]))
-            except ValueError:
-                continue
-    return sorted(out)
+def stamp() -> str:
+    """A sortable, unique attempt stamp."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def latest_version(spark: SparkSession, table: str, below: int | None = None) -> int | None:
-    vs = [v for v in finished_versions(spark, table) if below is None or v < below]
-    return vs[-1] if vs else None
+def attempt_path(parent: str, prefix: str, key: str) -> str:
+    """A fresh folder for one more attempt at ``key``."""
+    return f"{parent}/{prefix}{key}~{stamp()}"
 
 
-def version_path(table: str, version: int) -> str:
-    return f"{table}/v={version}"
+def latest_attempts(spark: SparkSession, parent: str, prefix: str) -> dict[str, str]:
+    """Each key's newest finished attempt folder under ``parent``."""
+    out: dict[str, str] = {}
+    for name in sorted(list_dir(spark, parent)):
+        if not name.startswith(prefix) or "~" not in name:
+            continue
+        if not exists(spark, f"{parent}/{name}/_SUCCESS"):
+            continue
+        out[name[len(prefix):].split("~", 1)[0]] = f"{parent}/{name}"
+    return out
 
 
-def write_version(df: DataFrame, table: str, version: int, partition_by: list[str] | None = None) -> str:
-    path = version_path(table, version)
-    w = df.write.mode("overwrite")
+def write_attempt(df: DataFrame, parent: str, prefix: str, key: str, partition_by: list[str] | None = None) -> str:
+    path = attempt_path(parent, prefix, key)
+    w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
     return path
 
 
+def finished_versions(spark: SparkSession, table: str) -> dict[int, str]:
+    out = {}
+    for key, path in latest_attempts(spark, table, "v=").items():
+        try:
+            out[int(key)] = path
+        except ValueError:
+            continue
+    return out
+
+
+def write_version(df: DataFrame, table: str, version: int, partition_by: list[str] | None = None) -> str:
+    return write_attempt(df, table, "v=", str(version), partition_by)
+
+
 def read_latest(spark: SparkSession, table: str, schema, below: int | None = None) -> DataFrame:
     """The newest finished version, or an empty frame with ``schema``."""
-    v = latest_version(spark, table, below)
-    if v is None:
+    found = {v: p for v, p in finished_versions(spark, table).items() if below is None or v < below}
+    if not found:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(version_path(table, v))
+    return spark.read.schema(schema).parquet(found[max(found)])
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small marker file (overwriting) through the cluster file system."""
+    """Write a new small marker file through the cluster file system; an
+    existing file is never replaced."""
     fs, p, jvm = _fs(spark, path)
-    out = fs.create(p, True)
+    out = fs.create(p, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:

@@ -5,7 +5,8 @@ the runs it touched on both feeds, triaging each run over every stored
 response of that run. Runs that started earlier keep counting through their
 checkpoints in the store. The stream's checkpoint records which landed files
 were processed, so a restart resumes with new files only, and a replayed
-batch rewrites the same batch and run folders, adding nothing twice.
+batch adds newer attempts of the same batch and run folders, which replace
+the earlier attempts for readers, so nothing counts twice.
 """
 
 from __future__ import annotations
@@ -31,12 +32,8 @@ def incremental_ingest(
     schema = SCHEMAS["landed_responses"]
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{landing}/batch={batch_id}")
-        kept = [
-            f"{landing}/{name}" for name in versions.list_dir(spark, landing)
-            if name.startswith("batch=") and int(name.split("=", 1)[1]) <= batch_id
-            and versions.exists(spark, f"{landing}/{name}/_SUCCESS")
-        ]
+        versions.write_attempt(batch, landing, "batch=", str(batch_id))
+        kept = [p for b, p in versions.latest_attempts(spark, landing, "batch=").items() if int(b) <= batch_id]
         seen = spark.read.schema(schema).parquet(*kept)
         runs = {r.run_id for r in batch.select("run_id").distinct().collect()}
         primary = weekly.ingest_primary(
@@ -47,9 +44,10 @@ def incremental_ingest(
         counts = primary.select(F.lit("primary").alias("feed"), "status").unionByName(
             league.select(F.lit("league").alias("feed"), "status")
         ).groupBy("feed", "status").agg(F.count(F.lit(1)).alias("events"))
-        counts.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "feed", "status", "events").write.mode(
-            "overwrite"
-        ).parquet(f"{summary}/batch={batch_id}")
+        versions.write_attempt(
+            counts.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "feed", "status", "events"),
+            summary, "batch=", str(batch_id),
+        )
 
     q = (
         stream_source(spark, table_path(landed_root, "landed_responses"), "landed_responses")
@@ -59,10 +57,7 @@ def incremental_ingest(
         .start()
     )
     q.awaitTermination()
-    done = [
-        f"{summary}/{name}" for name in versions.list_dir(spark, summary)
-        if versions.exists(spark, f"{summary}/{name}/_SUCCESS")
-    ]
+    done = list(versions.latest_attempts(spark, summary, "batch=").values())
     if not done:
         return spark.createDataFrame([], SUMMARY_SCHEMA)
     return spark.read.schema(SUMMARY_SCHEMA).parquet(*done)

@@ -4,8 +4,9 @@ Triage needs a run's requests in order, which a streaming aggregation cannot
 express, so each micro-batch (``foreachBatch``) stores its responses under its
 own batch folder, recomputes the runs it touched from every stored response
 of those runs, and writes a new version of the totals table in which those
-runs replace their earlier rows. A replayed batch overwrites its own folders,
-so no response is counted twice after a restart.
+runs replace their earlier rows. A replayed batch writes newer attempts of
+its own folders, which replace the earlier ones for readers, so no response
+is counted twice after a restart.
 """
 
 from __future__ import annotations
@@ -48,10 +49,10 @@ def run_outcome_totals_stream(
     schema = SCHEMAS["landed_responses"]
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{seen}/batch={batch_id}")
+        versions.write_attempt(batch, seen, "batch=", str(batch_id))
         runs = batch.select("run_id").distinct()
         stored = spark.read.schema(schema).parquet(
-            *[f"{seen}/batch={b}" for b in _batches(spark, seen) if b <= batch_id]
+            *[p for b, p in versions.latest_attempts(spark, seen, "batch=").items() if int(b) <= batch_id]
         )
         touched = stored.join(runs, "run_id", "left_semi")
         fresh = run_totals(touched, scheduled, max_requests)
@@ -68,11 +69,3 @@ def run_outcome_totals_stream(
     )
     q.awaitTermination()
     return versions.read_latest(spark, totals, TOTALS_SCHEMA)
-
-
-def _batches(spark: SparkSession, seen: str) -> list[int]:
-    out = []
-    for name in versions.list_dir(spark, seen):
-        if name.startswith("batch=") and versions.exists(spark, f"{seen}/{name}/_SUCCESS"):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)

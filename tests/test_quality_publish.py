@@ -7,6 +7,7 @@ import glob
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from parline.operators import quality as Q
@@ -97,17 +98,19 @@ def test_csv_export_format(spark):
     df = spark.createDataFrame(
         [("-3", -3, 'say "hi"', None), ("=1+1", 4, "ok", "x")], "a string, b int, c string, d string"
     )
-    out = tempfile.mkdtemp(prefix="parline-csv-")
+    out = os.path.join(tempfile.mkdtemp(prefix="parline-csv-"), "report")
     exports.export_csv(df.coalesce(1), out)
     text = open(glob.glob(os.path.join(out, "part-*.csv"))[0], encoding="utf-8", newline="").read()
     assert text.startswith('"a","b","c","d"\r\n')
     assert "\"'-3\",\"-3\",\"say \"\"hi\"\"\",\"\"" in text
     assert "\"'=1+1\",\"4\"" in text
-    single = tempfile.mkdtemp(prefix="parline-csv1-")
+    single = os.path.join(tempfile.mkdtemp(prefix="parline-csv1-"), "report")
     exports.export_csv(df, single, single_file=True)
     one = open(glob.glob(os.path.join(single, "part-*"))[0], encoding="utf-8", newline="").read()
     assert one.startswith('﻿"a","b","c","d"\r\n')
     back = exports.read_csv(spark, out, ["a", "b", "c", "d"]).collect()
+    with pytest.raises(Exception, match="already exists"):
+        exports.export_csv(df, out)
     assert sorted(r.a for r in back) == ["'-3", "'=1+1"] and {r.d for r in back} == {"", "x"}
 
 
