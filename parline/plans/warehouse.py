@@ -24,9 +24,10 @@ from parline.sources import versions
 from parline.sources.tables import SCHEMAS, LandedTables, table_path
 
 
-# Open warehouses per session and folder, with the signature of the files
-# they were built from; a changed landing gets a fresh warehouse.
-_OPEN: dict[tuple[int, str], tuple[tuple, "Warehouse"]] = {}
+# Open warehouses per folder, with the session and the signature of the
+# files they were built from; another session or a changed landing gets a
+# fresh warehouse.
+_OPEN: dict[str, tuple[SparkSession, tuple, "Warehouse"]] = {}
 
 
 def _signature(spark: SparkSession, root: str) -> tuple:
@@ -57,15 +58,16 @@ class Warehouse:
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> "Warehouse":
         """The session's warehouse over ``root``, reused while its files are unchanged."""
-        key = (id(spark), root)
         sig = _signature(spark, root)
-        held = _OPEN.get(key)
-        if held is not None and held[0] == sig:
-            return held[1]
+        held = _OPEN.get(root)
         if held is not None:
-            held[1].release()
+            held_spark, held_sig, held_wh = held
+            if held_spark is spark and held_sig == sig:
+                return held_wh
+            if held_spark is spark:
+                held_wh.release()
         wh = cls(spark, LandedTables(spark, root), persist=True)
-        _OPEN[key] = (sig, wh)
+        _OPEN[root] = (spark, sig, wh)
         return wh
 
     def _keep(self, df: DataFrame) -> DataFrame:

@@ -179,3 +179,10 @@ def test_thresholds_drop_small_courses_and_players(spark):
     ).withColumn("top10_rate", (F.col("top_10s") * 100 / F.col("starts")).cast("decimal(5,1)"))
     got = [r.player_id for r in R.metric_leaders(career, "top10_rate", 10, 25).collect()]
     assert got == ["b"]
+
+
+def test_session_warehouse_is_reused_while_files_are_unchanged(spark, small):
+    from parline.plans.warehouse import Warehouse
+
+    first = Warehouse.open(spark, small)
+    assert Warehouse.open(spark, small) is first
