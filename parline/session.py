@@ -45,11 +45,15 @@ def work_root(spark: SparkSession) -> str:
     In local mode, where every task runs on this machine, a fresh temporary
     folder is used when the setting is absent; on a cluster it is required."""
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = sc.getConf().get("spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if root:
-        return root.rstrip("/")
+        # Named as a session setting after the context started: register it
+        # so that DataFrame.checkpoint() writes there too.
+        sc.setCheckpointDir(root)
+        return sc.getCheckpointDir().rstrip("/")
     if sc.master.startswith("local"):
         root = tempfile.mkdtemp(prefix="parline-")
         sc.setCheckpointDir(root)
