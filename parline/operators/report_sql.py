@@ -256,7 +256,35 @@ SELECT org_id, player_id, count(*)::BIGINT AS counted,
        max(event_end_date) AS last_ranked_date
 FROM recent WHERE recency <= 5 GROUP BY org_id, player_id"""
 
+# Every player of every event with round strokes in order, ranked.
+EVENT_LEADERBOARD_SQL = f"""{_WITH},
+strokes AS (
+  SELECT raw_id, org_id, list(strokes ORDER BY round_no NULLS LAST, round_seq) AS round_strokes,
+         sum(strokes)::BIGINT AS total_strokes
+  FROM rr GROUP BY raw_id, org_id)
+SELECT p.org_id, p.season_year, p.tournament_id, p.player_id, p.player_name, p.finish_position, p.finish_rank,
+       p.score_text, p.score_to_par, coalesce(s.round_strokes, []::INTEGER[]) AS round_strokes, s.total_strokes,
+       CAST(row_number() OVER (PARTITION BY p.org_id, p.season_year, p.tournament_id
+            ORDER BY p.finish_rank NULLS LAST, p.player_name NULLS LAST, p.player_id NULLS LAST) AS INTEGER) AS row_no
+FROM pr p LEFT JOIN strokes s ON s.raw_id = p.raw_id AND s.org_id = p.org_id"""
+
+# A player's finishes in date order with segments ended by unranked results.
+FINISH_TREND_SQL = f"""{_WITH},
+ordered AS (
+  SELECT org_id, player_id, season_year, tournament_id, event_end_date, finish_rank,
+         row_number() OVER w AS seq,
+         coalesce(sum(CASE WHEN finish_rank IS NULL THEN 1 ELSE 0 END) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING
+                  AND 1 PRECEDING), 0) AS unranked_before
+  FROM pr
+  WINDOW w AS (PARTITION BY org_id, player_id ORDER BY event_end_date NULLS LAST, season_year NULLS LAST,
+               tournament_id NULLS LAST))
+SELECT org_id, player_id, season_year, tournament_id, event_end_date, finish_rank, CAST(seq AS INTEGER) AS seq,
+       CAST(1 + unranked_before AS INTEGER) AS segment
+FROM ordered"""
+
 REPORT_SQL = {
+    "event_leaderboard": EVENT_LEADERBOARD_SQL,
+    "finish_trend": FINISH_TREND_SQL,
     "player_form": PLAYER_FORM_SQL,
     "team_winners": TEAM_WINNERS_SQL,
     "team_leaderboard": TEAM_LEADERBOARD_SQL,
