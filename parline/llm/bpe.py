@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK = 32_768  # characters
 OVERLAP = 1_024
-REMEMBERED = 400_000  # words whose ids a worker remembers
+REMEMBERED = 800_000  # words whose ids a worker remembers
 EMITTED = 8 << 20  # bytes of ids sent on at once
 
 # A blank between two characters that no reading of the pattern takes for white space
@@ -61,23 +61,28 @@ class Ranks:
 
 
 class WordCache(dict):
-    """Remembers the ids of words, since most words of a corpus come again."""
+    """Remembers the ids of words, since most words of a corpus come again.
 
-    def __init__(self, encode: Callable[[str], Iterable[int]]) -> None:
+    ``encode`` gets the words that a text has and the cache lacks, and returns
+    their ids in the same order."""
+
+    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]]) -> None:
         super().__init__()
         self.encode = encode
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[word] = ids = np.array(self.encode(word), dtype="<u4").tobytes()
-        return ids
-
     def __call__(self, text: str) -> bytes:
+        """Token ids of a text as little-endian 32-bit numbers."""
         if not text:
             return b""
         first, *rest = _WORD.split(text)
-        return self[first] + b"".join([self[f" {word}"] for word in rest])
+        words = [first, *[f" {word}" for word in rest]]
+        new = list(set(words).difference(self))
+        if new and len(self) + len(new) > REMEMBERED:
+            self.clear()
+            new = list(set(words))
+        if new:
+            self.update(zip(new, (np.array(ids, dtype="<u4").tobytes() for ids in self.encode(new)), strict=True))
+        return b"".join(map(self.__getitem__, words))
 
 
 @lru_cache(maxsize=2)
@@ -88,7 +93,7 @@ def _load(ranks: Ranks) -> tuple[WordCache, list[bytes]]:
     tokens = [b""] * (max(table.values()) + 1)
     for token, rank in table.items():
         tokens[rank] = token
-    return WordCache(coder.encode_ordinary), tokens
+    return WordCache(lambda words: map(coder.encode_ordinary, words)), tokens
 
 
 def default_ranks() -> Ranks:
