@@ -37,13 +37,15 @@ def rake(
 
     ``targets`` holds for each margin a table of its values and their ``share``
     (a value without one gets nothing); ``budget`` is the share of all tokens
-    to sample.  No cell can give more than it has; where that makes the targets
-    unreachable together, the result is the last cycle's, which meets the last
-    margin most closely.  Nulls are a value of their own."""
+    to sample.  No cell can give more than it has.  Where that makes the targets
+    unreachable together, the fitting ends once a cycle brings no tenth of
+    improvement; a smaller budget leaves more room.  Nulls are a value of their
+    own."""
     total = cells.agg(F.sum("tokens")).first()[0] or 0
     goal = budget * total
     fitted = cells.withColumn("expected", F.col("tokens") * F.lit(float(budget)))
     wanted = {m: materialise(t.withColumn("goal", F.col("share") * goal).select(m, "goal"), "targets") for m, t in targets.items()}
+    before = float("inf")
     for _ in range(max_cycles):
         errors = []
         for margin, goals in wanted.items():
@@ -60,13 +62,15 @@ def rake(
         fitted = materialise(fitted, "raked")
         off = fitted.filter("expected > 0").agg(*(F.max(e) for e in errors)).first()
         fitted = fitted.drop(*errors)
-        if max((x for x in off if x is not None), default=0) <= tolerance:
+        worst = max((x for x in off if x is not None), default=0.0)
+        if worst <= tolerance or worst > 0.9 * before:
             break
+        before = worst
     return fitted
 
 
 def mix(
-    docs: DataFrame, n_topics: int = 6, temperature: float = 0.7, budget: float = 0.5, seed: int = 11
+    docs: DataFrame, n_topics: int = 6, temperature: float = 0.7, budget: float = 0.3, seed: int = 11
 ) -> DataFrame:
     """Every document with its calibrated probability and whether it is drawn.
 
