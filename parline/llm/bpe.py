@@ -33,11 +33,13 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from parline.llm.storage import in_slices
+
 # The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK = 32_768  # characters
 OVERLAP = 1_024
-REMEMBERED = 800_000  # words whose ids a worker remembers
+REMEMBERED = 250_000  # words whose ids a worker remembers
 EMITTED = 8 << 20  # bytes of ids sent on at once
 
 # A blank between two characters that no reading of the pattern takes for white space
@@ -60,15 +62,16 @@ class Ranks:
         return _load(self)[0](text)
 
 
-class WordCache(dict):
+class WordCache:
     """Remembers the ids of words, since most words of a corpus come again.
 
     ``encode`` gets the words that a text has and the cache lacks, and returns
     their ids in the same order."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]]) -> None:
-        super().__init__()
+    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], limit: int = REMEMBERED) -> None:
         self.encode = encode
+        self.limit = limit
+        self.known: dict[str, bytes] = {}
 
     def __call__(self, text: str) -> bytes:
         """Token ids of a text as little-endian 32-bit numbers."""
@@ -76,13 +79,13 @@ class WordCache(dict):
             return b""
         first, *rest = _WORD.split(text)
         words = [first, *[f" {word}" for word in rest]]
-        new = list(set(words).difference(self))
-        if new and len(self) + len(new) > REMEMBERED:
-            self.clear()
-            new = list(set(words))
+        new = [word for word in dict.fromkeys(words) if word not in self.known]
+        if new and len(self.known) + len(new) > self.limit:
+            self.known.clear()
+            new = list(dict.fromkeys(words))
         if new:
-            self.update(zip(new, (np.array(ids, dtype="<u4").tobytes() for ids in self.encode(new)), strict=True))
-        return b"".join(map(self.__getitem__, words))
+            self.known.update(zip(new, (np.array(ids, dtype="<u4").tobytes() for ids in self.encode(new)), strict=True))
+        return b"".join(map(self.known.__getitem__, words))
 
 
 @lru_cache(maxsize=2)
@@ -228,7 +231,7 @@ def decode_documents(encoded: DataFrame, ranks: Ranks) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = ranks.tokens()
-        for batch in batches:
+        for batch in in_slices(batches):
             content = [decode(ids.values.to_numpy(zero_copy_only=False), tokens) if ids.is_valid else None for ids in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(content, pa.binary())], names=["doc_id", "ids", "content"])
 

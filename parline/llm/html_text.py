@@ -19,6 +19,8 @@ from html.parser import HTMLParser
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from parline.llm.storage import in_slices
+
 # Elements whose text is never shown as text of the page.
 HIDDEN = frozenset("script style noscript template head title svg iframe object canvas audio video select textarea button option datalist".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -194,7 +196,7 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     """``page_id, url, text, n_chars`` of every page; repeated rows each get a row."""
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             texts = [main_text(html.as_py()) for html in batch.column("html")]
             columns = [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, names=["page_id", "url", "text", "n_chars"])

@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from parline.llm.storage import in_slices
+
 UNDETERMINED = "und"
 PROFILE_LENGTH = 400
 BOUNDARY = 1  # a code point that no letter has
@@ -184,7 +186,7 @@ def keep_identified(docs: DataFrame, profiles: Profiles) -> DataFrame:
     at = docs.columns.index("lang")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             found = pa.array([model.value.predict(text.as_py())[0] for text in batch.column("text")], pa.string())
             mask = pa.array([lang.as_py() != UNDETERMINED for lang in found], pa.bool_())
             yield batch.set_column(at, "lang", found).filter(mask)

@@ -18,6 +18,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from parline.llm.storage import in_slices
+
 SYMBOLS = b"#*$%&|<>"
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WINDOW = 8  # words in a window of the repetition check
@@ -139,7 +141,7 @@ def keep_clean(docs: DataFrame) -> DataFrame:
     length_type = pa.int64() if dict(docs.dtypes)["n_chars"] == "bigint" else pa.int32()
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             rows = [judge(text.as_py())[-2:] for text in batch.column("text")]
             text_type = batch.schema.field(text_at).type
             cleaned = pa.array([text for _, text in rows], text_type)

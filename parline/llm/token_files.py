@@ -21,12 +21,14 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from parline.llm.bpe import WordCache
+from parline.llm.bpe import PATTERN, WordCache
 from parline.llm.packing import BLOCK, pack_blocks, unpack_block
 from parline.llm.storage import materialise
 from parline.session import new_run_dir
@@ -35,6 +37,7 @@ MAGIC = b"TOKENS01"
 _TRAILER = struct.Struct("<QQQQ")  # start of the index; blocks of ids, of document ids, of lengths
 GROUP = 64 * BLOCK  # numbers packed at once
 READ_AT_ONCE = 1 << 20  # ids held by a reader, unless one document has more
+REMEMBERED = 800_000  # words whose ids a worker remembers
 NO_ID = -(1 << 63)  # stands for a null doc_id
 
 
@@ -52,15 +55,33 @@ class Vocabulary:
         return "<u2" if _load(self.path)[1] <= 1 << 16 else "<u4"
 
 
+def _byte_alphabet() -> dict[int, int]:
+    """Byte to the character that stands for it in byte-level vocabularies.
+
+    Printable Latin-1 bytes stand for themselves, the others follow from 256 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = (byte for byte in range(256) if byte not in printable)
+    return {byte: byte for byte in printable} | {byte: 256 + i for i, byte in enumerate(others)}
+
+
 @lru_cache(maxsize=2)
 def _load(path: str) -> tuple[WordCache, int]:
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_file(path)
+    if tokenizer.normalizer or not isinstance(tokenizer.pre_tokenizer, ByteLevel) or tokenizer.pre_tokenizer.add_prefix_space:
+        raise ValueError("a byte-level tokenizer without normaliser and prefix blank is needed")
+    model, alphabet, pieces = tokenizer.model, _byte_alphabet(), regex.compile(PATTERN).findall
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
 
     def encode(words: list[str]) -> Iterator[list[int]]:
-        return (found.ids for found in tokenizer.encode_batch_fast(words, add_special_tokens=False))
-
-    return WordCache(encode), tokenizer.get_vocab_size()
+        # The model itself is several times faster than the whole tokenizer, which also tracks offsets.
+        for word in words:
+            if any(token in word for token in added):
+                yield tokenizer.encode(word, add_special_tokens=False).ids
+            else:
+                spelled = (piece.encode().decode("latin-1").translate(alphabet) for piece in pieces(word))
+                yield [token.id for piece in spelled for token in model.tokenize(piece)]
+
+    return WordCache(encode, REMEMBERED), tokenizer.get_vocab_size()
 
 
 def default_vocabulary() -> Vocabulary:
