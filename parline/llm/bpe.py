@@ -22,6 +22,8 @@ from __future__ import annotations
 
 import base64
 import os
+import re
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -45,6 +47,12 @@ EMITTED = 8 << 20  # bytes of ids sent on at once
 # A blank between two characters that no reading of the pattern takes for white space
 # always starts a piece, so a text may be cut there and each word encoded by itself.
 _WORD = regex.compile(r"(?<=[^\s\x1c-\x1f]) (?=[^\s\x1c-\x1f])")
+_WIDE_GAP = re.compile(r"\s\s|^\s|\s\Z")
+
+
+def split_words(text: str) -> list[str]:
+    """The text cut at those blanks; all but the first word have lost the blank before them."""
+    return _WORD.split(text) if _WIDE_GAP.search(text) else text.split(" ")
 
 
 @dataclass(frozen=True)
@@ -77,15 +85,20 @@ class WordCache:
         """Token ids of a text as little-endian 32-bit numbers."""
         if not text:
             return b""
-        first, *rest = _WORD.split(text)
-        words = [first, *[f" {word}" for word in rest]]
-        new = [word for word in dict.fromkeys(words) if word not in self.known]
-        if new and len(self.known) + len(new) > self.limit:
-            self.known.clear()
-            new = list(dict.fromkeys(words))
-        if new:
-            self.known.update(zip(new, (np.array(ids, dtype="<u4").tobytes() for ids in self.encode(new)), strict=True))
-        return b"".join(map(self.known.__getitem__, words))
+        first, *rest = split_words(text)
+        found = list(map(self.known.get, rest))
+        if None in found:
+            new = list({word for word, ids in zip(rest, found, strict=True) if ids is None})
+            if len(self.known) + len(new) > self.limit:
+                self.known.clear()
+            learned = dict(zip(new, map(self._ids, self.encode([f" {word}" for word in new])), strict=True))
+            self.known.update(learned)
+            found = [learned[word] if ids is None else ids for word, ids in zip(rest, found, strict=True)]
+        return self._ids(next(iter(self.encode([first])))) + b"".join(found)
+
+    @staticmethod
+    def _ids(ids: list[int]) -> bytes:
+        return array("I", ids).tobytes()
 
 
 @lru_cache(maxsize=2)
