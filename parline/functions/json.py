@@ -21,6 +21,27 @@ def parse(text: Column | str) -> Column:
     return F.try_parse_json(F.col(text) if isinstance(text, str) else text)
 
 
+def parse_document(text: Column | str) -> Column:
+    """Parse text that must be exactly one JSON value; NULL otherwise.
+
+    The parser stops after the first value, so the text is parsed as the first
+    of two elements: anything that follows it breaks the count or the marker."""
+    body = F.col(text) if isinstance(text, str) else text
+    both = parse(F.concat(F.lit("["), body, F.lit(',"end-of-body"]')))
+    pair = F.filter(F.array(both), lambda b: (array_len(b) == 2) & F.coalesce(text_at_end(b) == "end-of-body", F.lit(False)))
+    return F.try_element_at(F.transform(pair, lambda b: node(b, "$[0]")), F.lit(1))
+
+
+def text_at_end(pair: Column) -> Column:
+    """Text of the second element of an array."""
+    return F.try_variant_get(pair, "$[1]", "string")
+
+
+def with_document(df: DataFrame, text: str, name: str = "v") -> DataFrame:
+    """Like :func:`with_parsed`, but NULL unless the text is exactly one JSON value."""
+    return df.select("*", F.explode(F.array(parse_document(text))).alias(name))
+
+
 def with_parsed(df: DataFrame, text: str, name: str = "v") -> DataFrame:
     """Add the parsed document of column ``text`` as variant column ``name``.
 

@@ -52,8 +52,8 @@ SELECT org_id, season_year, player_id,
        count_if(finish_rank = 1) AS wins,
        count_if(finish_rank <= 10) AS top_10s
 FROM player_results
-WHERE season_year = '{season}'
+WHERE season_year = :season
 GROUP BY org_id, season_year, player_id
 ORDER BY wins DESC, top_10s DESC, player_name ASC NULLS LAST, org_id, player_id
-LIMIT {k}
+LIMIT :k
 """

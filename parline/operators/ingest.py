@@ -18,33 +18,11 @@ STOP_LEAGUE = (403, 429)
 ERROR_LIMIT = 500
 
 
-def body_valid(body: Column, v: Column) -> Column:
-    """True when the text is exactly one JSON value (white space around it is
-    allowed). The parser stops after the first value, so the last non-blank
-    character must also close that value."""
-    t = F.trim(F.regexp_replace(body, r"^\s+|\s+$", ""))
-    last = F.substring(t, -1, 1)
-    k = J.kind(v)
-    closes = (
-        F.when(k == "object", last == "}")
-        .when(k == "array", last == "]")
-        .when(k == "string", last == '"')
-        .when(k == "number", last.rlike(r"[0-9]"))
-        .when(k == "boolean", last == "e")
-        .when(k == "null", last == "l")
-        .otherwise(F.lit(False))
-    )
-    return F.coalesce(v.isNotNull() & body.isNotNull() & closes, F.lit(False))
-
-
 def read_responses(landed: DataFrame) -> DataFrame:
     """Every landed response, none dropped, with its body parsed once and
     flagged valid or not."""
-    parsed = J.with_parsed(landed, "body")
-    valid = body_valid(F.col("body"), F.col("v"))
-    return parsed.withColumn("body_valid", valid).withColumn(
-        "body_kind", F.when(F.col("body_valid"), J.kind(F.col("v")))
-    ).withColumn("v", F.when(F.col("body_valid"), F.col("v")))
+    parsed = J.with_document(landed, "body")
+    return parsed.withColumn("body_valid", F.col("v").isNotNull()).withColumn("body_kind", J.kind(F.col("v")))
 
 
 RESPONSE_COLUMNS = ["response_id", "run_id", "request_seq", "feed", "endpoint", "http_status", "body_valid", "body_kind"]

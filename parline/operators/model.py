@@ -260,55 +260,36 @@ def completed_league_events(events: DataFrame) -> DataFrame:
     )
 
 
-def league_competitors(events: DataFrame) -> DataFrame:
-    """One row per competitor of each completed event's first competition,
-    parsed into plain columns once; two consumers share it."""
-    e = events.select(
-        "raw_id", "league", "season_year", "event_id", "ingested_at", "tournament_name",
-        "event_end_date", F.explode("competitor_list").alias("c"),
-    )
-    c = F.col("c")
-    with_value = F.filter(J.array(c, "$.linescores"), lambda x: J.has(x, "$.value"))
-    return e.select(
-        "raw_id", "league", "season_year", "event_id", "ingested_at", "tournament_name", "event_end_date",
-        J.text(c, "$.athlete.id").alias("athlete_id"),
-        J.text(c, "$.athlete.displayName").alias("player_name"),
-        J.text(c, "$.status.type.name").alias("status_name"),
-        J.text(c, "$.status.position.displayName").alias("position"),
-        F.coalesce(
-            F.nullif(J.text(c, "$.status.displayValue"), F.lit("")),
-            J.text(c, "$.status.type.shortDetail"),
-        ).alias("status_value"),
-        J.text(c, "$.status.type.description").alias("status_description"),
-        J.text(c, "$.score.displayValue").alias("score_text"),
-        F.coalesce(F.array_size(with_value), F.lit(0)).cast("int").alias("rounds_played"),
-        J.text(c, "$.athlete.flag.alt").alias("country"),
-        J.text(c, "$.athlete.flag.href").alias("flag_href"),
-    )
-
-
-def league_player_results(competitors: DataFrame) -> DataFrame:
-    """Typed secondary results with ``espn-`` prefixed player IDs. Position and
-    rank apply only to finishers; others show their status text."""
-    finished = F.col("status_name") == "STATUS_FINISH"
-    return competitors.select(
-        F.col("league").alias("org_id"),
-        "season_year",
-        F.col("event_id").alias("tournament_id"),
-        F.concat(F.lit("espn-"), F.col("athlete_id")).alias("player_id"),
-        "tournament_name",
-        "event_end_date",
-        "player_name",
-        F.when(finished, F.col("position")).otherwise(F.col("status_value")).alias("finish_position"),
-        F.when(finished, X.finish_rank(F.col("position"))).alias("finish_rank"),
-        "score_text",
-        X.score_to_par(F.col("score_text")).alias("score_to_par"),
-        F.col("status_description").alias("player_status"),
-        "rounds_played",
-        "raw_id",
-        F.lit(X.SECONDARY_RUN_ID).alias("source_run_id"),
-        "ingested_at",
-    )
+def league_results(events: DataFrame) -> DataFrame:
+    """Player results of the secondary feed, one row per competitor of an
+    event's first competition, with the country shown beside the name.
+
+    Only finishers have a position and a rank; for the others the position
+    shows what became of them. A round counts once it has a ``value`` key."""
+    field = events.withColumn("c", F.explode("competitor_list"))
+
+    def said(path: str) -> Column:
+        return J.text(F.col("c"), path)
+
+    finished = said("$.status.type.name") == "STATUS_FINISH"
+    place, outcome = said("$.status.position.displayName"), F.nullif(said("$.status.displayValue"), F.lit(""))
+    played = F.filter(J.array(F.col("c"), "$.linescores"), lambda score: J.has(score, "$.value"))
+    result = {
+        "org_id": F.col("league"),
+        "tournament_id": F.col("event_id"),
+        "player_id": F.concat(F.lit("espn-"), said("$.athlete.id")),
+        "player_name": said("$.athlete.displayName"),
+        "finish_position": F.when(finished, place).otherwise(F.coalesce(outcome, said("$.status.type.shortDetail"))),
+        "finish_rank": F.when(finished, X.finish_rank(place)),
+        "score_text": said("$.score.displayValue"),
+        "score_to_par": X.score_to_par(said("$.score.displayValue")),
+        "player_status": said("$.status.type.description"),
+        "rounds_played": F.coalesce(F.array_size(played), F.lit(0)).cast("int"),
+        "source_run_id": F.lit(X.SECONDARY_RUN_ID),
+        "country": said("$.athlete.flag.alt"),
+        "country_code": X.country_code_from_flag(said("$.athlete.flag.href")),
+    }
+    return field.withColumns(result).select(*PLAYER_RESULT_COLUMNS, "country", "country_code")
 
 
 def player_results(primary: DataFrame, league: DataFrame) -> DataFrame:
@@ -316,19 +297,12 @@ def player_results(primary: DataFrame, league: DataFrame) -> DataFrame:
     return primary.select(*PLAYER_RESULT_COLUMNS).unionByName(league.select(*PLAYER_RESULT_COLUMNS))
 
 
-def league_player_countries(competitors: DataFrame) -> DataFrame:
-    """Per athlete, country and flag code from the latest event that gives a
+def league_player_countries(results: DataFrame) -> DataFrame:
+    """Per player, country and flag code from the latest event that gives a
     country (ties: greatest raw ID, then event ID)."""
-    flagged = competitors.filter(F.col("country").isNotNull())
-    order = F.struct("event_end_date", "raw_id", "event_id", "country", "flag_href")
-    best = flagged.groupBy("athlete_id").agg(
-        F.max_by(F.struct("country", "flag_href"), order).alias("w")
-    )
-    return best.select(
-        F.concat(F.lit("espn-"), F.col("athlete_id")).alias("player_id"),
-        F.col("w.country").alias("country"),
-        X.country_code_from_flag(F.col("w.flag_href")).alias("country_code"),
-    )
+    latest = F.struct("event_end_date", "raw_id", "tournament_id", "country", "country_code")
+    shown = results.filter("country is not null and player_id is not null").groupBy("player_id").agg(F.max(latest).alias("shown"))
+    return shown.select("player_id", "shown.country", "shown.country_code")
 
 
 # ---------------------------------------------------------------- directory

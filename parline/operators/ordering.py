@@ -8,6 +8,8 @@ key, so results never depend on arrival order.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -87,7 +89,10 @@ def number_split(
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"),
         *[F.coalesce(F.sum(f"_tot_{o}").over(before), F.lit(0)).alias(f"_offsum_{o}") for o in running],
     )
-    joined = local.join(F.broadcast(offsets), ["_pid", *partition], "left")
+    # Null keys are a group like any other.
+    offsets = offsets.select(*[F.col(c).alias(f"_at_{c}") if c in ("_pid", *partition) else c for c in offsets.columns])
+    same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"_at_{k}")) for k in ("_pid", *partition)))
+    joined = local.join(F.broadcast(offsets), same, "left").drop(*(f"_at_{k}" for k in ("_pid", *partition)))
     out = joined.withColumn(name, (F.col("_local") + F.coalesce("_off", F.lit(0))).cast("int"))
     for o in running:
         out = out.withColumn(o, F.col(f"_sum_{o}") + F.coalesce(f"_offsum_{o}", F.lit(0)))

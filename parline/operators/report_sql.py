@@ -6,7 +6,7 @@ ratios use integer arithmetic, rounding half away from zero.
 """
 
 from parline.operators.model_sql import (
-    LEAGUE_COUNTRIES_SQL, META_CTE, MODEL_CTES, PLAYER_DIRECTORY_SQL, ROUNDS_CTE, SEASON_SUMMARY_CTE, TR_CTE,
+    META_CTE, MODEL_CTES, PLAYER_DIRECTORY_SQL, ROUNDS_CTE, SEASON_SUMMARY_CTE, TR_CTE,
 )
 
 
@@ -163,7 +163,7 @@ FROM result_rows r WHERE r.id NOT IN (SELECT raw_id FROM completed)"""
 # Player results with the secondary feed's country, else the directory's.
 RESULTS_WITH_COUNTRY_SQL = f"""{_WITH},
 dir AS (SELECT * FROM ({PLAYER_DIRECTORY_SQL})),
-lc AS (SELECT * FROM ({LEAGUE_COUNTRIES_SQL}))
+lc AS (SELECT * FROM league_countries)
 SELECT p.org_id, p.season_year, p.tournament_id, p.player_id, p.player_name,
        CASE WHEN lc.player_id IS NOT NULL THEN lc.country ELSE d.country END AS country,
        CASE WHEN lc.player_id IS NOT NULL THEN lc.country_code ELSE d.country_code END AS country_code

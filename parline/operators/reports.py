@@ -376,8 +376,8 @@ def sort_results(leaderboard: DataFrame, sort: str = "score_to_par", descending:
     """An event's rows on one chosen column, NULLs last either way."""
     if sort not in SORTABLE:
         raise ValueError(f"sort must be one of {SORTABLE}")
-    first = desc(sort) if descending else asc(sort)
-    rows = leaderboard.withColumn("sort_value", F.col(sort).cast("string")).drop("row_no")
+    first = desc("sort_by") if descending else asc("sort_by")
+    rows = leaderboard.withColumns({"sort_value": F.col(sort).cast("string"), "sort_by": F.col(sort)}).drop("row_no")
     return number_split(rows, EVENT_KEY, [first, asc("player_name"), asc("player_id")]).select(
         *EVENT_KEY, "player_id", "player_name", "sort_value", "row_no"
     )

@@ -35,7 +35,7 @@ def schedule_documents(fetches: DataFrame, responses: DataFrame | None) -> DataF
             F.lit("response").alias("source"), "response_id", "org_id", "season_year", "fetched_at", "body",
         )
         docs = docs.unionByName(landed)
-    return J.with_parsed(docs, "body")
+    return J.with_document(docs, "body")
 
 
 def _event_rule(events: Column) -> Column:

@@ -462,7 +462,7 @@ def register_sql_views(spark: SparkSession, root: str, season: str = "2026", k:
         "player_directory": w.player_directory, "league_countries": w.league_countries,
         "completed_results": w.completed_results, "checkpoint_state": w.checkpoint_state,
     })
-    return spark.sql(sqlf.SEASON_LEADERS_VIEW_SQL.format(season=season, k=int(k)))
+    return spark.sql(sqlf.SEASON_LEADERS_VIEW_SQL, args={"season": season, "k": int(k)})
 
 
 # ---------------------------------------------------------------- exports

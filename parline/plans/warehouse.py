@@ -132,16 +132,16 @@ class Warehouse:
         return self._keep(M.completed_league_events(self.league_events_with_payload))
 
     @cached_property
-    def league_competitors(self) -> DataFrame:
-        return self._keep(M.league_competitors(self.league_events_with_payload))
+    def league_results(self) -> DataFrame:
+        return self._keep(M.league_results(self.league_events_with_payload))
 
     @cached_property
     def league_player_results(self) -> DataFrame:
-        return M.league_player_results(self.league_competitors)
+        return self.league_results.select(*M.PLAYER_RESULT_COLUMNS)
 
     @cached_property
     def league_countries(self) -> DataFrame:
-        return M.league_player_countries(self.league_competitors)
+        return M.league_player_countries(self.league_results)
 
     # ---------------------------------------------------------------- facts
     @cached_property

@@ -33,9 +33,10 @@ RUN_PART = "run"
 PRIMARY_OUTPUT = ["org_id", "season_year", "tournament_id", "tournament_name", "status", "source_run_id", "row_count", "error"]
 LEAGUE_OUTPUT = ["league", "season_year", "event_id", "event_name", "status", "raw_id", "row_count", "error"]
 
-# Raw rows created by a load get IDs derived from the response they came
-# from: response_id * ENTRY_SLOTS + entry position.
-ENTRY_SLOTS = 1_000_000
+
+def _last_id(store: RawStore, table: str, earlier: list[str]) -> int:
+    """The largest ID stored before a run."""
+    return store.table(table, RUN_PART, earlier).agg(F.max("id")).first()[0] or 0
 
 
 def derived_run_id(*cols: Column) -> Column:
@@ -167,9 +168,14 @@ def _primary_run(
     ).persist()
 
     # Entries first, under the run's own folder.
+    # Their IDs follow the largest stored one, in blocks of each event's size.
     entries = I.split_leaderboards(resp, first, scheduled)
-    raw = entries.join(first.select("response_id", "source_run_id", "fetched_at"), "response_id").select(
-        (F.col("response_id") * F.lit(ENTRY_SLOTS) + F.col("entry_no")).alias("id"),
+    last_id = _last_id(store, "result_rows", earlier)
+    up_to = Window.orderBy("response_id").rowsBetween(Window.unboundedPreceding, -1)  # one row per event of the run
+    before = F.coalesce(F.sum(F.col("row_count") + 1).over(up_to), F.lit(0))
+    blocks = first.select("response_id", "source_run_id", "fetched_at", before.alias("before"))
+    raw = entries.join(blocks, "response_id").select(
+        (F.lit(last_id + 1) + F.col("before") + F.col("entry_no")).alias("id"),
         F.col("fetched_at").alias("ingested_at"),
         "source_run_id",
         F.concat(
@@ -238,20 +244,23 @@ def _league_run(spark: SparkSession, store: RawStore, staged: str, run: Run, ear
     first = outcomes.join(candidates, ["league", "season_year", "event_id"], "left_semi")
     first = first.withColumn(
         "_k", F.row_number().over(Window.partitionBy("league", "season_year", "event_id").orderBy("n"))
-    ).filter(F.col("_k") == 1).drop("_k").persist(StorageLevel.DISK_ONLY)
+    ).filter(F.col("_k") == 1).drop("_k")
     complete = F.col("status") == "complete"
+    # New IDs follow the largest stored one; one row per event of the run is numbered.
+    number = F.row_number().over(Window.orderBy("response_id"))
+    first = first.withColumn("new_id", F.lit(_last_id(store, "league_boards", earlier)) + number).persist(StorageLevel.DISK_ONLY)
     raw = first.filter(complete).select(
-        F.col("response_id").alias("id"), "league", "season_year", "event_id",
+        F.col("new_id").alias("id"), "league", "season_year", "event_id",
         F.col("fetched_at").alias("ingested_at"), J.to_json(F.col("ev")).alias("payload"),
     )
     stored = store.append("league_boards", RUN_PART, run.run_id, raw)
-    present = stored.select(F.col("id").alias("response_id"), F.lit(True).alias("stored"))
-    checked = first.join(present, "response_id", "left")
+    present = stored.select(F.col("id").alias("new_id"), F.lit(True).alias("stored"))
+    checked = first.join(present, "new_id", "left")
     missing = complete & F.col("stored").isNull()
     ck = checked.select(
         "league", "season_year", "event_id", "event_name",
         F.when(missing, F.lit("failed")).otherwise(F.col("status")).alias("status"),
-        F.when(complete & ~missing, F.col("response_id")).alias("raw_id"),
+        F.when(complete & ~missing, F.col("new_id")).alias("raw_id"),
         F.when(missing, F.lit(0)).otherwise(F.col("row_count")).alias("row_count"),
         F.when(missing, F.lit("The raw event row was not stored.")).otherwise(F.col("error")).alias("error"),
         F.col("fetched_at").alias("updated_at"),
@@ -270,8 +279,8 @@ def extract_directory(pages: DataFrame) -> DataFrame:
     html = F.col("html")
     at = F.instr(html, DIRECTORY_TAG)
     after = F.when(at > 0, F.expr(f"substr(html, instr(html, '{DIRECTORY_TAG}') + {len(DIRECTORY_TAG)})"))
-    body = F.when(F.instr(after, "</script>") > 0, F.substring_index(after, "</script>", 1)).otherwise(after)
-    v = J.parse(body)
+    body = F.when(F.instr(after, "</script>") > 0, F.substring_index(after, "</script>", 1))
+    v = J.parse_document(body)
     queries = J.array(v, "$.props.pageProps.dehydratedState.queries")
     directory_q = F.try_element_at(
         F.filter(

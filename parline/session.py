@@ -7,7 +7,6 @@ join otherwise), partition coalescing and skew-join splitting.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,10 +39,8 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
-
-    In local mode, where every task runs on this machine, a fresh temporary
-    folder is used when the setting is absent; on a cluster it is required."""
+    """The shared folder named by ``spark.checkpoint.dir``, or one in the
+    warehouse if that is not set."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -54,11 +51,9 @@ def work_root(spark: SparkSession) -> str:
         # so that DataFrame.checkpoint() writes there too.
         sc.setCheckpointDir(root)
         return sc.getCheckpointDir().rstrip("/")
-    if sc.master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="parline-")
-        sc.setCheckpointDir(root)
-        return sc.getCheckpointDir().rstrip("/")
-    raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    # The warehouse is the one other folder that every executor can reach.
+    sc.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_parline")
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:

@@ -42,8 +42,11 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def sql_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
+def sql_rows(root: str, sql: str, given: dict | None = None) -> tuple[list[str], list[tuple]]:
     con = duck(root)
+    for name, df in (given or {}).items():
+        if name in sql:
+            con.register(name, df.toArrow())
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, [_norm(r) for r in cur.fetchall()]
@@ -53,10 +56,12 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return df.columns, [_norm(r) for r in df.collect()]
 
 
-def assert_same(df, root: str, sql: str, columns: list[str] | None = None) -> int:
-    """Assert equal columns and equal row multisets; return the row count."""
+def assert_same(df, root: str, sql: str, columns: list[str] | None = None, given: dict | None = None) -> int:
+    """Assert equal columns and equal row multisets; return the row count.
+
+    ``given`` holds derived tables that the SQL may start from."""
     s_cols, s_rows = spark_rows(df)
-    d_cols, d_rows = sql_rows(root, sql)
+    d_cols, d_rows = sql_rows(root, sql, given)
     if columns is not None:
         assert s_cols == columns, (s_cols, columns)
     assert s_cols == d_cols, (s_cols, d_cols)

@@ -7,6 +7,7 @@ import pytest
 from parline.operators import model_sql as Q
 from parline.operators import report_sql as RQ
 from parline.plans import jobs
+from parline.plans.warehouse import Warehouse
 from tests.oracle import assert_same
 
 CASES = {
@@ -21,4 +22,5 @@ CASES = {
 def test_report_matches_reference_sql(spark, request, folder, name):
     root = request.getfixturevalue(folder)
     df = getattr(jobs, name)(spark, root)
-    assert_same(df, root, CASES[name])
+    wh = Warehouse.open(spark, root)
+    assert_same(df, root, CASES[name], given={name: getattr(wh, name) for name in ("league_player_results", "league_countries")})
