@@ -22,9 +22,8 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 from array import array
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -41,19 +40,8 @@ from parline.llm.storage import in_slices
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK = 32_768  # characters
 OVERLAP = 1_024
-REMEMBERED = 250_000  # words whose ids a worker remembers
 EMITTED = 8 << 20  # bytes of ids sent on at once
 
-# A blank between two characters that no reading of the pattern takes for white space
-# always starts a piece, so a text may be cut there and each word encoded by itself.
-_WORD = regex.compile(r"(?<=[^\s\x1c-\x1f]) (?=[^\s\x1c-\x1f])")
-_WIDE_GAP = re.compile(r"\s\s|^\s|\s\Z")
-
-
-def split_words(text: str) -> list[str]:
-    """The text cut at those blanks; all but the first word have lost the blank before them."""
-    return _WORD.split(text) if _WIDE_GAP.search(text) else text.split(" ")
-
 
 @dataclass(frozen=True)
 class Ranks:
@@ -67,49 +55,18 @@ class Ranks:
 
     def encode(self, text: str) -> bytes:
         """Token ids of a text as little-endian 32-bit numbers."""
-        return _load(self)[0](text)
-
-
-class WordCache:
-    """Remembers the ids of words, since most words of a corpus come again.
-
-    ``encode`` gets the words that a text has and the cache lacks, and returns
-    their ids in the same order."""
-
-    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], limit: int = REMEMBERED) -> None:
-        self.encode = encode
-        self.limit = limit
-        self.known: dict[str, bytes] = {}
-
-    def __call__(self, text: str) -> bytes:
-        """Token ids of a text as little-endian 32-bit numbers."""
-        if not text:
-            return b""
-        first, *rest = split_words(text)
-        found = list(map(self.known.get, rest))
-        if None in found:
-            new = list({word for word, ids in zip(rest, found, strict=True) if ids is None})
-            if len(self.known) + len(new) > self.limit:
-                self.known.clear()
-            learned = dict(zip(new, map(self._ids, self.encode([f" {word}" for word in new])), strict=True))
-            self.known.update(learned)
-            found = [learned[word] if ids is None else ids for word, ids in zip(rest, found, strict=True)]
-        return self._ids(next(iter(self.encode([first])))) + b"".join(found)
-
-    @staticmethod
-    def _ids(ids: list[int]) -> bytes:
-        return array("I", ids).tobytes()
+        return array("I", _load(self)[0].encode_ordinary(text)).tobytes()
 
 
 @lru_cache(maxsize=2)
-def _load(ranks: Ranks) -> tuple[WordCache, list[bytes]]:
+def _load(ranks: Ranks) -> tuple[tiktoken.Encoding, list[bytes]]:
     with open(ranks.path, "rb") as lines:
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     coder = tiktoken.Encoding("corpus", pat_str=ranks.pattern, mergeable_ranks=table, special_tokens={})
     tokens = [b""] * (max(table.values()) + 1)
     for token, rank in table.items():
         tokens[rank] = token
-    return WordCache(lambda words: map(coder.encode_ordinary, words)), tokens
+    return coder, tokens
 
 
 def default_ranks() -> Ranks:

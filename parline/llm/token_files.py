@@ -13,8 +13,10 @@ count, so a task that was lost or repeated leaves no trace in the result.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import uuid
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -26,9 +28,10 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 from tokenizers.pre_tokenizers import ByteLevel
 
-from parline.llm.bpe import PATTERN, WordCache
+from parline.llm.bpe import PATTERN
 from parline.llm.packing import BLOCK, pack_blocks, unpack_block
 from parline.llm.storage import materialise
 from parline.session import new_run_dir
@@ -40,6 +43,17 @@ READ_AT_ONCE = 1 << 20  # ids held by a reader, unless one document has more
 REMEMBERED = 800_000  # words whose ids a worker remembers
 NO_ID = -(1 << 63)  # stands for a null doc_id
 
+_PIECE = regex.compile(PATTERN)
+# A blank between two characters that no reading of the pattern takes for white space
+# always starts a piece, so a text may be cut there and each word encoded by itself.
+_WORD = regex.compile(r"(?<=[^\s\x1c-\x1f]) (?=[^\s\x1c-\x1f])")
+_WIDE_GAP = re.compile(r"\s\s|^\s|\s\Z")
+
+
+def split_words(text: str) -> list[str]:
+    """The text cut at those blanks; all but the first word have lost the blank before them."""
+    return _WORD.split(text) if _WIDE_GAP.search(text) else text.split(" ")
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -48,11 +62,11 @@ class Vocabulary:
     path: str
 
     def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(_load(self.path)[0](text), dtype="<u4")
+        return np.frombuffer(_load(self.path)(text), dtype="<u4")
 
     def id_type(self) -> str:
         """The narrowest type that holds every id."""
-        return "<u2" if _load(self.path)[1] <= 1 << 16 else "<u4"
+        return "<u2" if _load(self.path).tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
 
 
 def _byte_alphabet() -> dict[int, int]:
@@ -64,24 +78,54 @@ def _byte_alphabet() -> dict[int, int]:
     return {byte: byte for byte in printable} | {byte: 256 + i for i, byte in enumerate(others)}
 
 
-@lru_cache(maxsize=2)
-def _load(path: str) -> tuple[WordCache, int]:
-    tokenizer = Tokenizer.from_file(path)
-    if tokenizer.normalizer or not isinstance(tokenizer.pre_tokenizer, ByteLevel) or tokenizer.pre_tokenizer.add_prefix_space:
-        raise ValueError("a byte-level tokenizer without normaliser and prefix blank is needed")
-    model, alphabet, pieces = tokenizer.model, _byte_alphabet(), regex.compile(PATTERN).findall
-    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-
-    def encode(words: list[str]) -> Iterator[list[int]]:
+class WordIds(dict):
+    """Ids of words with a blank before them, worked out once, since most words of a corpus come again."""
+
+    def __init__(self, model: Model) -> None:
+        self.model = model
+        self.alphabet = _byte_alphabet()
+        self.blank = chr(self.alphabet[ord(" ")])
+
+    def encode(self, text: str) -> bytes:
+        """Token ids of a text as little-endian 32-bit numbers."""
         # The model itself is several times faster than the whole tokenizer, which also tracks offsets.
-        for word in words:
-            if any(token in word for token in added):
-                yield tokenizer.encode(word, add_special_tokens=False).ids
-            else:
-                spelled = (piece.encode().decode("latin-1").translate(alphabet) for piece in pieces(word))
-                yield [token.id for piece in spelled for token in model.tokenize(piece)]
-
-    return WordCache(encode, REMEMBERED), tokenizer.get_vocab_size()
+        spelled = (piece.encode().decode("latin-1").translate(self.alphabet) for piece in _PIECE.findall(text))
+        return array("I", [token.id for piece in spelled for token in self.model.tokenize(piece)]).tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        if word.isascii() and word.isalpha():  # one piece, whose letters stand for themselves
+            ids = array("I", [token.id for token in self.model.tokenize(self.blank + word)]).tobytes()
+        else:  # often a known word and a mark behind it
+            end = _PIECE.match(f" {word}").end() - 1
+            ids = self[word[:end]] + self.encode(word[end:]) if end < len(word) else self.encode(f" {word}")
+        self[word] = ids
+        return ids
+
+
+class TextEncoder:
+    """Encodes texts as the tokenizer file says."""
+
+    def __init__(self, path: str) -> None:
+        self.tokenizer = Tokenizer.from_file(path)
+        before = self.tokenizer.pre_tokenizer
+        if self.tokenizer.normalizer or not isinstance(before, ByteLevel) or before.add_prefix_space:
+            raise ValueError("a byte-level tokenizer without normaliser and prefix blank is needed")
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.words = WordIds(self.tokenizer.model)
+
+    def __call__(self, text: str) -> bytes:
+        """Token ids of a text as little-endian 32-bit numbers."""
+        if any(token in text for token in self.added):
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        first, *rest = split_words(text)
+        return self.words.encode(first) + b"".join(map(self.words.__getitem__, rest))
+
+
+@lru_cache(maxsize=2)
+def _load(path: str) -> TextEncoder:
+    return TextEncoder(path)
 
 
 def default_vocabulary() -> Vocabulary:
