@@ -66,25 +66,27 @@ def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 class CoverTree:
     """Levels of nodes over unit vectors; the radius bound halves from level to level.
 
-    A level lists for each node its centre (a row number), its covering radius,
+    The top level's bound is the distance at which vectors link: wider nodes
+    reach too far to be pruned.  A level lists for each node its centre (a row number), its covering radius,
     the copies under it and its first child in the next level; the last level
     holds the vectors themselves."""
 
-    def __init__(self, vectors: np.ndarray, copies: np.ndarray, least_radius: float) -> None:
+    def __init__(self, vectors: np.ndarray, copies: np.ndarray, cosine: float) -> None:
         self.exact = vectors
         self.rough = vectors.astype(np.float32)
         n = len(vectors)
         groups = [np.arange(n)]  # members of each node of the level, the centre first
-        layers, radius = [], 1.0
-        while radius >= least_radius:
+        layers, threshold = [], float(np.sqrt(2 - 2 * cosine))
+        for radius in (threshold, threshold / 2, threshold / 4):
             split = [self._net(members, radius) if len(members) > 1 else [members] for members in groups]
             layers.append(([len(parts) for parts in split], [m for parts in split for m in parts]))
-            groups, radius = layers[-1][1], radius / 2
+            groups = layers[-1][1]
         layers.append(([len(m) for m in groups], [np.array([i]) for m in groups for i in m]))
         self.members = [members for _, members in layers]
         self.centres = [np.array([m[0] for m in members]) for members in self.members]
         self.radii = [np.array([self._reach(m) for m in members]) for members in self.members]
-        self.copies = [np.array([copies[m].sum() for m in members]) for members in self.members]
+        starts = [np.cumsum([0, *map(len, members[:-1])]) for members in self.members]
+        self.copies = [np.add.reduceat(copies[np.concatenate(m)], at) for m, at in zip(self.members, starts, strict=True)]
         self.children = [np.concatenate(([0], np.cumsum(counts))) for counts, _ in layers[1:]]
 
     def _reach(self, members: np.ndarray) -> float:
@@ -93,15 +95,17 @@ class CoverTree:
     def _net(self, members: np.ndarray, radius: float) -> list[np.ndarray]:
         """Members by centre; centres are farther than ``radius`` apart, the first member is one."""
         found, rest = [], members
+        least = 1 - radius**2 / 2  # the cosine at that distance
         while len(rest):
             some = rest[:256]
-            near = distances(self.rough[some], self.rough[some]) <= radius
+            near = self.rough[some] @ self.rough[some].T >= least
+            alone = near.sum(axis=1) <= 1
             chosen = []
             for i in range(len(some)):
-                if not near[i, chosen].any():
+                if alone[i] or not near[i, chosen].any():
                     chosen.append(i)
-            away = distances(self.rough[rest], self.rough[some[chosen]])
-            owner = np.where(away.min(axis=1) <= radius, away.argmin(axis=1), -1)
+            alike = self.rough[rest] @ self.rough[some[chosen]].T
+            owner = np.where(alike.max(axis=1) >= least, alike.argmax(axis=1), -1)
             owner[chosen] = np.arange(len(chosen))
             order = np.argsort(owner, kind="stable")
             cuts = np.searchsorted(owner[order], np.arange(len(chosen) + 1))
@@ -183,9 +187,9 @@ def traverse(left: CoverTree, right: CoverTree, cosine: float) -> Links:
                     descend(level + 1, _expand(part, left.children[level], right.children[level]))
 
     top_left, top_right = left.rough[left.centres[0]], right.rough[right.centres[0]]
+    reach = np.minimum(threshold + left.radii[0] + right.radii[0].max() + SLACK, 2 + SLACK)
     for start in range(0, len(top_left), 512):
-        apart = distances(top_left[start : start + 512], top_right)
-        close = apart <= threshold + left.radii[0][start : start + 512, None] + right.radii[0] + SLACK
+        close = top_left[start : start + 512] @ top_right.T >= 1 - reach[start : start + 512, None] ** 2 / 2
         rows, columns = np.nonzero(close)
         descend(0, np.column_stack((rows + start, columns)))
     return links
@@ -260,13 +264,12 @@ def compare(table: pa.Table, cosine: float) -> pa.Table:
     nodes, copies = table["node"].to_numpy(), table["copies"].to_numpy()
     vectors = np.frombuffer(b"".join(table["v"].to_pylist())).reshape(len(nodes), -1)
     n_left = int((table["side"].to_numpy() == 0).sum())
-    least = float(np.sqrt(2 - 2 * cosine)) / 4
     schema = pa.schema([("node", pa.int64()), ("linked", pa.int64()), ("copies", pa.int64())])
     if table["own"][0].as_py():
-        tree = CoverTree(vectors, copies, least)
+        tree = CoverTree(vectors, copies, cosine)
         links = traverse(tree, tree, cosine)
     elif 0 < n_left < len(nodes):
-        trees = [CoverTree(vectors[part], copies[part], least) for part in (slice(0, n_left), slice(n_left, None))]
+        trees = [CoverTree(vectors[part], copies[part], cosine) for part in (slice(0, n_left), slice(n_left, None))]
         links = traverse(*trees, cosine)
     else:
         return schema.empty_table()
