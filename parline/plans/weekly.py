@@ -416,12 +416,12 @@ def weekly_run(
         lc = {r["status"]: r["n"] for r in league.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
         steps.append(("ingest_league", "ok", ", ".join(f"{k}={v}" for k, v in sorted(lc.items())) or "no events"))
     except Exception as exc:  # secondary feed problems only warn
-        steps.append(("ingest_league", "warning", str(exc)[:500]))
+        steps.append(("ingest_league", "warning", str(exc)))
     try:
         players, rejected = load_directory_snapshot(spark, landed_root, store_root)
         steps.append(("load_directory", "ok", f"players={players.count()}, rejected_pages={rejected.count()}"))
     except Exception as exc:  # directory problems only warn
-        steps.append(("load_directory", "warning", str(exc)[:500]))
+        steps.append(("load_directory", "warning", str(exc)))
     if blocked:
         steps.append(("publish", "skipped", f"{blocked} primary events failed or deferred in this run"))
     else:
