@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parline.operators.ordering import number_split
+
 START, END = "<|im_start|>", "<|im_end|>"
 SYSTEM = "system"
 UNKNOWN = "unknown"
-PART_TURNS = 64  # turns in one rendered text; a longer dialogue continues in further parts
+PART_MESSAGES = 64  # messages in one rendered text; a longer dialogue continues in further parts
 
 
 def _header(speaker: Column, side: Column) -> Column:
@@ -36,10 +38,15 @@ def rotate_perspectives(messages: DataFrame) -> DataFrame:
     holds the start (from 0) and length of every stretch to learn, in
     characters; ``n_learned`` is their total.
 
+    A long dialogue is cut into parts of ``PART_MESSAGES`` messages, numbered
+    from 0.  Everyone who speaks anywhere in it gets every part, so the parts
+    join to the whole dialogue.  Later parts begin with the system messages of
+    the first one again, which ``n_messages`` does not count.
+
     * An exact repeat of a message counts once; messages that share a turn are
       ordered by speaker, then text.
     * A null text is an empty message, a null or blank role the speaker
-      "unknown".  Messages without a turn come first, in a part of their own.
+      "unknown".  Messages without a turn come first.
       Messages without a ``conv_id`` form one dialogue.
     * Chat markers inside a text are broken up, so that no message can end
       itself and pose as another speaker.
@@ -47,14 +54,21 @@ def rotate_perspectives(messages: DataFrame) -> DataFrame:
     name = F.regexp_replace(F.trim("role"), r"[^\p{L}\p{N}_.-]+", "_")
     rows = messages.select(
         "conv_id",
-        F.coalesce(F.floor(F.col("turn") / PART_TURNS), F.lit(-1)).cast("long").alias("part"),
         "turn",
         F.when(F.length(name) > 0, name).otherwise(UNKNOWN).alias("speaker"),
         F.replace(F.coalesce("text", F.lit("")), F.lit("<|im_"), F.lit("<| im_")).alias("text"),
     ).distinct()
-    parts = rows.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(F.struct("turn", "speaker", "text"))).alias("said"))
-    speakers = F.array_sort(F.array_remove(F.array_distinct(F.col("said.speaker")), SYSTEM))
-    sides = parts.select("conv_id", "part", "said", F.explode(speakers).alias("side"))
+    numbered = number_split(rows, ["conv_id"], [F.col("turn").asc_nulls_first(), F.col("speaker"), F.col("text")], "n")
+    numbered = numbered.withColumn("part", F.floor((F.col("n") - 1) / PART_MESSAGES))
+    said = F.sort_array(F.collect_list(F.struct("n", "speaker", "text")))
+    parts = numbered.groupBy("conv_id", "part").agg(said.alias("said"))
+    opening = numbered.filter((F.col("part") == 0) & (F.col("speaker") == SYSTEM)).groupBy(F.col("conv_id").alias("opened")).agg(said.alias("opening"))
+    people = numbered.filter(F.col("speaker") != SYSTEM).select(F.col("conv_id").alias("of"), F.col("speaker").alias("side")).distinct()
+    people = people.join(opening, F.col("of").eqNullSafe(F.col("opened")), "left")
+    again = F.when((F.col("part") > 0) & F.col("opening").isNotNull(), F.concat("opening", "said")).otherwise(F.col("said"))
+    sides = parts.join(people, F.col("conv_id").eqNullSafe(F.col("of"))).select(
+        "conv_id", "part", "side", F.size("said").cast("long").alias("n_messages"), again.alias("said")
+    )
 
     def rendered(message: Column) -> Column:
         head = _header(message["speaker"], F.col("side"))
@@ -73,12 +87,12 @@ def rotate_perspectives(messages: DataFrame) -> DataFrame:
         )
 
     nothing = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<struct<start: int, length: int>>)").alias("mask"))
-    turns = sides.select("conv_id", "part", F.col("side").alias("speaker"), F.transform("said", rendered).alias("turns"))
+    turns = sides.select("conv_id", "part", F.col("side").alias("speaker"), "n_messages", F.transform("said", rendered).alias("turns"))
     return turns.select(
         "conv_id",
         "part",
         "speaker",
-        F.size("turns").cast("long").alias("n_messages"),
+        "n_messages",
         F.array_join(F.transform("turns", lambda m: F.concat(m["head"], m["body"], F.lit("\n"))), "").alias("text"),
         F.aggregate("turns", nothing, add, lambda state: state["mask"]).alias("mask"),
         F.aggregate("turns", F.lit(0).cast("long"), lambda n, m: n + F.when(m["learned"], m["size"]).otherwise(0)).alias("n_learned"),
