@@ -47,7 +47,8 @@ def rotate_perspectives(messages: DataFrame) -> DataFrame:
       ordered by speaker, then text.
     * A null text is an empty message, a null or blank role the speaker
       "unknown".  Messages without a turn come first.
-      Messages without a ``conv_id`` form one dialogue.
+      Nothing tells which dialogue a message without a ``conv_id`` belongs to,
+      so each stands alone, repeats included.
     * Chat markers inside a text are broken up, so that no message can end
       itself and pose as another speaker.
     * A dialogue of system messages only has no side to render and no row."""
@@ -57,18 +58,24 @@ def rotate_perspectives(messages: DataFrame) -> DataFrame:
         "turn",
         F.when(F.length(name) > 0, name).otherwise(UNKNOWN).alias("speaker"),
         F.replace(F.coalesce("text", F.lit("")), F.lit("<|im_"), F.lit("<| im_")).alias("text"),
-    ).distinct()
-    numbered = number_split(rows, ["conv_id"], [F.col("turn").asc_nulls_first(), F.col("speaker"), F.col("text")], "n")
+    )
+    known = rows.filter("conv_id is not null").distinct()
+    numbered = number_split(known, ["conv_id"], [F.col("turn").asc_nulls_first(), F.col("speaker"), F.col("text")], "n")
     numbered = numbered.withColumn("part", F.floor((F.col("n") - 1) / PART_MESSAGES))
     said = F.sort_array(F.collect_list(F.struct("n", "speaker", "text")))
     parts = numbered.groupBy("conv_id", "part").agg(said.alias("said"))
     opening = numbered.filter((F.col("part") == 0) & (F.col("speaker") == SYSTEM)).groupBy(F.col("conv_id").alias("opened")).agg(said.alias("opening"))
     people = numbered.filter(F.col("speaker") != SYSTEM).select(F.col("conv_id").alias("of"), F.col("speaker").alias("side")).distinct()
-    people = people.join(opening, F.col("of").eqNullSafe(F.col("opened")), "left")
+    people = people.join(opening, F.col("of") == F.col("opened"), "left")
     again = F.when((F.col("part") > 0) & F.col("opening").isNotNull(), F.concat("opening", "said")).otherwise(F.col("said"))
-    sides = parts.join(people, F.col("conv_id").eqNullSafe(F.col("of"))).select(
+    sides = parts.join(people, F.col("conv_id") == F.col("of")).select(
         "conv_id", "part", "side", F.size("said").cast("long").alias("n_messages"), again.alias("said")
     )
+    alone = rows.filter(F.col("conv_id").isNull() & (F.col("speaker") != SYSTEM)).select(
+        "conv_id", F.lit(0).cast("long").alias("part"), F.col("speaker").alias("side"), F.lit(1).cast("long").alias("n_messages"),
+        F.array(F.struct(F.lit(1).alias("n"), "speaker", "text")).alias("said"),
+    )
+    sides = sides.union(alone)
 
     def rendered(message: Column) -> Column:
         head = _header(message["speaker"], F.col("side"))
