@@ -30,6 +30,26 @@ def tempered_targets(cells: DataFrame, margin: str, temperature: float) -> DataF
     return raised.crossJoin(raised.agg(F.sum("raised").alias("total"))).select(margin, (F.col("raised") / F.col("total")).alias("share"))
 
 
+def reachable_goals(cells: DataFrame, margin: str, target: DataFrame, goal: float) -> DataFrame:
+    """``goal`` tokens dealt out to the values of a margin by their ``share``.
+
+    A value cannot get more than it has.  What it leaves goes to the others in
+    proportion to their shares, so every margin adds up to the same total and
+    all can be met together."""
+    have = cells.groupBy(F.col(margin).alias("value")).agg(F.sum("tokens").alias("available"))
+    joined = target.join(have, target[margin].eqNullSafe(have["value"]), "left")
+    values = materialise(joined.select(margin, "share", F.coalesce("available", F.lit(0)).alias("available")), "targets")
+    level, n_full = 0.0, -1
+    while True:
+        full = F.col("share") * F.lit(level) >= F.col("available")
+        now = values.agg(
+            F.count_if(full).alias("n"), F.sum(F.when(full, F.col("available"))).alias("taken"), F.sum(F.when(~full, F.col("share"))).alias("open")
+        ).first()
+        if now.n == n_full or not now.open:
+            return values.select(margin, F.when(full, F.col("available")).otherwise(F.col("share") * level).cast("double").alias("goal"))
+        n_full, level = now.n, (goal - (now.taken or 0)) / now.open
+
+
 def rake(
     cells: DataFrame, targets: dict[str, DataFrame], budget: float, tolerance: float = 0.01, max_cycles: int = 20
 ) -> DataFrame:
@@ -37,15 +57,13 @@ def rake(
 
     ``targets`` holds for each margin a table of its values and their ``share``
     (a value without one gets nothing); ``budget`` is the share of all tokens
-    to sample.  No cell can give more than it has.  Where that makes the targets
-    unreachable together, the fitting ends once a cycle brings no tenth of
-    improvement; a smaller budget leaves more room.  Nulls are a value of their
-    own."""
+    to sample.  No cell can give more than it has; a value whose target exceeds
+    its tokens gives all of them, and the others share the rest (see
+    :func:`reachable_goals`).  Nulls are a value of their own."""
     total = cells.agg(F.sum("tokens")).first()[0] or 0
     goal = budget * total
     fitted = cells.withColumn("expected", F.col("tokens") * F.lit(float(budget)))
-    wanted = {m: materialise(t.withColumn("goal", F.col("share") * goal).select(m, "goal"), "targets") for m, t in targets.items()}
-    before = float("inf")
+    wanted = {m: reachable_goals(cells, m, t, goal) for m, t in targets.items()}
     for _ in range(max_cycles):
         errors = []
         for margin, goals in wanted.items():
@@ -62,15 +80,13 @@ def rake(
         fitted = materialise(fitted, "raked")
         off = fitted.filter("expected > 0").agg(*(F.max(e) for e in errors)).first()
         fitted = fitted.drop(*errors)
-        worst = max((x for x in off if x is not None), default=0.0)
-        if worst <= tolerance or worst > 0.9 * before:
+        if max((x for x in off if x is not None), default=0.0) <= tolerance:
             break
-        before = worst
     return fitted
 
 
 def mix(
-    docs: DataFrame, n_topics: int = 6, temperature: float = 0.7, budget: float = 0.3, seed: int = 11
+    docs: DataFrame, n_topics: int = 6, temperature: float = 0.7, budget: float = 0.5, seed: int = 11
 ) -> DataFrame:
     """Every document with its calibrated probability and whether it is drawn.
 
