@@ -29,7 +29,7 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kb
 CONTENT_TAGS = frozenset({"article", "main"})
 AROUND_TAGS = frozenset({"nav", "footer", "aside", "form", "menu", "dialog"})
 AROUND_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu menubar".split())
-# Words of class and id names that mark surroundings.
+# Words of class and id names that hint at surroundings.
 AROUND_NAMES = re.compile(
     r"(?:^|[^a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|popup|modal|newsletter|subscri\w*|signup|login"
     r"|nav\w*|menu\w*|breadcrumbs?|footer|header|masthead|side-?bar|widget|related|recommend\w*|share|sharing|social|comments?|disqus|replies|respond)(?:[^a-z]|$)"
@@ -41,6 +41,7 @@ CLOSED_BY_BLOCK = frozenset({"p", "h1", "h2", "h3", "h4", "h5", "h6"})
 BIAS = -0.5
 IN_CONTENT = 4.0
 IN_SURROUNDINGS = -20.0
+NAMED_AROUND = -3.0  # by class or id only, which the text and its neighbours can outweigh
 PER_WORD, MOST_WORDS = 0.05, 40
 PER_LINK_SHARE = -3.0
 SENTENCE_END = 0.5
@@ -58,6 +59,7 @@ class Block:
     score: float
     pieces: list[str] = field(default_factory=list)
     linked: int = 0
+    named: int = 0  # the innermost element around it whose name hints at surroundings
 
     def text(self) -> str:
         return " ".join("".join(self.pieces).split())
@@ -68,11 +70,13 @@ class BlockParser(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        # Open elements: name, number, content evidence, hidden, in a link.
-        self.open: list[tuple[str, int, float, bool, bool]] = [("", 0, 0.0, False, False)]
+        # Open elements: name, number, content evidence, hidden, in a link, innermost one named like surroundings.
+        self.open: list[tuple[str, int, float, bool, bool, int]] = [("", 0, 0.0, False, False, 0)]
+        self.around = [0]  # for each element named like surroundings, the next one outside it; 0 is none
         self.count = 0
         self.blocks: list[Block] = []
         self.current: Block | None = None
+        self.marked = False  # some text is in an element for content
 
     def _pop_to(self, depth: int) -> None:
         if any(name not in INLINE for name, *_ in self.open[depth:]):
@@ -93,18 +97,21 @@ class BlockParser(HTMLParser):
                         break
         if tag in VOID:
             return
-        _, _, evidence, hidden, linked = self.open[-1]
+        _, _, evidence, hidden, linked, named = self.open[-1]
         if evidence > IN_SURROUNDINGS:
             given = {k: (v or "").lower() for k, v in attrs if k in ("class", "id", "role", "hidden", "style", "aria-hidden")}
-            outer = tag in ("body", "html") or tag in CONTENT_TAGS
-            around = tag in AROUND_TAGS or (tag == "header" and evidence <= 0) or given.get("role") in AROUND_ROLES
-            if around or (not outer and AROUND_NAMES.search(f"{given.get('class', '')} {given.get('id', '')}")):
+            holds_content = tag in CONTENT_TAGS or given.get("role") in ("main", "article")
+            hint = tag not in ("body", "html") and AROUND_NAMES.search(f"{given.get('class', '')} {given.get('id', '')}")
+            if tag in AROUND_TAGS or (tag == "header" and evidence <= 0) or given.get("role") in AROUND_ROLES:
                 evidence = IN_SURROUNDINGS
-            elif tag in CONTENT_TAGS or given.get("role") in ("main", "article"):
-                evidence = IN_CONTENT
+            elif holds_content and not (named and hint):  # a comment among comments may be an article element, too
+                evidence, named = IN_CONTENT, 0
+            elif hint:
+                self.around.append(named)
+                evidence, named = 0.0, len(self.around) - 1
             hidden = hidden or "hidden" in given or given.get("aria-hidden") == "true" or "display:none" in given.get("style", "").replace(" ", "")
         self.count += 1
-        self.open.append((tag, self.count, evidence, hidden or tag in HIDDEN, linked or tag == "a"))
+        self.open.append((tag, self.count, evidence, hidden or tag in HIDDEN, linked or tag == "a", named))
 
     def handle_endtag(self, tag: str) -> None:
         for depth in range(len(self.open) - 1, 0, -1):
@@ -113,7 +120,7 @@ class BlockParser(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        _, _, evidence, hidden, linked = self.open[-1]
+        _, _, evidence, hidden, linked, named = self.open[-1]
         if hidden:
             return
         if self.current is None:
@@ -121,13 +128,33 @@ class BlockParser(HTMLParser):
                 return
             holder = next(i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] not in INLINE)
             heading = self.open[holder][0] in CLOSED_BY_BLOCK and self.open[holder][0] != "p"
-            self.current = Block(self.open[max(holder - 1, 0)][1], BIAS + evidence + HEADING * heading)
+            self.current = Block(self.open[max(holder - 1, 0)][1], BIAS + evidence + HEADING * heading, named=named)
+            self.marked = self.marked or evidence == IN_CONTENT
             self.blocks.append(self.current)
         self.current.pieces.append(data)
         if linked:
             self.current.linked += len(data.split())
 
 
+def name_costs(parser: BlockParser, sizes: list[int]) -> list[float]:
+    """What each element named like surroundings adds to the score of its blocks; ``sizes`` are the blocks' words.
+
+    On a page without an element for content, the name of a wrapper around most
+    of the text (such as ``has-sidebar``) says little, and counts for less the
+    more it holds."""
+    if parser.marked:
+        return [0.0] + [NAMED_AROUND] * (len(parser.around) - 1)
+    words = [0] * len(parser.around)
+    for block, n in zip(parser.blocks, sizes, strict=True):
+        if block.score > IN_SURROUNDINGS / 2:
+            words[block.named] += n
+    total = max(sum(words), 1)
+    for i in range(len(words) - 1, 0, -1):
+        if parser.around[i]:
+            words[parser.around[i]] += words[i]
+    return [0.0] + [NAMED_AROUND * (1 - n / total) for n in words[1:]]
+
+
 def least_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
     """The source side of a minimum cut: true for content.
 
@@ -178,11 +205,12 @@ def main_text(html: str | None) -> str:
     parser.feed(re.sub(r"<[!/?a-zA-Z][^<>]*\Z", "", html or ""))
     parser.close()
     texts = [block.text() for block in parser.blocks]
+    sizes = [text.count(" ") + 1 for text in texts]
+    named = name_costs(parser, sizes)
     scores = []
-    for block, text in zip(parser.blocks, texts, strict=True):
-        n = text.count(" ") + 1
+    for block, text, n in zip(parser.blocks, texts, sizes, strict=True):
         ends = text.endswith((".", "!", "?", "…", ":", "。", '"', "”", "»"))
-        scores.append(block.score + PER_WORD * min(n, MOST_WORDS) + PER_LINK_SHARE * block.linked / n + SENTENCE_END * ends)
+        scores.append(block.score + named[block.named] + PER_WORD * min(n, MOST_WORDS) + PER_LINK_SHARE * block.linked / n + SENTENCE_END * ends)
     edges = [(i, i + 1, ADJACENT) for i in range(len(texts) - 1)]
     last: dict[int, int] = {}
     for i, block in enumerate(parser.blocks):
