@@ -1,8 +1,8 @@
 """Line-first quality rules.
 
 A text is judged line by line: lines of symbols or shouting (punctuation
-rule), menu lines (navigation rule) and stock phrases, stuttered words or
-repeated lines (boilerplate rule) are taken out first.  A document is rejected when too much
+rule), menu lines (navigation rule) and lines made up largely of stock phrases
+or stuttered words, or repeated (boilerplate rule), are taken out first.  A document is rejected when too much
 of it is gone, or when the plain length and repetition checks fail.
 
 Words are separated by ASCII white space.
@@ -34,6 +34,7 @@ STOCK_PHRASES = re.compile(
     r"|enable javascript|lorem ipsum|subscribe to our newsletter|click here to|back to top|skip to (?:main )?content",
     re.IGNORECASE,
 )
+PHRASE_SHARE = 4  # a line fails when at least one in so many of its words belongs to a stock phrase
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -75,7 +76,7 @@ def failing_rule(line: str, words: list[str]) -> str | None:
     marks = len(data) - len(data.translate(None, MARKS)) + 2 * (line.count("!!") + line.count("??"))
     if 2 * marks > n:
         return "punctuation"
-    if 3 * sum(map(eq, words, words[1:])) > n or STOCK_PHRASES.search(line):
+    if 3 * sum(map(eq, words, words[1:])) > n or PHRASE_SHARE * sum(len(m[0].split()) for m in STOCK_PHRASES.finditer(line)) >= n:
         return "boilerplate"
     return None
 
