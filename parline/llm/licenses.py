@@ -33,6 +33,7 @@ NAMES = {
         f"CC-{kind}-{version}": [
             f"cc {kind.lower().replace('-', ' ')} {version.replace('.', ' ')}",
             f"cc {kind.lower().replace('-', ' ')} {version.replace('.', ' ')} license",
+            f"creative commons {words} {version.replace('.', ' ')} {'international' if version == '4.0' else 'unported'} license",
             f"creative commons {words} {version.replace('.', ' ')} international license",
         ]
         for version in ("3.0", "4.0")
@@ -45,9 +46,12 @@ NAMES = {
 # A sentence that grants a licence by name begins like this (normalised).
 GRANT = re.compile(
     r"(?:(?:this|the) (?:work|software|project|program|code|file|document|content|text|package|library|source code) is )?"
-    r"(?:licensed|released|distributed|available|made available|published|provided) under (?:the )?(?:terms of the )?(?P<name>.+)"
+    r"(?:licensed|released|distributed|available|made available|published|provided) under (?:the |an? )?(?:terms of the )?(?P<name>.+)"
     r"|spdx license identifier (?P<spdx>.+)|(?:the )?(?P<title>[a-z0-9 ]*licen[cs]e[a-z0-9 ]*)"
 )
+# What may stand between two licences of one grant, and what may follow the bare word "MIT" (not "MIT Press").
+ANOTHER = re.compile(r" (?:or later |license |licence )*(?:or|and) (?:the )?(?:terms of the )?")
+AFTER_MIT = re.compile(r" (?:or|and|see|by|for|with|unless|except|in|as)\b")
 # Sentences of the licence texts themselves, by identifier.
 SENTENCES = {
     "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions",
@@ -61,6 +65,11 @@ SENTENCES = {
     "apache-grant": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License",
     "gpl-grant": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
     "gpl2-grant": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version",
+    "lgpl-grant": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "lgpl21-grant": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version",
+    "agpl-grant": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "unlicense-grant": "This is free and unencumbered software released into the public domain",
+    "cc0-grant": "To the extent possible under law, the person who associated CC0 with this work has waived all copyright and related or neighboring rights to this work",
     "mpl-grant": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "rights-reserved": "All rights reserved",
 }
@@ -75,11 +84,16 @@ RULES = {
     ("apache-grant",): "Apache-2.0",
     ("gpl-grant",): "GPL-3.0",
     ("gpl2-grant",): "GPL-2.0",
+    ("lgpl-grant",): "LGPL-3.0",
+    ("lgpl21-grant",): "LGPL-2.1",
+    ("agpl-grant",): "AGPL-3.0",
+    ("unlicense-grant",): "Unlicense",
+    ("cc0-grant",): "CC0-1.0",
     ("mpl-grant",): "MPL-2.0",
     ("rights-reserved",): "proprietary",
 }
 # Every known sentence holds one of these, so other texts need no closer look.
-MARKS = ("licen", "permi", "redistrib", "warrant", "rights reserved", "under ")
+MARKS = ("licen", "permi", "redistrib", "warrant", "rights reserved", "under ", "unencumbered")
 
 _BREAK = re.compile(r"(?<=[.!?:;])\s+|\n\s*\n")
 
@@ -90,21 +104,42 @@ def normalise(sentence: str) -> str:
 
 
 _names = {name: spdx for spdx, names in NAMES.items() for name in [*names, normalise(spdx), normalise(spdx + "-only"), normalise(spdx + "-or-later")]}
-_sentences = {normalise(text): key for key, text in SENTENCES.items()}
+_name_lengths = sorted({name.count(" ") + 1 for name in _names}, reverse=True)
+# The headers of the GNU licences call what they cover a program, library or file.
+_sentences = {normalise(text.replace("This program", f"This {it}")): key for key, text in SENTENCES.items() for it in ("program", "library", "file")}
 _firsts = {text.split(" ", 1)[0] for text in _sentences}
 _longest = max(map(len, SENTENCES.values())) * 2
 _rules = sorted(RULES, key=len, reverse=True)
 
 
+def named_licences(granted: str) -> list[str]:
+    """The licences that a normalised text begins with, each by its longest known name; remarks may follow."""
+    found: list[str] = []
+    while True:
+        words = granted.split(" ", _name_lengths[0])
+        name = next((n for k in _name_lengths if k <= len(words) and (n := " ".join(words[:k])) in _names), None)
+        rest = granted[len(name) :] if name else ""
+        if not name or (name == "mit" and rest and not AFTER_MIT.match(rest)):
+            return found
+        found.append(_names[name])
+        more = ANOTHER.match(rest)
+        if not more:
+            return found
+        granted = rest[more.end() :]
+
+
 def identify(sentence: str) -> str | None:
-    """The identifier of a licence sentence; ``name:`` and the licence for one that grants it by name."""
+    """The identifier of a licence sentence; ``name:`` and the licences, parted by bars, for one that grants them by name."""
     words = normalise(sentence)
     if words in _sentences:
         return _sentences[words]
     if found := GRANT.fullmatch(words):
-        name = next(filter(None, found.groups()))
-        spdx = _names.get(name) or _names.get(name.removesuffix(" license"))
-        return f"name:{spdx}" if spdx else None
+        if title := found["title"]:
+            title = title.removesuffix(" or later")
+            licences = [spdx] if (spdx := _names.get(title) or _names.get(title.removesuffix(" license"))) else []
+        else:
+            licences = named_licences(found["name"] or found["spdx"])
+        return f"name:{'|'.join(licences)}" if licences else None
     return None
 
 
@@ -113,7 +148,9 @@ def licence_sentences(text: str) -> Iterator[tuple[int, int, str]]:
 
     A sentence may run over several lines, and may follow a line that has no
     full stop, so it is looked for from the beginning of every line.  The
-    clauses of a sentence, cut at colons and semicolons, are tried joined, too."""
+    clauses of a sentence, cut at colons and semicolons, are tried joined, too.
+    A sentence of a licence text goes before a grant by name, which ends with
+    its line if the name does."""
     edges = [0, *(m.end() for m in _BREAK.finditer(text)), len(text)]
     spans = [(a, b) for a, b in zip(edges, edges[1:], strict=False) if b > a]
     done = 0
@@ -124,11 +161,10 @@ def licence_sentences(text: str) -> Iterator[tuple[int, int, str]]:
                 continue
             line_end = text.find("\n", begin, begin + _longest)
             ends = [end, *(b for _, b in spans[i + 1 : i + 3]), *([line_end] if line_end > 0 else [])]
-            for stop in ends:
-                if stop - begin <= _longest and (key := identify(text[begin:stop])):
-                    yield begin, stop, key
-                    done = stop
-                    break
+            keys = [(stop, key) for stop in ends if stop - begin <= _longest and (key := identify(text[begin:stop]))]
+            if keys:
+                done, key = next((k for k in keys if not k[1].startswith("name:")), min(keys))
+                yield begin, done, key
 
 
 def find_licences(text: str | None) -> list[tuple[str, int, int]]:
@@ -139,16 +175,15 @@ def find_licences(text: str | None) -> list[tuple[str, int, int]]:
     found, i, matches = list(licence_sentences(text)), 0, []
     keys = [key for _, _, key in found]
     while i < len(found):
-        n, licence = 1, None
+        n, licences = 1, []
         if keys[i].startswith("name:"):
-            licence = keys[i][5:]
+            licences = keys[i][5:].split("|")
         else:
             for rule in _rules:
                 if tuple(keys[i : i + len(rule)]) == rule:
-                    n, licence = len(rule), RULES[rule]
+                    n, licences = len(rule), [RULES[rule]]
                     break
-        if licence:
-            matches.append((licence, found[i][0], found[i + n - 1][1]))
+        matches += [(licence, found[i][0], found[i + n - 1][1]) for licence in licences]
         i += n
     return matches
 
