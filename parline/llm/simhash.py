@@ -54,15 +54,16 @@ def fingerprint(text: str | None, shingle: int) -> int:
     return int(np.packbits(2 * set_bits > total, bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
-    """``doc_id, fp`` of every document; the fingerprint as a signed long."""
+def fingerprints(docs: DataFrame, shingle: int, *also: str) -> DataFrame:
+    """``doc_id, fp`` of every document, and the columns ``also`` (longs); the fingerprint as a signed long."""
+    names = ["doc_id", *also]
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.array([fingerprint(text.as_py(), shingle) for text in batch.column("text")], dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found.view(np.int64))], names=["doc_id", "fp"])
+            yield pa.RecordBatch.from_arrays([*map(batch.column, names), pa.array(found.view(np.int64))], names=[*names, "fp"])
 
-    return docs.select("doc_id", "text").mapInArrow(compute, "doc_id long, fp long")
+    return docs.select(*names, "text").mapInArrow(compute, ", ".join(f"{name} long" for name in [*names, "fp"]))
 
 
 def anchor_flips() -> list[list[int]]:
@@ -123,8 +124,15 @@ def near_duplicates(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
 def keep_representatives(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
     """One document of each group of near-duplicates, the one with the smallest id, with all its columns.
 
-    A document without an id cannot stand for its group and goes; of repeated
-    rows with one id, one stays."""
-    groups = near_duplicates(docs, shingle, max_bits)
-    chosen = groups.filter("doc_id = component_id").select("doc_id")
-    return docs.join(chosen, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    Groups go by text alone: different texts under one id, or without an id,
+    are documents of their own.  A document without an id stands for its group
+    only if none there has one; then the smallest fingerprint decides."""
+    prints = materialise(fingerprints(docs.withColumn("_text", F.xxhash64("text")), shingle, "_text"), "fingerprints")
+    nodes = prints.select(F.col("fp").alias("node"), "fp").distinct()
+    found = connected_components(close_pairs(nodes, max_bits))
+    grouped = prints.join(found, prints["fp"] == found["node"], "left").withColumn("component", F.coalesce("component", "fp"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "fp", "_text"))
+    chosen = grouped.groupBy("component").agg(first.alias("first")).select(F.col("first.doc_id").alias("_id"), F.col("first._text").alias("_chosen"))
+    marked = docs.withColumn("_text", F.xxhash64("text"))
+    same = marked["doc_id"].eqNullSafe(chosen["_id"]) & (marked["_text"] == chosen["_chosen"])
+    return marked.join(chosen, same, "left_semi").dropDuplicates(["doc_id", "_text"]).select(*docs.columns)
