@@ -43,6 +43,7 @@ def number_split(
     order: Sequence[Column],
     name: str = "row_no",
     running: dict[str, Column] | None = None,
+    kind: str = "int",
 ) -> DataFrame:
     """A 1-based position within each group, and optional running sums, that
     stay balanced when one group holds a large share of the rows.
@@ -58,7 +59,8 @@ def number_split(
     so that the offsets and the rows they are added to come from one
     materialisation even if tasks are retried or partitions coalesced.
 
-    ``running`` maps output names to numeric columns; each output is the
+    ``kind`` is the position's type, ``long`` for groups that may exceed two
+    thousand million rows. ``running`` maps output names to numeric columns; each output is the
     inclusive running sum of its column in group order."""
     running = running or {}
     spark = df.sparkSession
@@ -93,7 +95,7 @@ def number_split(
     offsets = offsets.select(*[F.col(c).alias(f"_at_{c}") if c in ("_pid", *partition) else c for c in offsets.columns])
     same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"_at_{k}")) for k in ("_pid", *partition)))
     joined = local.join(F.broadcast(offsets), same, "left").drop(*(f"_at_{k}" for k in ("_pid", *partition)))
-    out = joined.withColumn(name, (F.col("_local") + F.coalesce("_off", F.lit(0))).cast("int"))
+    out = joined.withColumn(name, (F.col("_local") + F.coalesce("_off", F.lit(0))).cast(kind))
     for o in running:
         out = out.withColumn(o, F.col(f"_sum_{o}") + F.coalesce(f"_offsum_{o}", F.lit(0)))
     drop = ["_pid", "_local", "_off"] + [f"_sum_{o}" for o in running] + [f"_offsum_{o}" for o in running]
