@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parline.llm import bpe, chat, embeddings, html_text, language, licenses, mixing, quality, simhash, token_files
+from parline.llm import bpe, chat, embeddings, html_text, language, licenses, mixing, quality, simhash, token_files, word_tokens
 from parline.llm.storage import read_table
 
 SHINGLE = 3  # words in a SimHash shingle
@@ -33,6 +33,11 @@ def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
     return bpe.token_digests(read_table(spark, root, "documents"), bpe.default_ranks())
 
 
+def word_token_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Every document encoded to word-level BPE tokens, each distinct word once, and decoded again, as digests."""
+    return word_tokens.word_token_digests(read_table(spark, root, "documents"), word_tokens.default_vocabulary())
+
+
 def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Number of near-duplicates of every embedding, and the group it belongs to."""
     return embeddings.near_duplicate_vectors(read_table(spark, root, "embeddings"), MIN_COSINE)
