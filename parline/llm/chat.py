@@ -16,7 +16,6 @@ from parline.operators.ordering import number_split
 START, END = "<|im_start|>", "<|im_end|>"
 SYSTEM = "system"
 UNKNOWN = "unknown"
-PART_MESSAGES = 64  # messages in one rendered text; a longer dialogue continues in further parts
 
 
 def _header(speaker: Column, side: Column) -> Column:
@@ -30,7 +29,7 @@ def _header(speaker: Column, side: Column) -> Column:
     )
 
 
-def rotate_perspectives(messages: DataFrame) -> DataFrame:
+def rotate_perspectives(messages: DataFrame, part_messages: int | None = None) -> DataFrame:
     """``conv_id, part, speaker, n_messages, text, mask, n_learned`` per dialogue, part and participant.
 
     ``messages`` has ``conv_id, turn, role, text``; the role is the speaker.
@@ -38,30 +37,34 @@ def rotate_perspectives(messages: DataFrame) -> DataFrame:
     holds the start (from 0) and length of every stretch to learn, in
     characters; ``n_learned`` is their total.
 
-    A long dialogue is cut into parts of ``PART_MESSAGES`` messages, numbered
-    from 0.  Everyone who speaks anywhere in it gets every part, so the parts
-    join to the whole dialogue.  Later parts begin with the system messages of
+    A dialogue is one text, however long.  ``part_messages`` cuts it into parts
+    of so many messages, numbered from 0.  Everyone who speaks anywhere in it
+    gets every part, so the parts join to the whole dialogue.  Later parts begin with the system messages of
     the first one again, which ``n_messages`` does not count.
 
     * An exact repeat of a message counts once; messages that share a turn are
       ordered by speaker, then text.
     * A null text is an empty message, a null or blank role the speaker
       "unknown".  Messages without a turn come first.
+    * A name holds letters, digits and ``_.-``; one that had to be changed for
+      that ends with a checksum, so that "user 1" and "user_1" stay two speakers.
       Nothing tells which dialogue a message without a ``conv_id`` belongs to,
       so each stands alone, repeats included.
     * Chat markers inside a text are broken up, so that no message can end
       itself and pose as another speaker.
     * A dialogue of system messages only has no side to render and no row."""
-    name = F.regexp_replace(F.trim("role"), r"[^\p{L}\p{N}_.-]+", "_")
+    given = F.trim("role")
+    plain = F.regexp_replace(given, r"[^\p{L}\p{N}_.-]+", "_")
+    name = F.when(plain == given, given).otherwise(F.concat(plain, F.lit("_"), F.lower(F.hex(F.crc32(given.cast("binary"))))))
     rows = messages.select(
         "conv_id",
         "turn",
-        F.when(F.length(name) > 0, name).otherwise(UNKNOWN).alias("speaker"),
+        F.when(F.length(given) > 0, name).otherwise(UNKNOWN).alias("speaker"),
         F.replace(F.coalesce("text", F.lit("")), F.lit("<|im_"), F.lit("<| im_")).alias("text"),
     )
     known = rows.filter("conv_id is not null").distinct()
     numbered = number_split(known, ["conv_id"], [F.col("turn").asc_nulls_first(), F.col("speaker"), F.col("text")], "n")
-    numbered = numbered.withColumn("part", F.floor((F.col("n") - 1) / PART_MESSAGES))
+    numbered = numbered.withColumn("part", F.floor((F.col("n") - 1) / part_messages) if part_messages else F.lit(0).cast("long"))
     said = F.sort_array(F.collect_list(F.struct("n", "speaker", "text")))
     parts = numbered.groupBy("conv_id", "part").agg(said.alias("said"))
     opening = numbered.filter((F.col("part") == 0) & (F.col("speaker") == SYSTEM)).groupBy(F.col("conv_id").alias("opened")).agg(said.alias("opening"))

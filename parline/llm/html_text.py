@@ -11,7 +11,7 @@ two terminals, smoothness costs the capacities between blocks.
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -29,16 +29,22 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kb
 CONTENT_TAGS = frozenset({"article", "main"})
 AROUND_TAGS = frozenset({"nav", "footer", "aside", "form", "menu", "dialog"})
 AROUND_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu menubar".split())
-# Words of class and id names that hint at surroundings.
-AROUND_NAMES = re.compile(
-    r"(?:^|[^a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|popup|modal|newsletter|subscri\w*|signup|login"
-    r"|nav\w*|menu\w*|breadcrumbs?|footer|header|masthead|side-?bar|widget|related|recommend\w*|share|sharing|social|comments?|disqus|replies|respond)(?:[^a-z]|$)"
+# Words of class and id names that hint at surroundings, and those that may stand beside them without changing
+# that: "related-posts" does, "related-work" and "has-sidebar" don't.
+AROUND_WORDS = re.compile(
+    r"ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|popup|modal|newsletter|subscri\w*|signup|login|nav\w*|menu\w*"
+    r"|breadcrumbs?|footer|header|masthead|side|sidebar|widget|related|recommend\w*|share|sharing|social|comments?|disqus|replies|respond"
+)
+NEUTRAL_WORDS = re.compile(
+    r"|\w*\d\w*|the|to|in|by|and|up|site|page|global|main|top|bottom|left|right|inner|outer|area|bar|block|box|container|section|wrap(?:per)?|content|body|list|items?"
+    r"|row|col(?:umn)?|group|panel|card|slot|unit|links?|icons?|buttons?|btn|form|feed|posts?|articles?|stories|story|news|reading|more|text|title|thread|reply"
 )
 # A paragraph, item or heading ends where another block element begins.
 CLOSED_BY_BLOCK = frozenset({"p", "h1", "h2", "h3", "h4", "h5", "h6"})
 
 # Classifier: content evidence minus boilerplate evidence.
-BIAS = -0.5
+OUTSIDE = -0.5  # of the elements for content, on a page that has one
+UNMARKED = 0.3  # on a page without one, where any text may be the article's
 IN_CONTENT = 4.0
 IN_SURROUNDINGS = -20.0
 NAMED_AROUND = -3.0  # by class or id only, which the text and its neighbours can outweigh
@@ -51,6 +57,15 @@ ADJACENT = 0.3
 SAME_PARENT = 0.5
 
 
+def hints_at_surroundings(names: str) -> bool:
+    """Whether one of the class and id names stands for surroundings, with nothing in it that says otherwise."""
+    for name in names.split():
+        around = [bool(AROUND_WORDS.fullmatch(word)) for word in re.split(r"[-_:]+", name)]
+        if any(around) and all(known or NEUTRAL_WORDS.fullmatch(word) for word, known in zip(re.split(r"[-_:]+", name), around, strict=True)):
+            return True
+    return False
+
+
 @dataclass
 class Block:
     """One run of text without a block element inside."""
@@ -70,8 +85,9 @@ class BlockParser(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        # Open elements: name, number, content evidence, hidden, in a link, innermost one named like surroundings.
-        self.open: list[tuple[str, int, float, bool, bool, int]] = [("", 0, 0.0, False, False, 0)]
+        # Open elements: name, number, content evidence, hidden, in a link, innermost one named like surroundings, depth of the innermost block.
+        self.open: list[tuple[str, int, float, bool, bool, int, int]] = [("", 0, 0.0, False, False, 0, 0)]
+        self.n_open: Counter[str] = Counter()
         self.around = [0]  # for each element named like surroundings, the next one outside it; 0 is none
         self.count = 0
         self.blocks: list[Block] = []
@@ -81,6 +97,7 @@ class BlockParser(HTMLParser):
     def _pop_to(self, depth: int) -> None:
         if any(name not in INLINE for name, *_ in self.open[depth:]):
             self.current = None
+        self.n_open.subtract(name for name, *_ in self.open[depth:])
         del self.open[depth:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -88,20 +105,16 @@ class BlockParser(HTMLParser):
             self.current.pieces.append("\n")
         if tag not in INLINE:
             self.current = None if tag != "br" else self.current
-            if tag != "br":
-                for depth in range(len(self.open) - 1, 0, -1):  # an open paragraph ends here, with the markup inside it
-                    if self.open[depth][0] in CLOSED_BY_BLOCK:
-                        self._pop_to(depth)
-                        break
-                    if self.open[depth][0] not in INLINE:
-                        break
+            block = self.open[-1][-1]
+            if tag != "br" and self.open[block][0] in CLOSED_BY_BLOCK:  # an open paragraph ends here, with the markup inside it
+                self._pop_to(block)
         if tag in VOID:
             return
-        _, _, evidence, hidden, linked, named = self.open[-1]
+        _, _, evidence, hidden, linked, named, block = self.open[-1]
         if evidence > IN_SURROUNDINGS:
             given = {k: (v or "").lower() for k, v in attrs if k in ("class", "id", "role", "hidden", "style", "aria-hidden")}
             holds_content = tag in CONTENT_TAGS or given.get("role") in ("main", "article")
-            hint = tag not in ("body", "html") and AROUND_NAMES.search(f"{given.get('class', '')} {given.get('id', '')}")
+            hint = tag not in ("body", "html") and hints_at_surroundings(f"{given.get('class', '')} {given.get('id', '')}")
             if tag in AROUND_TAGS or (tag == "header" and evidence <= 0) or given.get("role") in AROUND_ROLES:
                 evidence = IN_SURROUNDINGS
             elif holds_content and not (named and hint):  # a comment among comments may be an article element, too
@@ -111,24 +124,26 @@ class BlockParser(HTMLParser):
                 evidence, named = 0.0, len(self.around) - 1
             hidden = hidden or "hidden" in given or given.get("aria-hidden") == "true" or "display:none" in given.get("style", "").replace(" ", "")
         self.count += 1
-        self.open.append((tag, self.count, evidence, hidden or tag in HIDDEN, linked or tag == "a", named))
+        self.n_open[tag] += 1
+        self.open.append((tag, self.count, evidence, hidden or tag in HIDDEN, linked or tag == "a", named, block if tag in INLINE else len(self.open)))
 
     def handle_endtag(self, tag: str) -> None:
+        if not self.n_open[tag]:
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth][0] == tag:
                 self._pop_to(depth)
                 return
 
     def handle_data(self, data: str) -> None:
-        _, _, evidence, hidden, linked, named = self.open[-1]
+        _, _, evidence, hidden, linked, named, block = self.open[-1]
         if hidden:
             return
         if self.current is None:
             if data.isspace():
                 return
-            holder = next(i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] not in INLINE)
-            heading = self.open[holder][0] in CLOSED_BY_BLOCK and self.open[holder][0] != "p"
-            self.current = Block(self.open[max(holder - 1, 0)][1], BIAS + evidence + HEADING * heading, named=named)
+            heading = self.open[block][0] in CLOSED_BY_BLOCK and self.open[block][0] != "p"
+            self.current = Block(self.open[max(block - 1, 0)][1], evidence + HEADING * heading, named=named)
             self.marked = self.marked or evidence == IN_CONTENT
             self.blocks.append(self.current)
         self.current.pieces.append(data)
@@ -210,13 +225,15 @@ def main_text(html: str | None) -> str:
     scores = []
     for block, text, n in zip(parser.blocks, texts, sizes, strict=True):
         ends = text.endswith((".", "!", "?", "…", ":", "。", '"', "”", "»"))
-        scores.append(block.score + named[block.named] + PER_WORD * min(n, MOST_WORDS) + PER_LINK_SHARE * block.linked / n + SENTENCE_END * ends)
-    edges = [(i, i + 1, ADJACENT) for i in range(len(texts) - 1)]
-    last: dict[int, int] = {}
+        bias = UNMARKED if not parser.marked else OUTSIDE if block.score < IN_CONTENT else 0.0
+        scores.append(block.score + bias + named[block.named] + PER_WORD * min(n, MOST_WORDS) + PER_LINK_SHARE * block.linked / n + SENTENCE_END * ends)
+    # What the markup itself sets apart, such as a menu, does not pull on the blocks beside it.
+    edges, last, before = [], {}, None
     for i, block in enumerate(parser.blocks):
-        if block.parent in last:
-            edges.append((last[block.parent], i, SAME_PARENT))
-        last[block.parent] = i
+        if block.score > IN_SURROUNDINGS / 2:
+            edges += [(before, i, ADJACENT)] if before is not None and before == i - 1 else []
+            edges += [(last[block.parent], i, SAME_PARENT)] if block.parent in last else []
+            last[block.parent] = before = i
     return " ".join(text for text, keep in zip(texts, least_cut(scores, edges), strict=True) if keep and text)
 
 

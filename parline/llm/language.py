@@ -139,8 +139,9 @@ def learn_profiles(labelled: DataFrame, length: int = PROFILE_LENGTH) -> Profile
     rows = labelled.select("text", "lang").filter("text is not null and lang is not null")
     counts = rows.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
-    ranked = counts.withColumn("rank", F.row_number().over(order) - 1).filter(F.col("rank") < length)
-    learned = ranked.select("lang", "gram", "rank").toPandas()
+    # A plain limit on the row number lets every task keep only its own first n-grams of a language.
+    ranked = counts.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= length)
+    learned = ranked.select("lang", "gram", (F.col("place") - 1).alias("rank")).toPandas()
     languages = sorted(learned["lang"].unique())
     grams = np.unique(learned["gram"].to_numpy(dtype=np.int64))
     ranks = np.full((len(languages), len(grams)), length, dtype=np.int64)

@@ -52,7 +52,11 @@ GRANT = re.compile(
 # What may stand between two licences of one grant, and what may follow the bare word "MIT" (not "MIT Press").
 ANOTHER = re.compile(r" (?:or later |license |licence )*(?:or|and) (?:the )?(?:terms of the )?")
 AFTER_MIT = re.compile(r" (?:or|and|see|by|for|with|unless|except|in|as)\b")
-# Sentences of the licence texts themselves, by identifier.
+# The licence texts print their date, and sometimes an address, below their title.
+DATED = re.compile(r"(?P<day> \d{1,2})? (?:january|february|june|november) \d{4}\b.*")
+# "All rights reserved" so close to a licence, in characters, belongs to its copyright notice.
+BESIDE = 200
+# Sentences of the licence texts themselves, by identifier.  Braces stand for a name of any kind.
 SENTENCES = {
     "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions",
     "mit-notice": "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software",
@@ -61,7 +65,7 @@ SENTENCES = {
     "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution",
-    "bsd-names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
+    "bsd-names": "Neither the name of {the copyright holder} nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
     "apache-grant": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License",
     "gpl-grant": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
     "gpl2-grant": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version",
@@ -73,6 +77,7 @@ SENTENCES = {
     "mpl-grant": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "rights-reserved": "All rights reserved",
 }
+RESERVED = "proprietary"
 # Ordered rules: these sentences, in this order, with no other licence sentence between them.
 RULES = {
     ("mit-grant", "mit-notice", "mit-warranty"): "MIT",
@@ -90,7 +95,7 @@ RULES = {
     ("unlicense-grant",): "Unlicense",
     ("cc0-grant",): "CC0-1.0",
     ("mpl-grant",): "MPL-2.0",
-    ("rights-reserved",): "proprietary",
+    ("rights-reserved",): RESERVED,
 }
 # Every known sentence holds one of these, so other texts need no closer look.
 MARKS = ("licen", "permi", "redistrib", "warrant", "rights reserved", "under ", "unencumbered")
@@ -107,7 +112,10 @@ _names = {name: spdx for spdx, names in NAMES.items() for name in [*names, norma
 _name_lengths = sorted({name.count(" ") + 1 for name in _names}, reverse=True)
 # The headers of the GNU licences call what they cover a program, library or file.
 _sentences = {normalise(text.replace("This program", f"This {it}")): key for key, text in SENTENCES.items() for it in ("program", "library", "file")}
-_firsts = {text.split(" ", 1)[0] for text in _sentences}
+_open_sentences = {
+    re.compile(".{1,200}".join(normalise(part) + " " * (i == 0) if i == 0 else " " + normalise(part) for i, part in enumerate(re.split(r"\{.*?\}", text)))): key
+    for key, text in SENTENCES.items() if "{" in text
+}
 _longest = max(map(len, SENTENCES.values())) * 2
 _rules = sorted(RULES, key=len, reverse=True)
 
@@ -131,12 +139,15 @@ def named_licences(granted: str) -> list[str]:
 def identify(sentence: str) -> str | None:
     """The identifier of a licence sentence; ``name:`` and the licences, parted by bars, for one that grants them by name."""
     words = normalise(sentence)
-    if words in _sentences:
-        return _sentences[words]
+    if key := _sentences.get(words) or next((key for pattern, key in _open_sentences.items() if pattern.fullmatch(words)), None):
+        return key
     if found := GRANT.fullmatch(words):
         if title := found["title"]:
-            title = title.removesuffix(" or later")
-            licences = [spdx] if (spdx := _names.get(title) or _names.get(title.removesuffix(" license"))) else []
+            dated = DATED.search(title)
+            # The number before a month may be its day or the end of the version.
+            titles = [title[: dated.start()], title[: dated.start()] + (dated["day"] or "")] if dated else [title.removesuffix(" or later")]
+            spdx = next((_names[t] for title in titles for t in (title, title.removesuffix(" license")) if t in _names), None)
+            licences = [spdx] if spdx else []
         else:
             licences = named_licences(found["name"] or found["spdx"])
         return f"name:{'|'.join(licences)}" if licences else None
@@ -185,7 +196,8 @@ def find_licences(text: str | None) -> list[tuple[str, int, int]]:
                     break
         matches += [(licence, found[i][0], found[i + n - 1][1]) for licence in licences]
         i += n
-    return matches
+    granted = [(start, end) for licence, start, end in matches if licence != RESERVED]
+    return [m for m in matches if m[0] != RESERVED or not any(start - BESIDE < m[2] and m[1] < end + BESIDE for start, end in granted)]
 
 
 def scan_licences(docs: DataFrame) -> DataFrame:

@@ -54,3 +54,9 @@ def unpack_block(data: bytes) -> np.ndarray:
         at = np.frombuffer(data, "<u2", n_exceptions, end)
         above[at] = np.frombuffer(data, "<u8", n_exceptions, end + 2 * n_exceptions)
     return (above.view(np.int64) + np.int64(least))[:count]
+
+
+def joined_runs(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The runs of ``values`` that begin at ``starts``, one after the other."""
+    ends = np.cumsum(lengths)
+    return values[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)]

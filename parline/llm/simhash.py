@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parline.llm.components import connected_components
-from parline.llm.storage import materialise
+from parline.llm.storage import free_name, materialise
 
 SEED = 42
 SLICE = 1 << 16  # shingles hashed at once, which bounds memory for long texts
@@ -127,12 +127,13 @@ def keep_representatives(docs: DataFrame, shingle: int, max_bits: int) -> DataFr
     Groups go by text alone: different texts under one id, or without an id,
     are documents of their own.  A document without an id stands for its group
     only if none there has one; then the smallest fingerprint decides."""
-    prints = materialise(fingerprints(docs.withColumn("_text", F.xxhash64("text")), shingle, "_text"), "fingerprints")
+    mark = free_name(docs, "text_hash")
+    marked = docs.withColumn(mark, F.xxhash64("text"))
+    prints = materialise(fingerprints(marked, shingle, mark), "fingerprints")
     nodes = prints.select(F.col("fp").alias("node"), "fp").distinct()
     found = connected_components(close_pairs(nodes, max_bits))
     grouped = prints.join(found, prints["fp"] == found["node"], "left").withColumn("component", F.coalesce("component", "fp"))
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "fp", "_text"))
-    chosen = grouped.groupBy("component").agg(first.alias("first")).select(F.col("first.doc_id").alias("_id"), F.col("first._text").alias("_chosen"))
-    marked = docs.withColumn("_text", F.xxhash64("text"))
-    same = marked["doc_id"].eqNullSafe(chosen["_id"]) & (marked["_text"] == chosen["_chosen"])
-    return marked.join(chosen, same, "left_semi").dropDuplicates(["doc_id", "_text"]).select(*docs.columns)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "fp", mark))
+    chosen = grouped.groupBy("component").agg(first.alias("first")).select(F.col("first.doc_id").alias("chosen_id"), F.col(f"first.{mark}").alias("chosen_text"))
+    same = marked["doc_id"].eqNullSafe(chosen["chosen_id"]) & (marked[mark] == chosen["chosen_text"])
+    return marked.join(chosen, same, "left_semi").dropDuplicates(["doc_id", mark]).select(*docs.columns)

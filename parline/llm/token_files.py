@@ -19,10 +19,11 @@ import uuid
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, Window
@@ -32,14 +33,15 @@ from tokenizers.models import Model
 from tokenizers.pre_tokenizers import ByteLevel
 
 from parline.llm.bpe import PATTERN
-from parline.llm.packing import BLOCK, pack_blocks, unpack_block
-from parline.llm.storage import materialise
+from parline.llm.packing import BLOCK, joined_runs, pack_blocks, unpack_block
+from parline.llm.storage import in_slices, materialise
 from parline.session import new_run_dir
 
 MAGIC = b"TOKENS01"
 _TRAILER = struct.Struct("<QQQQ")  # start of the index; blocks of ids, of document ids, of lengths
 GROUP = 64 * BLOCK  # numbers packed at once
 READ_AT_ONCE = 1 << 20  # ids held by a reader, unless one document has more
+DOCUMENTS_AT_ONCE = 4000  # documents that share a list of distinct words
 REMEMBERED = 800_000  # words whose ids a worker remembers
 NO_ID = -(1 << 63)  # stands for a null doc_id
 
@@ -48,6 +50,9 @@ _PIECE = regex.compile(PATTERN)
 # always starts a piece, so a text may be cut there and each word encoded by itself.
 _WORD = regex.compile(r"(?<=[^\s\x1c-\x1f]) (?=[^\s\x1c-\x1f])")
 _WIDE_GAP = re.compile(r"\s\s|^\s|\s\Z")
+# The same for Arrow, whose own \s knows fewer characters.
+_BLANK = r"[\t-\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+_WIDE_GAPS = rf"{_BLANK}{_BLANK}|^{_BLANK}|{_BLANK}$"
 
 
 def split_words(text: str) -> list[str]:
@@ -64,6 +69,10 @@ class Vocabulary:
     def encode(self, text: str) -> np.ndarray:
         return np.frombuffer(_load(self.path)(text), dtype="<u4")
 
+    def encode_all(self, texts: pa.Array, end_id: int) -> pa.Array:
+        """Ids of every text as numbers of :meth:`id_type`, with ``end_id`` behind them."""
+        return _load(self.path).encode_all(pc.fill_null(texts, ""), end_id, self.id_type())
+
     def id_type(self) -> str:
         """The narrowest type that holds every id."""
         return "<u2" if _load(self.path).tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
@@ -122,6 +131,32 @@ class TextEncoder:
         first, *rest = split_words(text)
         return self.words.encode(first) + b"".join(map(self.words.__getitem__, rest))
 
+    def encode_all(self, texts: pa.Array, end_id: int, kind: str) -> pa.Array:
+        """The same for many texts, which share one list of their distinct words.
+
+        A text is its first word, the others with the blank before them, and the
+        end id; each is looked up once, and numpy puts the ids together."""
+        special = [pc.match_substring(texts, token) for token in self.added]
+        unusual = reduce(pc.or_, special, pc.match_substring_regex(texts, _WIDE_GAPS))
+        split = pc.split_pattern(pc.if_else(unusual, "", texts), " ")
+        words = split.flatten().dictionary_encode()
+        # An unusual text is one word, encoded as a whole.
+        alone = [self(text) if odd else self.words.encode(first) for text, odd, first in zip(
+            *(pc.if_else(unusual, texts, "").to_pylist(), unusual.to_pylist(), pc.list_element(split, 0).to_pylist()), strict=True
+        )]
+        known = [*map(self.words.__getitem__, words.dictionary.to_pylist()), *alone, array("I", [end_id]).tobytes()]
+        sizes = np.fromiter(map(len, known), dtype=np.int64, count=len(known)) // 4
+        ids = np.frombuffer(b"".join(known), dtype="<u4").astype(kind)
+        begins = split.offsets.to_numpy()[:-1].astype(np.int64) - split.offsets[0].as_py()
+        order = words.indices.to_numpy().copy()
+        order[begins] = len(words.dictionary) + np.arange(len(texts))
+        order = np.insert(order, np.r_[begins[1:], len(order)] if len(begins) else begins, len(known) - 1)
+        lengths = sizes[order]
+        ends = np.r_[0, np.cumsum(lengths)][np.r_[0, np.flatnonzero(order == len(known) - 1) + 1]]
+        found = joined_runs(ids, (np.cumsum(sizes) - sizes)[order], lengths)
+        offsets = (ends * found.itemsize).astype(np.int64)
+        return pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(offsets), pa.py_buffer(found)]).cast(pa.binary())
+
 
 @lru_cache(maxsize=2)
 def _load(path: str) -> TextEncoder:
@@ -234,11 +269,10 @@ def write_token_files(docs: DataFrame, vocabulary: Vocabulary, end_id: int, fold
     kind = vocabulary.id_type()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches, DOCUMENTS_AT_ONCE):
             keys = batch.column("doc_id").fill_null(NO_ID)
-            ids = [np.append(vocabulary.encode(text.as_py() or ""), end_id).astype(kind).tobytes() for text in batch.column("text")]
             parts = pa.array(np.searchsorted(bounds, keys.to_numpy()), pa.int32())
-            yield pa.RecordBatch.from_arrays([parts, keys, pa.array(ids, pa.binary())], names=["part", "doc_id", "ids"])
+            yield pa.RecordBatch.from_arrays([parts, keys, vocabulary.encode_all(batch.column("text"), end_id)], names=["part", "doc_id", "ids"])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, base = FileSystem.from_uri(folder)

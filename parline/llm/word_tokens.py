@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from parline.llm.packing import joined_runs
+
 BATCH_BYTES = 16 << 20  # text that shares one word list; a longer document has its own
 # White space as Unicode defines it.  Arrow's own split also cuts at the separators 1C to 1F.
 SPACE = r"[\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+"
@@ -107,12 +109,6 @@ def _list_documents(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa
         yield pa.RecordBatch.from_arrays([pa.array([key]), ids, pa.array([lengths]), pa.array([numbers])], names=["batch", "doc_ids", "lengths", "numbers"])
 
 
-def _gather(starts: np.ndarray, lengths: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The stretches of ``values`` that begin at ``starts``, one after the other."""
-    ends = np.cumsum(lengths)
-    return values[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)]
-
-
 def _fill_in(key: tuple, documents: pa.Table, words: pa.Table) -> pa.Table:
     """Ids of a batch's documents, from their words as numbers and the ids of these words."""
     places, sizes, ids = (np.frombuffer(b"".join(words.column(c).to_pylist()), dtype="<i4") for c in ("places", "sizes", "ids"))
@@ -125,7 +121,7 @@ def _fill_in(key: tuple, documents: pa.Table, words: pa.Table) -> pa.Table:
         raise RuntimeError(f"word list {key} does not fit its documents: they changed between two readings")
     size, start = np.zeros(len(places), dtype=np.int64), np.zeros(len(places), dtype=np.int64)
     size[places], start[places] = sizes, np.cumsum(sizes) - sizes
-    flat = _gather(start[numbers], size[numbers], ids)
+    flat = joined_runs(ids, start[numbers], size[numbers])
     ends = np.r_[0, np.cumsum(size[numbers])][np.r_[0, np.cumsum(lengths)]]
     texts = [flat[a:b].tobytes() for a, b in zip(ends, ends[1:], strict=False)]
     return pa.table({"doc_id": pa.array(row["doc_ids"], pa.int64()), "ids": pa.array(texts, pa.binary())})
@@ -165,7 +161,7 @@ def encode_documents(docs: DataFrame, vocabulary: WordVocabulary, batch_bytes: i
                 some = numbers[a:b]
                 columns["places"].append(places[a:b].astype("<i4").tobytes())
                 columns["sizes"].append(sizes[some].astype("<i4").tobytes())
-                columns["ids"].append(_gather(starts[some], sizes[some], ids).tobytes())
+                columns["ids"].append(joined_runs(ids, starts[some], sizes[some]).tobytes())
             yield pa.RecordBatch.from_pydict(columns)
 
     rows = docs.select("doc_id", "text")
