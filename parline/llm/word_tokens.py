@@ -28,8 +28,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from parline.llm.packing import joined_runs
+from parline.llm.storage import in_slices
 
-BATCH_BYTES = 16 << 20  # text that shares one word list; a longer document has its own
+BATCH_BYTES = 48 << 20  # text that shares one word list; a longer document has its own
+WORDS_AT_ONCE = 1 << 18  # words replaced by their ids at once, unless one document has more
 # White space as Unicode defines it.  Arrow's own split also cuts at the separators 1C to 1F.
 SPACE = r"[\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+"
 SEPARATORS = r"[\x1c-\x1f]"
@@ -55,6 +57,9 @@ class WordVocabulary:
     def encode(self, words: list[str]) -> list[list[int]]:
         return [e.ids for e in _load(self.path).encode_batch_fast(words, add_special_tokens=False)]
 
+    def size(self) -> int:
+        return _load(self.path).get_vocab_size()
+
     def pieces(self) -> pa.Array:
         """The text of every id, in order of the ids."""
         tokenizer = _load(self.path)
@@ -73,11 +78,11 @@ def split_words(texts: pa.Array) -> pa.ListArray:
     return pc.utf8_split_whitespace(texts)
 
 
-def _word_lists(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[str, pa.RecordBatch, pa.ListArray, pa.DictionaryArray]]:
+def _word_lists(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[int, pa.RecordBatch, pa.ListArray, pa.DictionaryArray]]:
     """Batches of at most about ``size`` bytes of text with a key, their words, and these as numbers into their distinct words.
 
-    The key names the task, the batch and the word list, so if a repeated task
-    met other documents, the keys would no longer fit together."""
+    The key is a hash of the task, the batch and the word list, so if a repeated
+    task met other documents, the keys would no longer fit together."""
     n = 0
     for whole in batches:
         ends = np.cumsum(pc.fill_null(pc.binary_length(whole.column("text")), 0).to_numpy(zero_copy_only=False)) // size
@@ -88,17 +93,17 @@ def _word_lists(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[
             batch = whole.slice(start, stop - start)
             words = split_words(pc.fill_null(batch.column("text"), ""))
             numbered = words.flatten().dictionary_encode()
-            mark = blake2b(digest_size=8)
+            mark = blake2b(f"{TaskContext.get().partitionId()} {n}".encode(), digest_size=8)
             for buffer in numbered.dictionary.buffers()[1:]:
                 mark.update(buffer or b"")
-            yield f"{TaskContext.get().partitionId()}-{n}-{mark.hexdigest()}", batch, words, numbered
+            yield int.from_bytes(mark.digest(), "little", signed=True), batch, words, numbered
             n += 1
 
 
 def _list_words(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for key, _, _, numbered in _word_lists(batches, size):
         n = len(numbered.dictionary)
-        yield pa.RecordBatch.from_arrays([pa.array([key] * n, pa.string()), pa.array(np.arange(n, dtype=np.int32)), numbered.dictionary], names=["batch", "place", "word"])
+        yield pa.RecordBatch.from_arrays([pa.array(np.full(n, key)), pa.array(np.arange(n, dtype=np.int32)), numbered.dictionary], names=["batch", "place", "word"])
 
 
 def _list_documents(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -111,20 +116,28 @@ def _list_documents(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa
 
 def _fill_in(key: tuple, documents: pa.Table, words: pa.Table) -> pa.Table:
     """Ids of a batch's documents, from their words as numbers and the ids of these words."""
-    places, sizes, ids = (np.frombuffer(b"".join(words.column(c).to_pylist()), dtype="<i4") for c in ("places", "sizes", "ids"))
+    places = np.frombuffer(b"".join(words.column("places").to_pylist()), dtype="<i4")
+    coded = np.frombuffer(b"".join(words.column("ids").to_pylist()), dtype="<u4" if words.column("wide").to_pylist()[:1] == [True] else "<u2")
+    stops = np.flatnonzero(coded == 0)
+    size, start = np.zeros(len(places), dtype=np.int32), np.zeros(len(places), dtype=np.int64)
+    start[places] = np.r_[0, stops[:-1] + 1][: len(places)]
+    size[places] = stops - start[places]
     row = next(iter(documents.to_pylist()), None)
-    lengths = np.frombuffer(row["lengths"] if row else b"", dtype="<i4").astype(np.int64)
-    n_words = int(lengths.sum())
-    planes = np.frombuffer(pa.decompress(row["numbers"], 4 * n_words, codec="zstd", asbytes=True) if row else b"", dtype=np.uint8).reshape(4, -1)
-    numbers = np.ascontiguousarray(planes.T).view("<i4").ravel()
+    lengths = np.frombuffer(row["lengths"] if row else b"", dtype="<i4")
+    ends = np.cumsum(lengths, dtype=np.int64)
+    planes = np.frombuffer(pa.decompress(row["numbers"], 4 * int(lengths.sum(dtype=np.int64)), codec="zstd", asbytes=True) if row else b"", dtype=np.uint8)
+    numbers = np.ascontiguousarray(planes.reshape(4, -1).T).view("<i4").ravel()
     if row is None or len(places) != numbers.max(initial=-1) + 1:
         raise RuntimeError(f"word list {key} does not fit its documents: they changed between two readings")
-    size, start = np.zeros(len(places), dtype=np.int64), np.zeros(len(places), dtype=np.int64)
-    size[places], start[places] = sizes, np.cumsum(sizes) - sizes
-    flat = joined_runs(ids, start[numbers], size[numbers])
-    ends = np.r_[0, np.cumsum(size[numbers])][np.r_[0, np.cumsum(lengths)]]
-    texts = [flat[a:b].tobytes() for a, b in zip(ends, ends[1:], strict=False)]
-    return pa.table({"doc_id": pa.array(row["doc_ids"], pa.int64()), "ids": pa.array(texts, pa.binary())})
+    found: list[bytes] = []
+    while len(found) < len(lengths):
+        first, begin = len(found), int(ends[len(found)] - lengths[len(found)])
+        until = max(first + 1, int(np.searchsorted(ends, begin + WORDS_AT_ONCE, side="right")))
+        some = numbers[begin : ends[until - 1]]
+        flat = joined_runs(coded, start[some], size[some]).astype("<u4") - 1
+        edges = np.r_[0, np.cumsum(size[some], dtype=np.int64)][np.r_[begin, ends[first:until]] - begin]
+        found += [flat[a:b].tobytes() for a, b in zip(edges, edges[1:], strict=False)]
+    return pa.table({"doc_id": pa.array(row["doc_ids"], pa.int64()), "ids": pa.array(found, pa.binary())})
 
 
 def encode_documents(docs: DataFrame, vocabulary: WordVocabulary, batch_bytes: int = BATCH_BYTES) -> DataFrame:
@@ -140,6 +153,7 @@ def encode_documents(docs: DataFrame, vocabulary: WordVocabulary, batch_bytes: i
       text."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wide = vocabulary.size() >= 1 << 16
         last, last_ids = None, []
         for rows in batches:
             words = rows.column("word").dictionary_encode()
@@ -149,25 +163,25 @@ def encode_documents(docs: DataFrame, vocabulary: WordVocabulary, batch_bytes: i
             known = distinct[0] == last  # words are sorted: only the first can have come before
             found = [last_ids] * known + vocabulary.encode(distinct[known:])
             last, last_ids = distinct[-1], found[-1]
-            sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
-            ids = np.fromiter((i for word in found for i in word), dtype="<i4", count=int(sizes.sum()))
+            # Ids count from 1 here, and a 0 ends a word.
+            sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found)) + 1
+            ids = np.fromiter((i for word in found for i in (*(x + 1 for x in word), 0)), dtype="<u4" if wide else "<u2", count=int(sizes.sum()))
             starts = np.cumsum(sizes) - sizes
             owners = rows.column("batch").dictionary_encode()
             order = np.argsort(owners.indices.to_numpy(), kind="stable")
             edges = np.r_[0, np.cumsum(np.bincount(owners.indices.to_numpy(), minlength=len(owners.dictionary)))]
             places, numbers = rows.column("place").to_numpy()[order], words.indices.to_numpy()[order]
-            columns = {"batch": owners.dictionary, "places": [], "sizes": [], "ids": []}
+            columns = {"batch": owners.dictionary, "places": [], "ids": [], "wide": [wide] * len(owners.dictionary)}
             for a, b in zip(edges, edges[1:], strict=False):
                 some = numbers[a:b]
                 columns["places"].append(places[a:b].astype("<i4").tobytes())
-                columns["sizes"].append(sizes[some].astype("<i4").tobytes())
                 columns["ids"].append(joined_runs(ids, starts[some], sizes[some]).tobytes())
             yield pa.RecordBatch.from_pydict(columns)
 
     rows = docs.select("doc_id", "text")
-    words = rows.mapInArrow(lambda batches: _list_words(batches, batch_bytes), "batch string, place int, word string").repartition("word").sortWithinPartitions("word")
-    encoded = words.mapInArrow(encode, "batch string, places binary, sizes binary, ids binary")
-    listed = rows.mapInArrow(lambda batches: _list_documents(batches, batch_bytes), "batch string, doc_ids array<long>, lengths binary, numbers binary")
+    words = rows.mapInArrow(lambda batches: _list_words(batches, batch_bytes), "batch long, place int, word string").repartition("word").sortWithinPartitions("word")
+    encoded = words.mapInArrow(encode, "batch long, places binary, ids binary, wide boolean")
+    listed = rows.mapInArrow(lambda batches: _list_documents(batches, batch_bytes), "batch long, doc_ids array<long>, lengths binary, numbers binary")
     return listed.groupBy("batch").cogroup(encoded.groupBy("batch")).applyInArrow(_fill_in, "doc_id long, ids binary")
 
 
@@ -176,7 +190,7 @@ def decode_documents(encoded: DataFrame, vocabulary: WordVocabulary) -> DataFram
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = vocabulary.pieces()
-        for batch in batches:
+        for batch in in_slices(batches):
             texts = [pc.binary_join(pa.ListArray.from_arrays([0, len(ids) // 4], pieces.take(pa.array(np.frombuffer(ids, dtype="<i4")))), " ")[0] for ids in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("ids"), pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
 
