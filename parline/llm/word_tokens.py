@@ -30,6 +30,7 @@ from tokenizers import Tokenizer
 from parline.llm.packing import joined_runs
 from parline.llm.storage import in_slices
 
+SLICE = 1000  # documents split at once
 BATCH_BYTES = 48 << 20  # text that shares one word list; a longer document has its own
 WORDS_AT_ONCE = 1 << 18  # words replaced by their ids at once, unless one document has more
 # White space as Unicode defines it.  Arrow's own split also cuts at the separators 1C to 1F.
@@ -78,8 +79,8 @@ def split_words(texts: pa.Array) -> pa.ListArray:
     return pc.utf8_split_whitespace(texts)
 
 
-def _word_lists(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[int, pa.RecordBatch, pa.ListArray, pa.DictionaryArray]]:
-    """Batches of at most about ``size`` bytes of text with a key, their words, and these as numbers into their distinct words.
+def _word_lists(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[int, pa.Array, np.ndarray, np.ndarray, pa.Array]]:
+    """Batches of at most about ``size`` bytes of text: a key, the doc_ids, how many words each has, these as numbers, and the distinct words.
 
     The key is a hash of the task, the batch and the word list, so if a repeated
     task met other documents, the keys would no longer fit together."""
@@ -91,27 +92,36 @@ def _word_lists(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[
             if start == stop:
                 continue
             batch = whole.slice(start, stop - start)
-            words = split_words(pc.fill_null(batch.column("text"), ""))
-            numbered = words.flatten().dictionary_encode()
+            # Only a slice of the documents is held word by word; the lists of distinct words are then made one.
+            lengths, parts = [], []
+            for at in range(0, batch.num_rows, SLICE):
+                words = split_words(pc.fill_null(batch.column("text").slice(at, SLICE), ""))
+                lengths.append(pc.list_value_length(words).to_numpy(zero_copy_only=False).astype("<i4"))
+                parts.append(words.flatten().dictionary_encode())
+            joined = pa.chunked_array(parts).unify_dictionaries()
+            distinct, numbers = joined.chunk(0).dictionary, np.concatenate([part.indices.to_numpy() for part in joined.chunks])
+            del words, parts, joined
             mark = blake2b(f"{TaskContext.get().partitionId()} {n}".encode(), digest_size=8)
-            for buffer in numbered.dictionary.buffers()[1:]:
+            for buffer in distinct.buffers()[1:]:
                 mark.update(buffer or b"")
-            yield int.from_bytes(mark.digest(), "little", signed=True), batch, words, numbered
+            yield int.from_bytes(mark.digest(), "little", signed=True), batch.column("doc_id"), np.concatenate(lengths), numbers, distinct
+            pa.default_memory_pool().release_unused()
             n += 1
 
 
 def _list_words(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    for key, _, _, numbered in _word_lists(batches, size):
-        n = len(numbered.dictionary)
-        yield pa.RecordBatch.from_arrays([pa.array(np.full(n, key)), pa.array(np.arange(n, dtype=np.int32)), numbered.dictionary], names=["batch", "place", "word"])
+    for key, _, _, _, distinct in _word_lists(batches, size):
+        for at in range(0, len(distinct), 1 << 16):
+            some = distinct.slice(at, 1 << 16)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(some), key)), pa.array(np.arange(at, at + len(some), dtype=np.int32)), some], names=["batch", "place", "word"])
 
 
 def _list_documents(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    for key, batch, words, numbered in _word_lists(batches, size):
-        lengths = pc.list_value_length(words).to_numpy(zero_copy_only=False).astype("<i4").tobytes()
-        numbers = pa.compress(numbered.indices.to_numpy().astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), codec="zstd", asbytes=True)
-        ids = pa.array([batch.column("doc_id").to_pylist()], pa.list_(pa.int64()))
-        yield pa.RecordBatch.from_arrays([pa.array([key]), ids, pa.array([lengths]), pa.array([numbers])], names=["batch", "doc_ids", "lengths", "numbers"])
+    for key, doc_ids, lengths, numbers, _ in _word_lists(batches, size):
+        # Byte planes compress better: most of the upper ones are zero.
+        planes = pa.compress(np.ascontiguousarray(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T), codec="zstd", asbytes=True)
+        ids = pa.array([doc_ids.to_pylist()], pa.list_(pa.int64()))
+        yield pa.RecordBatch.from_arrays([pa.array([key]), ids, pa.array([lengths.tobytes()]), pa.array([planes])], names=["batch", "doc_ids", "lengths", "numbers"])
 
 
 def _fill_in(key: tuple, documents: pa.Table, words: pa.Table) -> pa.Table:
@@ -137,7 +147,9 @@ def _fill_in(key: tuple, documents: pa.Table, words: pa.Table) -> pa.Table:
         flat = joined_runs(coded, start[some], size[some]).astype("<u4") - 1
         edges = np.r_[0, np.cumsum(size[some], dtype=np.int64)][np.r_[begin, ends[first:until]] - begin]
         found += [flat[a:b].tobytes() for a, b in zip(edges, edges[1:], strict=False)]
-    return pa.table({"doc_id": pa.array(row["doc_ids"], pa.int64()), "ids": pa.array(found, pa.binary())})
+    result = pa.table({"doc_id": pa.array(row["doc_ids"], pa.int64()), "ids": pa.array(found, pa.binary())})
+    pa.default_memory_pool().release_unused()
+    return result
 
 
 def encode_documents(docs: DataFrame, vocabulary: WordVocabulary, batch_bytes: int = BATCH_BYTES) -> DataFrame:
