@@ -114,8 +114,8 @@ def team_label(players: Column | str, sep: str) -> Column:
 
 
 def country_code_from_flag(href: Column | str) -> Column:
-    """The 2-3 ASCII letters just before a final ``.png``, upper-cased."""
-    code = F.regexp_extract(_c(href), r"([A-Za-z]{2,3})\.png\z", 1)
+    """The 2-3 ASCII letters between a ``/`` and a final ``.png``, upper-cased."""
+    code = F.regexp_extract(_c(href), r"/([A-Za-z]{2,3})\.png\z", 1)
     return F.nullif(F.upper(code), F.lit(""))
 
 

@@ -178,7 +178,8 @@ def event_outcomes(triaged: DataFrame, verdicts: DataFrame, scheduled: DataFrame
     counted = triaged.filter(
         (F.col("feed") == "primary") & (F.col("endpoint") == "leaderboard") & F.col("verdict").isin("use", "fail")
     ).select("response_id", "run_id", "n", "org_id", "season_year", "event_id", "http_status", "body_valid", "verdict", "fetched_at")
-    checks = verdicts.select("response_id", "rule", "entries", "official")
+    # One verdict per response ID: a response that landed twice has the same body both times.
+    checks = verdicts.select("response_id", "rule", "entries", "official").dropDuplicates(["response_id"])
     names = scheduled.select(
         "org_id", "season_year", F.col("tournament_id").alias("event_id"), F.col("name").alias("sched_name")
     ).dropDuplicates(["org_id", "season_year", "event_id"])
@@ -220,7 +221,8 @@ def league_outcomes(triaged: DataFrame, verdicts: DataFrame) -> DataFrame:
         "response_id", "run_id", "n", "org_id", "season_year", "event_id", "http_status", "body_valid", "verdict",
         "fetched_at",
     )
-    j = counted.join(verdicts.select("response_id", "outcome", "rule", "competitors", "event_name", "ev"), "response_id", "left")
+    checks = verdicts.select("response_id", "outcome", "rule", "competitors", "event_name", "ev").dropDuplicates(["response_id"])
+    j = counted.join(checks, "response_id", "left")
     outcome = F.when(F.col("verdict") == "fail", F.lit("failed")).otherwise(F.coalesce("outcome", F.lit("failed")))
     http_error = F.when(
         F.col("http_status") != 200, F.format_string("HTTP %d from the event endpoint.", F.col("http_status"))

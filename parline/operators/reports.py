@@ -465,22 +465,19 @@ def country_codes(directory: DataFrame, identities: DataFrame, league_countries:
 
 
 def missing_assets(identities: DataFrame, tournaments: DataFrame, manifest: DataFrame) -> DataFrame:
-    """IDs with no ``available`` image in the cache manifest (columns
-    ``kind``, ``asset_id``, ``status``), with cached and missing counts per kind."""
-    ids = identities.select(F.lit("player").alias("kind"), F.col("player_id").alias("asset_id"),
-                            F.col("player_name").alias("name")).unionByName(
-        tournaments.select(F.lit("tournament").alias("kind"), F.col("tournament_id").alias("asset_id"),
-                           F.col("tournament_name").alias("name")).distinct()
-    )
-    ids = ids.groupBy("kind", "asset_id").agg(F.min("name").alias("name"))
-    available = manifest.filter(F.col("status") == "available").select("kind", "asset_id").distinct()
-    flagged = ids.join(available.withColumn("cached", F.lit(True)), ["kind", "asset_id"], "left")
-    counts = flagged.groupBy("kind").agg(
-        F.count_if(F.col("cached").isNotNull()).alias("cached"),
-        F.count_if(F.col("cached").isNull()).alias("missing"),
+    """Players and tournaments without an available image, with the number of
+    cached and missing ones per kind.
+
+    ``manifest`` is the log of the image cache: the newest row per ``kind`` and
+    ``asset_id`` counts (of rows written at once, the greatest status), so an
+    image that was lost again is missing. Tournaments go by tour and ID."""
+    ids = identities.select(F.lit("players").alias("kind"), F.col("player_id").alias("asset_id"), F.col("player_name").alias("name")).unionByName(
+        tournaments.select(F.lit("tournaments").alias("kind"), F.concat_ws("/", "org_id", "tournament_id").alias("asset_id"), F.col("tournament_name").alias("name"))
     )
-    missing = flagged.filter(F.col("cached").isNull()).drop("cached")
-    return missing.join(counts, "kind", "left").select("kind", "asset_id", "name", "cached", "missing")
+    state = manifest.groupBy("kind", "asset_id").agg(F.max_by("status", F.struct("checked_at", "status")).alias("status"))
+    flagged = ids.join(state, ["kind", "asset_id"], "left").withColumn("available", F.coalesce(F.col("status") == "available", F.lit(False)))
+    counts = flagged.groupBy("kind").agg(F.count_if("available").alias("cached"), F.count_if(~F.col("available")).alias("missing"))
+    return flagged.filter(~F.col("available")).join(counts, "kind").select("kind", "asset_id", "name", "cached", "missing")
 
 
 # --------------------------------------------------------------- rounds
@@ -492,7 +489,7 @@ def lowest_rounds(rr: DataFrame, pr: DataFrame, k: int = 15) -> DataFrame:
     order = [asc("score_to_par"), asc("strokes"), asc("raw_id"), asc("round_seq")]
     head = top_k(rr, order, k)
     names = _primary(pr).select("raw_id", "org_id", "player_name")
-    return F.broadcast(head).join(names, ["raw_id", "org_id"], "left").select(
+    return names.join(F.broadcast(head), ["raw_id", "org_id"]).select(
         "row_no", "org_id", "season_year", "tournament_id", "player_id", "player_name",
         "course_name", "round_no", "strokes", "score_to_par",
     )
@@ -673,39 +670,27 @@ EVENT_EXPORT_COLUMNS = [
 ]
 
 
-def event_export_rows(pr: DataFrame, tr: DataFrame, rr: DataFrame, lookup: DataFrame, key: dict) -> DataFrame:
+def event_export_rows(pr: DataFrame, tr: DataFrame, lookup: DataFrame, key: dict) -> DataFrame:
     """One event's leaderboard in export layout: players in leaderboard order,
-    or, for a team event, teams in team-leaderboard order."""
-    cond = (
-        (F.col("org_id") == key["org_id"])
-        & (F.col("season_year") == key["season_year"])
-        & (F.col("tournament_id") == key["tournament_id"])
-    )
-    players = pr.filter(cond)
-    board = event_leaderboard(players, rr.filter(cond)).join(
-        players.select(*EVENT_KEY, "player_id", "tournament_name", "event_end_date", "rounds_played", "player_status"),
-        EVENT_KEY + ["player_id"], "left",
-    ).join(lookup, "player_id", "left")
-    individual = board.select(
-        *EVENT_KEY, F.col("tournament_name").alias("tournament"), F.col("event_end_date").alias("date"),
-        F.lit("individual").alias("type"), F.col("player_name").alias("name"),
-        F.col("finish_position").alias("position"), "score_to_par", "score_text", "country",
-        "rounds_played", F.col("player_status").alias("status"), F.col("row_no"),
-    )
-    teams_tr = tr.filter(cond)
-    teams = team_leaderboard(teams_tr).join(
-        teams_tr.select(*EVENT_KEY, "team_id", "tournament_name", "event_end_date"), EVENT_KEY + ["team_id"], "left"
-    ).select(
-        *EVENT_KEY, F.col("tournament_name").alias("tournament"), F.col("event_end_date").alias("date"),
-        F.lit("team").alias("type"), F.col("team_name").alias("name"),
-        F.col("finish_position").alias("position"), "score_to_par", "score_text",
-        F.lit(None).cast("string").alias("country"), F.lit(None).cast("int").alias("rounds_played"),
-        F.lit(None).cast("string").alias("status"), F.col("row_no"),
-    )
-    # A team event is one with no player rows.
-    team_only = teams.join(players.select(*EVENT_KEY).distinct(), EVENT_KEY, "left_anti")
-    chosen = individual.unionByName(team_only)
-    return chosen.orderBy("type", "row_no").drop("row_no").select(*EVENT_EXPORT_COLUMNS)
+    or, for an event without player rows, teams in the order of their
+    positions. Every entry is one row, also where an ID is repeated or missing."""
+    chosen = F.lit(True)
+    for column, value in key.items():
+        chosen = chosen & F.col(column).eqNullSafe(F.lit(value))
+    players, teams = pr.filter(chosen), tr.filter(chosen)
+    board = players.join(lookup, "player_id", "left").select(
+        F.col("tournament_name").alias("tournament"), F.col("event_end_date").alias("date"), F.lit("individual").alias("type"),
+        F.col("player_name").alias("name"), F.col("finish_position").alias("position"), "score_to_par", "score_text", "country",
+        "rounds_played", F.col("player_status").alias("status"), F.col("finish_rank").cast("bigint").alias("_place"),
+        F.col("player_name").alias("_then"), F.col("player_id").alias("_last"),
+    )
+    sides = teams.join(players.select(F.lit(True).alias("_any")).limit(1), F.col("_any"), "left_anti").select(
+        F.col("tournament_name").alias("tournament"), F.col("event_end_date").alias("date"), F.lit("team").alias("type"),
+        X.team_label(F.col("players"), " / ").alias("name"), F.col("finish_position").alias("position"), "score_to_par", "score_text",
+        F.lit(None).cast("string").alias("country"), F.lit(None).cast("int").alias("rounds_played"), F.lit(None).cast("string").alias("status"),
+        X.position_number("finish_position").alias("_place"), F.lit(None).cast("string").alias("_then"), F.col("team_id").alias("_last"),
+    )
+    return board.unionByName(sides).orderBy(asc("_place"), asc("_then"), asc("_last")).select(*EVENT_EXPORT_COLUMNS)
 
 
 HISTORY_EXPORT_COLUMNS = [
@@ -713,12 +698,10 @@ HISTORY_EXPORT_COLUMNS = [
 ]
 
 
-def history_export_rows(pr: DataFrame, rr: DataFrame, org_id: str, player_id: str) -> DataFrame:
-    """One player's event history in export layout, by date."""
-    cond = (F.col("org_id") == org_id) & (F.col("player_id") == player_id)
-    mine = pr.filter(cond)
-    hist = player_history_rows(mine, rr.filter(cond))
-    return hist.orderBy("row_no").select(*HISTORY_EXPORT_COLUMNS)
+def history_export_rows(pr: DataFrame, org_id: str, player_id: str | None) -> DataFrame:
+    """One player's event history in export layout, newest first."""
+    mine = pr.filter((F.col("org_id") == org_id) & F.col("player_id").eqNullSafe(F.lit(player_id)))
+    return mine.orderBy(desc("event_end_date"), asc("season_year"), asc("tournament_id")).select(*HISTORY_EXPORT_COLUMNS)
 
 
 def player_form(pr: DataFrame, starts: int = 5) -> DataFrame:

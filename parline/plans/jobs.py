@@ -13,6 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parline.operators import adjusted, fields, golfers
 from parline.operators import health as H
 from parline.operators import ingest as I
 from parline.operators import quality as Q
@@ -194,15 +195,12 @@ def country_codes(spark: SparkSession, root: str) -> DataFrame:
     return R.country_codes(w.player_directory, ids, w.league_countries)
 
 
-def missing_assets(spark: SparkSession, root: str, manifest: DataFrame | None = None) -> DataFrame:
-    """IDs that still need an image. ``manifest`` lists cached images
-    (``kind``, ``asset_id``, ``status``); without one nothing is cached yet."""
+def missing_assets(spark: SparkSession, root: str) -> DataFrame:
+    """IDs that still need an image, by the image cache's log."""
     w = _wh(spark, root)
     ids = R.player_identities(w.primary_player_results, w.team_results)
     tours = R.tournament_identities(w.primary_player_results, w.team_results)
-    if manifest is None:
-        manifest = spark.createDataFrame([], "kind string, asset_id string, status string")
-    return R.missing_assets(ids, tours, manifest)
+    return R.missing_assets(ids, tours, w.tables["asset_manifest"])
 
 
 def lowest_rounds(spark: SparkSession, root: str, k: int = 15) -> DataFrame:
@@ -482,39 +480,41 @@ def export_standings_csv(
     return exports.read_csv(spark, path, R.STANDINGS_EXPORT_COLUMNS)
 
 
-def latest_event_key(w: Warehouse) -> dict:
-    """The most recent published event (a small lookup of one row)."""
-    cat = R.event_catalog(w.player_results, w.team_results)
-    row = cat.orderBy(F.col("event_end_date").desc_nulls_last(), "org_id", "season_year", "tournament_id").first()
-    return {"org_id": row["org_id"], "season_year": row["season_year"], "tournament_id": row["tournament_id"]}
+def latest_event_key(w: Warehouse, org_id: str = "1") -> dict:
+    """The latest event of a tour's newest season (a lookup of one row)."""
+    events = R.event_catalog(w.player_results, w.team_results).filter(F.col("org_id") == org_id)
+    order = [F.desc("season_year"), F.col("event_end_date").desc_nulls_last(), "tournament_name", "tournament_id"]
+    row = events.orderBy(*order).first()
+    return {c: row[c] if row else None for c in ("org_id", "season_year", "tournament_id")}
 
 
 def export_event_csv(
-    spark: SparkSession, root: str, org_id: str | None = None, season_year: str | None = None,
+    spark: SparkSession, root: str, org_id: str = "1", season_year: str | None = None,
     tournament_id: str | None = None, out: str | None = None, single_file: bool = False,
 ) -> DataFrame:
-    """One event's leaderboard as CSV; without a key, the latest event."""
+    """One event's leaderboard as CSV; without an event, the tour's latest."""
     w = _wh(spark, root)
     key = (
         {"org_id": org_id, "season_year": season_year, "tournament_id": tournament_id}
-        if tournament_id is not None else latest_event_key(w)
+        if tournament_id is not None else latest_event_key(w, org_id)
     )
-    rows = R.event_export_rows(w.player_results, w.team_results, w.round_results, _lookup(w), key)
+    rows = R.event_export_rows(w.player_results, w.team_results, _lookup(w), key)
     path = exports.export_csv(rows, out or session.new_run_dir(spark, "event_csv"), single_file)
     return exports.read_csv(spark, path, R.EVENT_EXPORT_COLUMNS)
 
 
 def export_history_csv(
-    spark: SparkSession, root: str, org_id: str | None = None, player_id: str | None = None,
+    spark: SparkSession, root: str, org_id: str = "1", player_id: str | None = None,
     out: str | None = None, single_file: bool = False,
 ) -> DataFrame:
-    """One player's history as CSV; without a key, the tour's standings leader."""
+    """One player's history as CSV; without a player, the best-placed one of
+    the first event of the tour's newest season."""
     w = _wh(spark, root)
     if player_id is None:
-        org_id = org_id or "1"
-        career = R.career_summary(w.player_results.filter(F.col("org_id") == org_id))
-        player_id = career.orderBy(*R.standings_order("wins", True)).first()["player_id"]
-    rows = R.history_export_rows(w.player_results, w.round_results, org_id, player_id)
+        order = [F.desc("season_year"), F.col("event_end_date").asc_nulls_last(), "tournament_id", F.col("finish_rank").asc_nulls_last(), "player_name", "player_id"]
+        first = w.player_results.filter(F.col("org_id") == org_id).orderBy(*order).first()
+        player_id = first["player_id"] if first else None
+    rows = R.history_export_rows(w.player_results, org_id, player_id)
     path = exports.export_csv(rows, out or session.new_run_dir(spark, "history_csv"), single_file)
     return exports.read_csv(spark, path, R.HISTORY_EXPORT_COLUMNS)
 
@@ -544,7 +544,7 @@ def backfill_primary_season(
     store = store or session.new_run_dir(spark, "store")
     return weekly.ingest_primary(
         spark, root, store, max_requests=max_requests, as_of=as_of, retry_failed=retry_failed,
-        limit=limit, org_id=org_id, season_year=season_year,
+        limit=limit, org_id=org_id, season_year=season_year, manual=True,
     )
 
 
@@ -553,6 +553,15 @@ def ingest_league_week(spark: SparkSession, root: str, store: str | None = None)
     return weekly.ingest_league(spark, root, store)
 
 
+def retry_league_events(
+    spark: SparkSession, root: str, leagues: tuple[str, ...] = ("eur", "liv", "ntw", "champions-tour"),
+    seasons: tuple[str, ...] = ("2026",), limit: int | None = None, store: str | None = None,
+) -> DataFrame:
+    """Manual backfill of secondary leagues and seasons that tries failed events again."""
+    store = store or session.new_run_dir(spark, "store")
+    return weekly.ingest_league(spark, root, store, leagues=leagues, seasons=seasons, limit=limit, manual=True)
+
+
 def load_directory_snapshot(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     store = store or session.new_run_dir(spark, "store")
     players, _ = weekly.load_directory_snapshot(spark, root, store)
@@ -578,3 +587,33 @@ def incremental_ingest(spark: SparkSession, root: str, store: str | None = None)
 def player_form(spark: SparkSession, root: str, starts: int = 5) -> DataFrame:
     """Recent form per tour and player over the last ranked starts."""
     return R.player_form(_wh(spark, root).player_results, starts)
+
+
+# ------------------------------------------------------------- comparisons
+
+
+def course_history(spark: SparkSession, root: str) -> DataFrame:
+    """How each course played in each season."""
+    w = _wh(spark, root)
+    return fields.course_history(w.player_results, w.round_results)
+
+
+def field_strength(spark: SparkSession, root: str, k: int = 50) -> DataFrame:
+    """Share of each event's field that stood among the tour's best before it."""
+    return fields.field_strength(_wh(spark, root).player_results, k)
+
+
+def adjusted_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Scoring averages adjusted for course, day and field."""
+    return adjusted.adjusted_scoring(_wh(spark, root).round_results)
+
+
+def player_links(spark: SparkSession, root: str) -> DataFrame:
+    """The same golfer's player IDs in both feeds."""
+    w = _wh(spark, root)
+    return golfers.player_links(w.player_results, R.country_lookup(w.league_countries, w.player_directory))
+
+
+def cross_tour_careers(spark: SparkSession, root: str) -> DataFrame:
+    """Career totals per golfer over all tours of both feeds."""
+    return golfers.cross_tour_careers(_wh(spark, root).player_results, player_links(spark, root))

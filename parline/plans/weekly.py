@@ -30,15 +30,25 @@ from parline.sources import versions
 from parline.sources.raw_store import RawStore
 
 RUN_PART = "run"
+MANUAL = "@"  # stands in the key of a run's rows between its ID and the backfill that loaded them
 PRIMARY_OUTPUT = ["org_id", "season_year", "tournament_id", "tournament_name", "status", "source_run_id", "row_count", "error"]
 LEAGUE_OUTPUT = ["league", "season_year", "event_id", "event_name", "status", "raw_id", "row_count", "error"]
 
 
-def _last_id(store: RawStore, table: str, earlier: list[str]) -> int:
+def _last_id(store: RawStore, table: str, earlier: list[str] | None) -> int:
     """The largest ID stored before a run."""
     return store.table(table, RUN_PART, earlier).agg(F.max("id")).first()[0] or 0
 
 
+def _seen_before(store: RawStore, table: str, earlier: list[str], call: str | None) -> list[str] | None:
+    """Keys whose rows a run takes as given: those of earlier weekly runs and of
+    every backfill. A backfill takes everything stored, so that it resumes
+    where the last one stopped and never loads an event again."""
+    if call:
+        return None
+    return [*earlier, *(k for k in store.appended_keys(table, RUN_PART) if MANUAL in k)]
+
+
 def derived_run_id(*cols: Column) -> Column:
     """A stable UUID-shaped ID from its inputs, so a replay reuses it."""
     h = F.sha2(F.concat_ws("/", *cols), 256)
@@ -111,10 +121,14 @@ def ingest_primary(
     spark: SparkSession, landed_root: str, store_root: str, max_requests: int = 10,
     as_of: dt.date | None = None, retry_failed: bool = False, limit: int | None = None,
     org_id: str | None = None, season_year: str | None = None,
-    responses: DataFrame | None = None, only_runs: set[str] | None = None,
+    responses: DataFrame | None = None, only_runs: set[str] | None = None, manual: bool = False,
 ) -> DataFrame:
     """Load pending primary events from the landed responses, run by run.
 
+    Rows of a weekly run are stored under its ID, so a replay replaces them by
+    equal ones. A ``manual`` backfill stores under a key of its own beside what
+    is there and hides none of it.
+
     ``responses`` replaces the landed table (an incremental load passes every
     response seen so far) and ``only_runs`` limits which runs are loaded; the
     checkpoints of all runs that started earlier still count. Returns the
@@ -127,12 +141,13 @@ def ingest_primary(
     staged = _stage_responses(spark, store, "primary", max_requests, where, responses)
     runs = _runs(spark, staged)
     loaded: list[str] = []
+    call = f"{MANUAL}{versions.stamp()}" if manual else None
     for i, run in enumerate(runs):
         if only_runs is not None and run.run_id not in only_runs:
             continue
         earlier = [r.run_id for r in runs[:i]]
-        _primary_run(spark, store, staged, run, earlier, as_of, retry_failed, limit, org_id, season_year)
-        loaded.append(run.run_id)
+        _primary_run(spark, store, staged, run, earlier, as_of, retry_failed, limit, org_id, season_year, call)
+        loaded.append(run.run_id + (call or ""))
     return _final_primary(store, loaded)
 
 
@@ -144,10 +159,12 @@ def _final_primary(store: RawStore, run_ids: list[str]) -> DataFrame:
 def _primary_run(
     spark: SparkSession, store: RawStore, staged: str, run: Run, earlier: list[str],
     as_of: dt.date | None, retry_failed: bool, limit: int | None, org_id: str | None, season_year: str | None,
+    call: str | None,
 ) -> None:
-    log = store.table("event_checkpoints", RUN_PART, earlier)
+    key = run.run_id + (call or "")
+    log = store.table("event_checkpoints", RUN_PART, _seen_before(store, "event_checkpoints", earlier, call))
     state = C.checkpoint_state(log)
-    fetches = store.table("schedule_fetches", RUN_PART, earlier)
+    fetches = store.table("schedule_fetches", RUN_PART, _seen_before(store, "schedule_fetches", earlier, call))
     # The run's outcomes feed three writes and are kept for the run's
     # duration; the responses themselves (large documents) are re-read.
     resp = _run_responses(spark, staged, run.run_id)
@@ -164,13 +181,13 @@ def _primary_run(
     ).drop("_k")
     first = first.withColumn(
         "source_run_id",
-        F.when(F.col("status") == "complete", derived_run_id(F.lit(run.run_id), *[F.col(c) for c in EVENT_KEY])),
+        F.when(F.col("status") == "complete", derived_run_id(F.lit(key), *[F.col(c) for c in EVENT_KEY])),
     ).persist()
 
     # Entries first, under the run's own folder.
     # Their IDs follow the largest stored one, in blocks of each event's size.
     entries = I.split_leaderboards(resp, first, scheduled)
-    last_id = _last_id(store, "result_rows", earlier)
+    last_id = _last_id(store, "result_rows", _seen_before(store, "result_rows", earlier, call))
     up_to = Window.orderBy("response_id").rowsBetween(Window.unboundedPreceding, -1)  # one row per event of the run
     before = F.coalesce(F.sum(F.col("row_count") + 1).over(up_to), F.lit(0))
     blocks = first.select("response_id", "source_run_id", "fetched_at", before.alias("before"))
@@ -183,7 +200,7 @@ def _primary_run(
             F.lit(',"schedule":'), F.coalesce(F.col("schedule"), F.lit("null")), F.lit("}"),
         ).alias("payload"),
     )
-    stored = store.append("result_rows", RUN_PART, run.run_id, raw)
+    stored = store.append("result_rows", RUN_PART, key, raw)
 
     # Verify stored entries per load before any checkpoint is written.
     counts = stored.groupBy("source_run_id").agg(F.count(F.lit(1)).alias("stored"))
@@ -198,10 +215,10 @@ def _primary_run(
         .otherwise(F.col("error")).alias("error"),
         F.col("fetched_at").alias("updated_at"),
     )
-    store.append("event_checkpoints", RUN_PART, run.run_id, ck)
+    store.append("event_checkpoints", RUN_PART, key, ck)
     if run.fetched_schedule:
         store.append(
-            "schedule_fetches", RUN_PART, run.run_id,
+            "schedule_fetches", RUN_PART, key,
             own_valid.select("org_id", "season_year", "fetched_at", F.col("body").alias("payload")),
         )
     first.unpersist()
@@ -213,33 +230,48 @@ def _primary_run(
 def ingest_league(
     spark: SparkSession, landed_root: str, store_root: str,
     responses: DataFrame | None = None, only_runs: set[str] | None = None,
+    leagues: tuple[str, ...] | None = None, seasons: tuple[str, ...] | None = None, limit: int | None = None,
+    manual: bool = False,
 ) -> DataFrame:
-    """Load pending secondary events from their listings, run by run."""
+    """Load pending secondary events from their listings, run by run.
+
+    A ``manual`` backfill also tries failed events again, at most ``limit`` per
+    league and season in each run, and stores under a key of its own."""
     session.prepare(spark)
     store = RawStore(spark, landed_root, store_root)
-    staged = _stage_responses(spark, store, "league", 10, None, responses)
+    where = None
+    if leagues is not None and seasons is not None:
+        where = F.col("org_id").isin(*leagues) & F.col("season_year").isin(*seasons)
+    staged = _stage_responses(spark, store, "league", 10, where, responses)
+    call = f"{MANUAL}{versions.stamp()}" if manual else None
     runs = _runs(spark, staged)
     done: list[str] = []
     for i, run in enumerate(runs):
         if only_runs is not None and run.run_id not in only_runs:
             continue
-        _league_run(spark, store, staged, run, [r.run_id for r in runs[:i]])
-        done.append(run.run_id)
+        _league_run(spark, store, staged, run, [r.run_id for r in runs[:i]], limit, call)
+        done.append(run.run_id + (call or ""))
     written = store.appended("league_checkpoints", RUN_PART, done)
     return C.league_checkpoint_state(written).select(*LEAGUE_OUTPUT)
 
 
-def _league_run(spark: SparkSession, store: RawStore, staged: str, run: Run, earlier: list[str]) -> None:
-    state = C.league_checkpoint_state(store.table("league_checkpoints", RUN_PART, earlier))
-    closed = state.filter(F.col("status").isin("complete", "failed")).select("league", "season_year", "event_id")
+def _league_run(
+    spark: SparkSession, store: RawStore, staged: str, run: Run, earlier: list[str], limit: int | None, call: str | None
+) -> None:
+    key = run.run_id + (call or "")
+    log = store.table("league_checkpoints", RUN_PART, _seen_before(store, "league_checkpoints", earlier, call))
+    done = ("complete",) if call else ("complete", "failed")
+    closed = C.league_checkpoint_state(log).filter(F.col("status").isin(*done)).select("league", "season_year", "event_id")
     resp = _run_responses(spark, staged, run.run_id)
     listed = I.league_event_ids(resp.filter(F.col("verdict") == "use")).filter(F.col("event_id").isNotNull())
     listed = listed.withColumn(
         "_k", F.row_number().over(Window.partitionBy("league", "season_year", "event_id").orderBy("n", "item_no"))
     ).filter(F.col("_k") == 1)
-    candidates = listed.join(closed, ["league", "season_year", "event_id"], "left_anti").select(
-        "league", "season_year", "event_id"
-    )
+    candidates = listed.join(closed, ["league", "season_year", "event_id"], "left_anti")
+    if limit is not None:
+        listing = Window.partitionBy("league", "season_year").orderBy("n", "item_no")
+        candidates = candidates.withColumn("_at", F.row_number().over(listing)).filter(F.col("_at") <= limit)
+    candidates = candidates.select("league", "season_year", "event_id")
     outcomes = I.league_outcomes(resp, I.validate_league_events(resp))
     first = outcomes.join(candidates, ["league", "season_year", "event_id"], "left_semi")
     first = first.withColumn(
@@ -248,12 +280,12 @@ def _league_run(spark: SparkSession, store: RawStore, staged: str, run: Run, ear
     complete = F.col("status") == "complete"
     # New IDs follow the largest stored one; one row per event of the run is numbered.
     number = F.row_number().over(Window.orderBy("response_id"))
-    first = first.withColumn("new_id", F.lit(_last_id(store, "league_boards", earlier)) + number).persist(StorageLevel.DISK_ONLY)
+    first = first.withColumn("new_id", F.lit(_last_id(store, "league_boards", _seen_before(store, "league_boards", earlier, call))) + number).persist(StorageLevel.DISK_ONLY)
     raw = first.filter(complete).select(
         F.col("new_id").alias("id"), "league", "season_year", "event_id",
         F.col("fetched_at").alias("ingested_at"), J.to_json(F.col("ev")).alias("payload"),
     )
-    stored = store.append("league_boards", RUN_PART, run.run_id, raw)
+    stored = store.append("league_boards", RUN_PART, key, raw)
     present = stored.select(F.col("id").alias("new_id"), F.lit(True).alias("stored"))
     checked = first.join(present, "new_id", "left")
     missing = complete & F.col("stored").isNull()
@@ -265,7 +297,7 @@ def _league_run(spark: SparkSession, store: RawStore, staged: str, run: Run, ear
         F.when(missing, F.lit("The raw event row was not stored.")).otherwise(F.col("error")).alias("error"),
         F.col("fetched_at").alias("updated_at"),
     )
-    store.append("league_checkpoints", RUN_PART, run.run_id, ck)
+    store.append("league_checkpoints", RUN_PART, key, ck)
     first.unpersist()
 
 
@@ -408,7 +440,8 @@ def weekly_run(
     steps: list[tuple[str, str, str]] = []
     primary = ingest_primary(spark, landed_root, store_root, retry_failed=retry_failed)
     counts = {r["status"]: r["n"] for r in primary.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
-    blocked = counts.get("failed", 0) + counts.get("deferred", 0)
+    newest = _newest_run_outcomes(spark, landed_root, store_root)
+    blocked = newest.get("failed", 0) + newest.get("deferred", 0)
     steps.append(("ingest_primary", "ok" if not blocked else "incomplete",
                   ", ".join(f"{k}={v}" for k, v in sorted(counts.items())) or "no events"))
     try:
@@ -429,6 +462,18 @@ def weekly_run(
     return spark.createDataFrame(steps, STEP_SCHEMA)
 
 
+def _newest_run_outcomes(spark: SparkSession, landed_root: str, store_root: str) -> dict[str, int]:
+    """Primary events per outcome in the run that started last; older failures
+    were that week's business and block nothing now."""
+    store = RawStore(spark, landed_root, store_root)
+    primary = store.table("landed_responses").filter(F.col("feed") == "primary")
+    newest = primary.groupBy("run_id").agg(F.min("fetched_at").alias("started")).orderBy(F.desc("started"), F.desc("run_id")).first()
+    if newest is None:
+        return {}
+    outcomes = C.checkpoint_state(store.appended("event_checkpoints", RUN_PART, [newest.run_id]))
+    return {r["status"]: r["n"] for r in outcomes.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
+
+
 STEP_SCHEMA = "step string, status string, detail string"
 
 

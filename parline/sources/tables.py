@@ -47,6 +47,8 @@ SCHEMAS: dict[str, T.StructType] = {
         ("org_id", S), ("season_year", S), ("event_id", S), ("http_status", I),
         ("quota_remaining", I), ("fetched_at", TS), ("body", S),
     ),
+    # Image cache log: one row per image and sync.
+    "asset_manifest": _schema(("kind", S), ("asset_id", S), ("name", S), ("status", S), ("path", S), ("checked_at", TS)),
 }
 
 
