@@ -22,9 +22,10 @@ from parline.operators import schedules as S
 from parline import session
 from parline.functions import sql as sqlf
 from parline.plans import weekly
-from parline.plans.warehouse import Warehouse
-from parline.sources import exports, published
-from parline.sources.tables import table_path
+from parline.operators.quarantine import version_changes
+from parline.plans.warehouse import Warehouse, landed_state
+from parline.sources import dashboard, exports, published, versions
+from parline.sources.tables import LandedTables, table_path
 from parline.streaming import ingest as stream_ingest
 from parline.streaming import logs, outcomes
 
@@ -617,3 +618,46 @@ def player_links(spark: SparkSession, root: str) -> DataFrame:
 def cross_tour_careers(spark: SparkSession, root: str) -> DataFrame:
     """Career totals per golfer over all tours of both feeds."""
     return golfers.cross_tour_careers(_wh(spark, root).player_results, player_links(spark, root))
+
+
+# ---------------------------------------------- publishing event by event
+
+
+def publish_with_quarantine(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Publish all events that pass the checks; one verdict per event."""
+    return published.publish_with_quarantine(_wh(spark, root), store or session.new_run_dir(spark, "analytics"))
+
+
+def dashboard_files(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Write the dashboard's files from the published version. With a ``store``
+    of its own the landed tables are published again only when they changed."""
+    store = store or session.new_run_dir(spark, "analytics")
+    landed = landed_state(spark, root)
+    if landed not in versions.list_dir(spark, f"{store}/_landed"):
+        publish_with_quarantine(spark, root, store)
+        versions.write_text(spark, f"{store}/_landed/{landed}", published.current_version(spark, store))
+    path = dashboard.write_dashboard_files(spark, store, _wh(spark, root).tables["schedule_fetches"])
+    return dashboard.dashboard_summary(spark, path)
+
+
+def published_changes(spark: SparkSession, root: str, since: dt.datetime | None = None, store: str | None = None) -> DataFrame:
+    """Player results added, removed or corrected since a given time, by default
+    in the week before the latest complete load.
+
+    The old version is built from the load logs as they stood then. Both versions
+    are written as published tables, and these are compared."""
+    w = _wh(spark, root)
+    store = store or session.new_run_dir(spark, "changes")
+    logs_read = {name: w.tables[name] for name in ("event_checkpoints", "league_checkpoints")}
+    if since is None:
+        writes = [log.filter(F.col("status") == "complete").select("updated_at") for log in logs_read.values()]
+        latest = writes[0].union(writes[1]).agg((F.max("updated_at") - F.expr("interval 7 days")).alias("since"))
+    else:
+        latest = spark.createDataFrame([(since,)], "since timestamp")
+    then = LandedTables(spark, root)
+    for name, log in logs_read.items():
+        then.override(name, log.join(F.broadcast(latest), F.col("updated_at") <= F.col("since")).drop("since"))
+    for name, tables in (("new", w), ("old", Warehouse(spark, then))):
+        published.write_tables({"player_results": tables.player_results}, f"{store}/{name}")
+    old, new = (published.read_version(spark, f"{store}/{name}")["player_results"] for name in ("old", "new"))
+    return version_changes(old, new)

@@ -8,6 +8,7 @@ a checked version of these tables.
 
 from __future__ import annotations
 
+import hashlib
 from functools import cached_property
 
 from pyspark import StorageLevel
@@ -40,6 +41,11 @@ def _signature(spark: SparkSession, root: str) -> tuple:
     return tuple(out)
 
 
+def landed_state(spark: SparkSession, root: str) -> str:
+    """A name for the present state of the landed tables; it changes with any of their files."""
+    return hashlib.sha256(repr(_signature(spark, root)).encode()).hexdigest()[:32]
+
+
 class Warehouse:
     """All derived tables of one folder of landed tables.
 

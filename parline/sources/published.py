@@ -17,9 +17,12 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parline.operators import quality as Q
+from parline.operators.model import EVENT_KEY
+from parline.operators.quarantine import event_verdicts
 from parline.sources import versions
 
 S, L, I, D, TS = T.StringType(), T.LongType(), T.IntegerType(), T.DateType(), T.TimestampType()
@@ -96,14 +99,13 @@ def read_version(spark: SparkSession, path: str) -> dict[str, DataFrame]:
     return out
 
 
-def publish_analytics(wh, root: str) -> PublishResult:
-    """Rebuild all analytics tables from raw into a new version under
-    ``root``, check the written files, and publish all or nothing."""
-    spark = wh.spark
+def _new_version() -> str:
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-    version = f"v={stamp}-{uuid.uuid4().hex[:8]}"
-    path = f"{root}/versions/{version}"
-    frames = {
+    return f"v={stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def _analytics_tables(wh) -> dict[str, DataFrame]:
+    return {
         "player_results": wh.player_results,
         "team_results": wh.team_results,
         "round_results": wh.round_results,
@@ -111,12 +113,24 @@ def publish_analytics(wh, root: str) -> PublishResult:
         "player_directory": wh.player_directory,
         "league_countries": wh.league_countries,
     }
+
+
+def write_tables(frames: dict[str, DataFrame], path: str) -> None:
+    """Write analytics tables into a version folder."""
     for name, df in frames.items():
         schema, parts = PUBLISHED[name]
         w = df.select(*schema.names).write.mode("errorifexists")
         if parts:
             w = w.partitionBy(*parts)
         w.parquet(f"{path}/{name}")
+
+
+def publish_analytics(wh, root: str) -> PublishResult:
+    """Rebuild all analytics tables from raw into a new version under
+    ``root``, check the written files, and publish all or nothing."""
+    spark, version = wh.spark, _new_version()
+    path = f"{root}/versions/{version}"
+    write_tables(_analytics_tables(wh), path)
     written = read_version(spark, path)
     checks = Q.quality_gate(
         wh.checkpoint_state, wh.league_checkpoint_state, wh.completed_entries,
@@ -134,6 +148,44 @@ def publish_analytics(wh, root: str) -> PublishResult:
     return PublishResult(version, path, not failing, failing, written)
 
 
+VERDICTS = "event_verdicts"
+VERDICT_SCHEMA = (
+    "org_id string, season_year string, tournament_id string, player_rows bigint, team_rows bigint, "
+    "failed_checks array<string>, published boolean"
+)
+
+
+def publish_with_quarantine(wh, root: str) -> DataFrame:
+    """Publish every event that passes its own checks as one new version, and
+    return the verdict on each event as stored with that version.
+
+    The rows of the other events go to the version's ``quarantine`` folder with
+    the checks that they failed. Readers see the new version once all of it is
+    written. If no event passes, the old version stays and an error is raised."""
+    spark, version = wh.spark, _new_version()
+    path = f"{root}/versions/{version}"
+    found = event_verdicts(
+        wh.checkpoint_state, wh.league_checkpoint_state, wh.completed_entries, wh.player_results, wh.team_results, wh.tables["league_boards"]
+    )
+    found.write.parquet(f"{path}/{VERDICTS}")
+    verdicts = read_verdicts(spark, path)
+    if verdicts.filter("published").isEmpty():
+        raise Q.QualityError({r["check"]: r["count"] for r in verdicts.select(F.explode("failed_checks").alias("check")).groupBy("check").count().collect()})
+    passing = verdicts.filter("published").select(*EVENT_KEY)
+    tables = _analytics_tables(wh)
+    write_tables({n: df.join(passing, EVENT_KEY, "left_semi") if set(EVENT_KEY) <= set(df.columns) else df for n, df in tables.items()}, path)
+    held = verdicts.filter("not published").select(*EVENT_KEY, "failed_checks")
+    for name in ("player_results", "team_results"):
+        tables[name].join(held, EVENT_KEY).write.parquet(f"{path}/quarantine/{name}")
+    versions.write_text(spark, f"{root}/{MARKERS}/{versions.stamp()}", version)
+    return verdicts
+
+
+def read_verdicts(spark: SparkSession, path: str) -> DataFrame:
+    """The verdicts on the events of one version folder."""
+    return spark.read.schema(VERDICT_SCHEMA).parquet(f"{path}/{VERDICTS}")
+
+
 def current_version(spark: SparkSession, root: str) -> str | None:
     """The version named by the newest publish marker."""
     for marker in sorted(versions.list_dir(spark, f"{root}/{MARKERS}"), reverse=True):
@@ -152,4 +204,4 @@ def read_published(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return read_version(spark, f"{root}/versions/{version}")
 
 
-__all__ = ["PUBLISHED", "PublishResult", "publish_analytics", "read_published", "read_version"]
+__all__ = ["PUBLISHED", "PublishResult", "publish_analytics", "publish_with_quarantine", "read_published", "read_version"]
