@@ -52,8 +52,8 @@ def test_key_exists_even_when_null(spark):
 
 
 def test_country_code_from_flag(spark):
-    hrefs = ["https://x.invalid/countries/500/den.png", "https://x.invalid/US.png", "https://x.invalid/a.png", None]
-    assert _col(spark, hrefs, X.country_code_from_flag) == ["DEN", "US", None, None]
+    hrefs = ["https://x.invalid/england.png", "https://x.invalid/countries/500/den.png", "https://x.invalid/US.png", "https://x.invalid/a.png", None]
+    assert _col(spark, hrefs, X.country_code_from_flag) == [None, "DEN", "US", None, None]
 
 
 def test_season_range_label(spark):
