@@ -8,26 +8,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Score relative to par from its text: E is 0, a signed 1-3 digit number is itself.
+# Score relative to par from its text: a number of up to three digits, E for 0.
 SCORE_TO_PAR_SQL = r"""
 CREATE OR REPLACE TEMPORARY FUNCTION score_to_par(value STRING) RETURNS INT
-RETURN CASE WHEN upper(trim(value)) = 'E' THEN 0
-            WHEN trim(value) RLIKE '^[+-]?[0-9]{1,3}\\z' THEN try_cast(trim(value) AS INT) END
+RETURN try_cast(regexp_extract(regexp_replace(trim(value), '^[Ee]\\z', '0'), '^[+-]?[0-9]{1,3}\\z', 0) AS INT)
 """
 
-# End date from the JSON text of an Extended JSON date in any of its four shapes.
+# End date of an event from its JSON text. The document is parsed once; its shape tells
+# whether it holds a written date or a number of milliseconds.
 EVENT_DATE_SQL = r"""
 CREATE OR REPLACE TEMPORARY FUNCTION event_date(value STRING) RETURNS DATE
-RETURN CASE
-  WHEN try_variant_get(try_parse_json(value), '$.$date.$numberLong', 'string') IS NOT NULL
-    THEN date_from_unix_date(CAST(floor(try_cast(try_variant_get(try_parse_json(value),
-         '$.$date.$numberLong', 'string') AS DECIMAL(20,0)) / 86400000) AS INT))
-  WHEN schema_of_variant(try_variant_get(try_parse_json(value), '$.$date')) IN ('BIGINT', 'DOUBLE')
-       OR schema_of_variant(try_variant_get(try_parse_json(value), '$.$date')) LIKE 'DECIMAL%'
-    THEN date_from_unix_date(CAST(floor(try_variant_get(try_parse_json(value), '$.$date',
-         'decimal(20,0)') / 86400000) AS INT))
-  ELSE try_to_date(substr(coalesce(try_variant_get(try_parse_json(value), '$.$date', 'string'),
-       try_variant_get(try_parse_json(value), '$', 'string')), 1, 10), 'yyyy-MM-dd') END
+RETURN element_at(transform(
+  transform(array(try_parse_json(value)), doc -> named_struct(
+    'written', schema_of_variant(doc) RLIKE '(^|: )STRING>?$',
+    'words', coalesce(try_variant_get(doc, '$.$date', 'string'), try_variant_get(doc, '$', 'string')),
+    'millis', coalesce(try_variant_get(doc, '$.$date.$numberLong', 'decimal(20,0)'), try_variant_get(doc, '$.$date', 'decimal(20,0)')))),
+  found -> if(found.written, try_to_date(left(found.words, 10), 'yyyy-MM-dd'),
+              date_from_unix_date(CAST(floor(found.millis / 86400000) AS INT)))), 1)
 """
 
 
@@ -47,7 +44,7 @@ def register_sql(spark: SparkSession, tables: dict[str, DataFrame]) -> list[str]
 # Season leaders across all tours, written against the registered views.
 SEASON_LEADERS_VIEW_SQL = """
 SELECT org_id, season_year, player_id,
-       min_by(player_name, named_struct('d', -unix_date(event_end_date), 't', tournament_id)) AS player_name,
+       min_by(player_name, named_struct('undated', event_end_date IS NULL, 'day', -unix_date(event_end_date), 'event', tournament_id)) AS player_name,
        count(*) AS events_played,
        count_if(finish_rank = 1) AS wins,
        count_if(finish_rank <= 10) AS top_10s
