@@ -9,7 +9,7 @@ the raw side is never shuffled for the gate in the first case.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parline.functions import json as J
@@ -308,27 +308,59 @@ def league_player_countries(results: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- directory
 
 
-def player_directory(raw_directory: DataFrame) -> DataFrame:
-    """Newest snapshot only (latest load, ties to the greatest row ID), then
-    the last row per player in it. Blank countries and codes become NULL."""
-    newest = raw_directory.agg(
-        F.max_by("source_run_id", F.struct("ingested_at", "id")).alias("source_run_id")
-    )
-    snap = raw_directory.join(F.broadcast(newest), "source_run_id", "left_semi")
-    rows = J.with_parsed(snap.select("id", "ingested_at", "payload"), "payload").select(
-        "id", "ingested_at",
+def directory_snapshots(raw_directory: DataFrame) -> DataFrame:
+    """Players of every directory snapshot, the last row per player in each.
+    Blank countries and codes become NULL."""
+    rows = J.with_parsed(raw_directory.select("source_run_id", "id", "ingested_at", "payload"), "payload").select(
+        "source_run_id", "id", "ingested_at",
         J.text(F.col("v"), "$.id").alias("player_id"),
         J.text(F.col("v"), "$.displayName").alias("display_name"),
         J.text(F.col("v"), "$.country").alias("country"),
         J.text(F.col("v"), "$.countryFlag").alias("country_flag"),
     )
-    last = rows.groupBy("player_id").agg(
+    last = rows.groupBy("source_run_id", "player_id").agg(
         F.max_by(F.struct("display_name", "country", "country_flag", "ingested_at"), "id").alias("w")
     )
     return last.select(
+        "source_run_id",
         "player_id",
         F.col("w.display_name").alias("display_name"),
         F.nullif(F.trim(F.col("w.country")), F.lit("")).alias("country"),
         X.country_code_from_directory(F.col("w.country_flag")).alias("country_code"),
         F.col("w.ingested_at").alias("ingested_at"),
     )
+
+
+def player_directory(raw_directory: DataFrame) -> DataFrame:
+    """Players of the newest snapshot only (latest load, ties to the greatest row ID)."""
+    newest = raw_directory.agg(
+        F.max_by("source_run_id", F.struct("ingested_at", "id")).alias("source_run_id")
+    )
+    snap = raw_directory.join(F.broadcast(newest), "source_run_id", "left_semi")
+    return directory_snapshots(snap).drop("source_run_id")
+
+
+def directory_history(raw_directory: DataFrame) -> DataFrame:
+    """How long the directory listed each player with the same name and country,
+    and the last known country of players without one.
+
+    A period ends when a snapshot lacks the player or has other values."""
+    # One row per snapshot, so numbering them in one task stays small.
+    order = Window.orderBy("taken")
+    taken = raw_directory.groupBy("source_run_id").agg(F.max(F.struct("ingested_at", "id")).alias("taken")).select(
+        "source_run_id", F.col("taken.ingested_at").alias("taken_at"), F.row_number().over(order).alias("no"),
+        F.lead("taken.ingested_at").over(order).alias("next_at"),
+    )
+    shown = F.struct("display_name", "country", "country_code")
+    by_player = Window.partitionBy("player_id").orderBy("no")
+    goes_on = (F.lag("no").over(by_player) == F.col("no") - 1) & F.lag("shown").over(by_player).eqNullSafe(F.col("shown"))
+    listed = directory_snapshots(raw_directory).withColumn("shown", shown).join(taken, "source_run_id")
+    numbered = listed.withColumn("starts", F.when(goes_on, 0).otherwise(1)).withColumn("period", F.sum("starts").over(by_player))
+    periods = numbered.groupBy("player_id", "period").agg(
+        F.min_by("source_run_id", "no").alias("source_run_id"), F.min_by("shown", "no").alias("shown"),
+        F.min("taken_at").alias("valid_from"), F.max_by("next_at", "no").alias("valid_to"),
+    )
+    so_far = Window.partitionBy("player_id").orderBy("period")
+    return periods.select(
+        "player_id", "source_run_id", "shown.*", "valid_from", "valid_to", F.last("shown.country", ignorenulls=True).over(so_far).alias("known_country")
+    )

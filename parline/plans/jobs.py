@@ -13,9 +13,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parline.operators import adjusted, fields, golfers
+from parline.operators import adjusted, fields, golfers, standings
 from parline.operators import health as H
 from parline.operators import ingest as I
+from parline.operators import model as M
 from parline.operators import quality as Q
 from parline.operators import reports as R
 from parline.operators import schedules as S
@@ -620,6 +621,22 @@ def cross_tour_careers(spark: SparkSession, root: str) -> DataFrame:
     return golfers.cross_tour_careers(_wh(spark, root).player_results, player_links(spark, root))
 
 
+def round_standings(spark: SparkSession, root: str) -> DataFrame:
+    """Standings of every primary event after each round."""
+    w = _wh(spark, root)
+    return standings.round_standings(w.completed_entries, w.event_meta)
+
+
+def head_to_head(spark: SparkSession, root: str) -> DataFrame:
+    """Any two players of a tour over the events that both played."""
+    return standings.head_to_head(_wh(spark, root).player_results)
+
+
+def directory_history(spark: SparkSession, root: str) -> DataFrame:
+    """Names and countries of every player over all directory snapshots."""
+    return M.directory_history(_wh(spark, root).tables["directory_rows"])
+
+
 # ---------------------------------------------- publishing event by event
 
 
