@@ -657,14 +657,10 @@ def dashboard_files(spark: SparkSession, root: str, store: str | None = None) ->
     return dashboard.dashboard_summary(spark, path)
 
 
-def published_changes(spark: SparkSession, root: str, since: dt.datetime | None = None, store: str | None = None) -> DataFrame:
-    """Player results added, removed or corrected since a given time, by default
-    in the week before the latest complete load.
-
-    The old version is built from the load logs as they stood then. Both versions
-    are written as published tables, and these are compared."""
+def _loaded_until(spark: SparkSession, root: str, since: dt.datetime | None) -> Warehouse:
+    """The warehouse by the load logs as they stood at ``since``, by default a
+    week before the latest complete load."""
     w = _wh(spark, root)
-    store = store or session.new_run_dir(spark, "changes")
     logs_read = {name: w.tables[name] for name in ("event_checkpoints", "league_checkpoints")}
     if since is None:
         writes = [log.filter(F.col("status") == "complete").select("updated_at") for log in logs_read.values()]
@@ -674,7 +670,31 @@ def published_changes(spark: SparkSession, root: str, since: dt.datetime | None
     then = LandedTables(spark, root)
     for name, log in logs_read.items():
         then.override(name, log.join(F.broadcast(latest), F.col("updated_at") <= F.col("since")).drop("since"))
-    for name, tables in (("new", w), ("old", Warehouse(spark, then))):
+    return Warehouse(spark, then)
+
+
+def published_changes(spark: SparkSession, root: str, since: dt.datetime | None = None, store: str | None = None) -> DataFrame:
+    """Player results added, removed or corrected since a given time, by default
+    in the week before the latest complete load.
+
+    The old version is built from the load logs as they stood then. Both versions
+    are written as published tables, and these are compared."""
+    store = store or session.new_run_dir(spark, "changes")
+    for name, tables in (("new", _wh(spark, root)), ("old", _loaded_until(spark, root, since))):
         published.write_tables({"player_results": tables.player_results}, f"{store}/{name}")
     old, new = (published.read_version(spark, f"{store}/{name}")["player_results"] for name in ("old", "new"))
     return version_changes(old, new)
+
+
+def publish_changed_events(spark: SparkSession, root: str, since: dt.datetime | None = None, store: str | None = None) -> DataFrame:
+    """Bring the published version up to date, rebuilding only events whose load changed.
+
+    A store without a version first gets the one that the load logs gave at
+    ``since``, by default a week before the latest complete load."""
+    store = store or session.new_run_dir(spark, "analytics")
+    if published.current_version(spark, store) is None:
+        try:
+            published.publish_with_quarantine(_loaded_until(spark, root, since), store)
+        except Q.QualityError:
+            pass  # No event passed by then, so all are new.
+    return published.publish_changed_events(_wh(spark, root), store)

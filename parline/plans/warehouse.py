@@ -13,6 +13,7 @@ from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parline import session
 from parline.operators import checkpoints as C
@@ -89,6 +90,18 @@ class Warehouse:
             df.unpersist()
         self._persisted.clear()
 
+    def narrowed(self, loads: DataFrame) -> "Warehouse":
+        """A warehouse of the events in ``loads`` alone, with the whole directory. Entries of other loads
+        are left out before their documents are parsed."""
+        tables = LandedTables(self.spark, self.tables.root)
+        tables.override("event_checkpoints", self.checkpoint_state.join(loads.select(*M.EVENT_KEY), M.EVENT_KEY, "left_semi"))
+        league_key = [F.col(c).alias(k) for c, k in zip(M.EVENT_KEY, C.LEAGUE_KEY)]
+        tables.override("league_checkpoints", self.league_checkpoint_state.join(loads.select(*league_key), list(C.LEAGUE_KEY), "left_semi"))
+        tables.override("result_rows", self.tables["result_rows"].join(loads.select("source_run_id"), "source_run_id", "left_semi"))
+        tables.override("league_boards", self.tables["league_boards"].join(loads.select(F.col("raw_id").alias("id")), "id", "left_semi"))
+        tables.override("directory_rows", self.tables["directory_rows"])
+        return Warehouse(self.spark, tables, self.persist)
+
     # ---------------------------------------------------------------- logs
     @cached_property
     def checkpoint_state(self) -> DataFrame:

@@ -42,6 +42,43 @@ def test_one_bad_event_does_not_hold_back_the_other(spark, tmp_path):
     assert published.current_version(spark, store) == version
 
 
+def test_only_changed_events_are_published_again(spark, tmp_path):
+    store, later = str(tmp_path), B.T0 + dt.timedelta(days=1)
+    flag = {"alt": "Peru", "href": "/per.png"}
+
+    def board(i, event, country):
+        athlete = {"id": "9", "displayName": "Cy", "flag": country}
+        body = {"id": event, "name": "Cup", "endDate": "2026-01-18", "competitions": [{"competitors": [{"athlete": athlete, "score": {"displayValue": "E"}}]}]}
+        return (i, "eur", "2026", event, B.T0, json.dumps(body))
+
+    def entry(i, tid, run, total="-3"):
+        return B.raw(i, B.player_payload(str(i), "Ana", "Lee", "1", total, tid=tid), run=run)
+
+    rows = [entry(1, "001", "a"), entry(2, "002", "b"), entry(3, "003", "c", "??"), entry(4, "004", "d"), entry(5, "002", "e"), entry(6, "005", "f"), entry(7, "006", "g", "??")]
+    boards = [board(1, "x", flag), board(2, "y", {"alt": "Chad", "href": "/cha.png"})]
+    first = [B.checkpoint(tid=t, run=r) for t, r in (("001", "a"), ("002", "b"), ("003", "c"), ("004", "d"))]
+    then = [B.checkpoint(tid="002", run="e", when=later), B.checkpoint(tid="004", status="failed", when=later), B.checkpoint(tid="005", run="f", when=later),
+            B.checkpoint(tid="006", run="g", when=later), first[0]]
+    logged = [("eur", "2026", e, "Cup", "complete", i, 1, None, B.T0) for i, e in ((1, "x"), (2, "y"))]
+    common = {"result_rows": rows, "league_boards": boards}
+    published.publish_with_quarantine(B.warehouse(spark, event_checkpoints=first, league_checkpoints=logged[:1], **common), store)
+    now = B.warehouse(spark, event_checkpoints=first + then, league_checkpoints=logged, **common)
+    found = {r.tournament_id: tuple(r)[3:] for r in published.publish_changed_events(now, store).collect()}
+    assert found == {"001": ("carried", 1, 0), "002": ("rebuilt", 1, 0), "004": ("removed", 0, 0), "005": ("added", 1, 0), "x": ("carried", 1, 0), "y": ("added", 1, 0)}
+
+    def contents(root):
+        path = f"{root}/versions/{published.current_version(spark, root)}"
+        kept = {**published.read_version(spark, path), "held": published.read_quarantine(spark, path), "verdicts": published.read_verdicts(spark, path)}
+        return {name: sorted(map(str, df.collect())) for name, df in kept.items()}
+
+    published.publish_with_quarantine(now, f"{store}/whole")
+    assert contents(store) == contents(f"{store}/whole")
+    own = spark.read.parquet(f"{store}/versions/{published.current_version(spark, store)}/player_results")
+    assert {r.tournament_id for r in own.collect()} == {"002", "005", "y"}
+    assert {r.action for r in published.publish_changed_events(now, store).collect()} == {"carried"}
+    assert contents(store) == contents(f"{store}/whole")
+
+
 def test_dashboard_files_are_written_once_per_version(spark, tmp_path):
     store = str(tmp_path)
     wh = two_events(spark)
