@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parline.operators import adjusted, fields, golfers, standings
+from parline.operators import adjusted, fields, forecast, golfers, standings
 from parline.operators import health as H
 from parline.operators import ingest as I
 from parline.operators import model as M
@@ -632,6 +632,23 @@ def head_to_head(spark: SparkSession, root: str) -> DataFrame:
     return standings.head_to_head(_wh(spark, root).player_results)
 
 
+def cut_forecast(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Forecasts of who makes the cut, for each tour's newest season.
+
+    Keeps under ``store`` the forecasts of all seasons, what was learned
+    (``ratings`` and ``tours``, for new entry lists) and the ``errors`` beside
+    those of the plain share of made cuts."""
+    w, store = _wh(spark, root), store or session.new_run_dir(spark, "cut_forecast")
+    results = forecast.rated_results(w.primary_player_results, w.round_results, w.event_meta)
+    forecast.past_forecasts(results).write.parquet(f"{store}/forecasts")
+    past = spark.read.parquet(f"{store}/forecasts")
+    ratings, tours = forecast.learned(results, past)
+    for name, table in (("ratings", ratings), ("tours", tours), ("errors", forecast.forecast_errors(past))):
+        table.write.parquet(f"{store}/{name}")
+    newest = w.primary_player_results.groupBy("org_id").agg(F.max("season_year").alias("season_year"))
+    return past.join(newest, ["org_id", "season_year"], "left_semi").select(*M.EVENT_KEY, "player_id", "earlier_starts", "probability", "made_cut")
+
+
 def directory_history(spark: SparkSession, root: str) -> DataFrame:
     """Names and countries of every player over all directory snapshots."""
     return M.directory_history(_wh(spark, root).tables["directory_rows"])
