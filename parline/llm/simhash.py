@@ -101,7 +101,8 @@ def close_pairs(nodes: DataFrame, max_bits: int) -> DataFrame:
     at_home = sent.select("side", F.element_at("anchors", 1).alias("anchor"), F.col("node").alias("a"), F.col("fp").alias("fp_a"))
     visiting = sent.select("side", F.explode("anchors").alias("anchor"), F.col("node").alias("b"), F.col("fp").alias("fp_b"))
     close = (F.col("a") < F.col("b")) & (F.bit_count(F.col("fp_a").bitwiseXOR(F.col("fp_b"))) <= max_bits)
-    return at_home.join(visiting, ["side", "anchor"]).filter(close).select("a", "b")
+    # The planner does not count the rows that explode adds and would send them all to every worker, through the driver.
+    return at_home.join(visiting.hint("merge"), ["side", "anchor"]).filter(close).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:

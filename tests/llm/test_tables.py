@@ -46,6 +46,11 @@ def test_anchors_find_every_close_pair(spark):
     assert found == {(i, j) for j in range(len(ordered)) for i in range(j) if (ordered[i] ^ ordered[j]).bit_count() <= 2}
 
 
+def test_close_pairs_send_no_table_through_the_driver(spark):
+    pairs = close_pairs(spark.createDataFrame([(1, 1), (2, 3)], "node long, fp long"), 2)
+    assert "BroadcastHashJoin" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_representatives_of_odd_documents(spark):
     rows = [(1, "a b c d", 5), (2, "A b\nc d", 6), (3, None, 7), (4, "", 8), (4, "", 8), (5, "other words here now", 9)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, text_hash int")
