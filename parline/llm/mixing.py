@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parline.llm.storage import materialise
-from parline.llm.topics import describe, fit_topics
+from parline.llm.topics import describe, fit_topics, vocabularies
 
 MARGINS = ("source", "lang", "topic")
 GRID = ("lang", "topic")  # margins with few values: languages, and topics as many as were asked for
@@ -205,7 +205,8 @@ def _draw(seed: int) -> Column:
 
 def _mix(docs: DataFrame, n_topics: int = 6, temperature: float = 0.7, budget: float = 0.5, seed: int = 11) -> DataFrame:
     """:func:`mix` with the hash ``draw`` that decided about each document."""
-    described = materialise(describe(docs.withColumn("draw", _draw(seed)), fit_topics(docs, n_topics)), "described")
+    words = vocabularies(docs.select("doc_id", "source", "lang", "text", _draw(seed).alias("draw")))
+    described = materialise(describe(words, fit_topics(words, n_topics)), "described")
     cells = materialise(described.groupBy(*MARGINS).agg(F.sum("n_tokens").alias("tokens")).filter("tokens > 0"), "cells")
     fitted = rake(cells, {m: tempered_targets(cells, m, temperature) for m in MARGINS}, budget).cells.select(
         *(F.col(m).alias(f"cell_{m}") for m in MARGINS), (F.col("expected") / F.col("tokens")).alias("p")

@@ -206,6 +206,18 @@ def test_language_means_cover_every_document(spark, monkeypatch):
     assert np.allclose(found.means["en"], np.mean([topics.vocabulary(t)[1] for _, t, lang in rows if lang == "en"], axis=0))
 
 
+def test_topic_centres_cover_every_document(spark, monkeypatch):
+    monkeypatch.setattr(topics, "SAMPLE", 20)
+    # Made-up texts of two kinds.
+    texts = [f"{'fish sea boat' if i % 2 else 'corn field barn'} {i}" for i in range(400)]
+    found = topics.fit_topics(spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string"), 2)
+    points = np.array([topics.vocabulary(t)[1] for t in texts]) - found.means["en"]
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    nearest = (points @ found.centres.T).argmax(axis=1)
+    sums = np.array([points[nearest == i].sum(axis=0) for i in range(2)])
+    assert np.allclose(found.centres, sums / np.linalg.norm(sums, axis=1, keepdims=True), atol=1e-6)
+
+
 def test_long_dialogues_join_for_every_participant(spark):
     # A made-up dialogue with sparse turns, in which one speaker says a single thing.
     said = [(0, "system", "Be kind."), (100, "cy", "Hi")] + [(100 * i, "ann" if i % 2 else "bob", f"line {i}") for i in range(2, 150)]
