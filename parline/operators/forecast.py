@@ -43,7 +43,8 @@ def rated_results(pr: DataFrame, rr: DataFrame, meta: DataFrame) -> DataFrame:
     ``has_cut`` and ``made_cut``. Events won by points give no edge."""
     strokes = meta.filter(~F.col("format").eqNullSafe("stableford")).select(*EVENT_KEY)
     scored = rr.join(strokes, EVENT_KEY, "left_semi").groupBy("raw_id").agg(F.avg("score_to_par").alias("score"))
-    rows = pr.join(scored, "raw_id", "left")
+    # Sizes of rows taken from cached entries are guessed too small, so the planner would send every score through the driver.
+    rows = pr.join(scored.hint("merge"), "raw_id", "left")
     events = rows.groupBy(*EVENT_KEY).agg(F.avg("score").alias("field_score"), (F.count_if(F.col("finish_position") == "CUT") > 0).alias("has_cut"))
     made = F.coalesce(F.col("player_status") == "complete", F.lit(False))
     return rows.join(events, EVENT_KEY).select(
@@ -76,7 +77,7 @@ def past_forecasts(results: DataFrame) -> DataFrame:
     form = _sums_before(_player_sums(results, "event_end_date"), ["org_id", "player_id"], PLAYER_SUMS)
     form = form.select("org_id", F.col("player_id").alias("form_id"), "event_end_date", F.col("starts").alias("earlier_starts"), _rating(F.col("edge"), F.col("measured")).alias("rating"))
     entries = results.filter("has_cut").drop("edge").alias("r").join(
-        form.alias("f"),
+        form.hint("merge").alias("f"),
         (F.col("r.org_id") == F.col("f.org_id")) & (F.col("r.event_end_date") == F.col("f.event_end_date")) & F.col("r.player_id").eqNullSafe(F.col("form_id")),
         "left",
     ).select("r.*", F.coalesce("earlier_starts", F.lit(0)).alias("earlier_starts"), F.coalesce("rating", F.lit(0.0)).alias("rating"))

@@ -44,3 +44,13 @@ def test_forecasts_learn_from_earlier_events_alone(spark):
     entries = spark.createDataFrame([("1", "2027", "next", p) for p in ("1", "59", "new")], "org_id string, season_year string, tournament_id string, player_id string")
     coming = {r.player_id: r.probability for r in forecast.forecast_entries(entries, *forecast.learned(results, past)).collect()}
     assert 0 <= coming["1"] < coming["new"] < coming["59"] <= 1
+
+
+def test_scores_do_not_go_through_the_driver(spark):
+    keys = "org_id string, season_year string, tournament_id string"
+    results = spark.createDataFrame([("1", "2026", "a", "7", dt.date(2026, 1, 1), "1", "complete", 5)], f"{keys}, player_id string, event_end_date date, finish_position string, player_status string, raw_id long")
+    rounds = spark.createDataFrame([("1", "2026", "a", 5, -2)], f"{keys}, raw_id long, score_to_par int")
+    meta = spark.createDataFrame([("1", "2026", "a", "stroke")], f"{keys}, format string")
+    rated = forecast.rated_results(results, rounds, meta)
+    assert "BroadcastHashJoin [raw_id" not in rated._jdf.queryExecution().executedPlan().toString()
+    assert [(r.made_cut, r.edge) for r in rated.collect()] == [(True, 0.0)]
