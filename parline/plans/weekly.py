@@ -103,18 +103,39 @@ def _run_responses(spark: SparkSession, staged: str, run_id: str) -> DataFrame:
 # ----------------------------------------------------------------- primary
 
 
-def _run_schedule(run: DataFrame, fetches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The run's own valid schedule per tour and season, else the current one."""
-    docs = run.filter((F.col("endpoint") == "schedule") & (F.col("verdict") == "use")).select(
-        F.lit("response").alias("source"), "response_id", "org_id", "season_year", "fetched_at", "body", "v"
+def _run_schedules(resp: DataFrame, fetches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The scheduled events that each run goes by, for the tours and seasons
+    it asked for, and all valid schedules that the runs fetched.
+
+    A run's own valid schedule counts first, else the current one among those
+    stored before and those that earlier runs fetched."""
+    docs = resp.filter((F.col("endpoint") == "schedule") & (F.col("verdict") == "use")).select(
+        F.lit("response").alias("source"), "response_id", "org_id", "season_year", "fetched_at", "body", "v", "run_id"
     )
-    own_valid = S.validate_schedules(docs).filter(F.col("rule").isNull())
-    own = own_valid.groupBy("org_id", "season_year").agg(
-        F.max_by("body", F.struct("fetched_at", "response_id")).alias("body")
-    )
-    current = S.current_schedules(S.validate_schedules(S.schedule_documents(fetches, None)))
-    bodies = own.unionByName(current.join(own.select("org_id", "season_year"), ["org_id", "season_year"], "left_anti"))
-    return S.scheduled_events(bodies, keep_event=True), own_valid
+    numbers = resp.select("run_id", "run_no").distinct()
+    own_valid = S.validate_schedules(docs).filter(F.col("rule").isNull()).join(numbers, "run_id")
+    key = ["org_id", "season_year"]
+    stored = S.validate_schedules(S.schedule_documents(fetches, None)).filter(F.col("rule").isNull())
+    newest = F.max(F.struct("fetched_at", "body")).alias("newest")
+    known = stored.groupBy(*key).agg(newest).withColumn("run_no", F.lit(-1)).unionByName(own_valid.groupBy(*key, "run_no").agg(newest))
+    own = own_valid.groupBy("run_no", *key).agg(F.max_by("body", F.struct("fetched_at", "response_id")).alias("own"))
+    asked = resp.filter(F.col("endpoint") == "leaderboard").select("run_id", "run_no", *key).distinct()
+    earlier = Window.partitionBy(*key).orderBy("run_no").rangeBetween(Window.unboundedPreceding, -1)
+    both = asked.unionByName(known, allowMissingColumns=True).withColumn("newest", F.max("newest").over(earlier)).filter(F.col("run_id").isNotNull())
+    bodies = both.join(own, ["run_no", *key], "left").select("run_id", *key, F.coalesce("own", "newest.body").alias("body"))
+    return S.scheduled_events(bodies.filter(F.col("body").isNotNull()), keep_event=True), own_valid
+
+
+def _stretches(runs: list[Run], only: set[str] | None, alone: bool) -> list[tuple[int, int]]:
+    """First and last + 1 place of the runs to load, those in a row together unless ``alone``."""
+    out: list[tuple[int, int]] = []
+    for i, run in enumerate(runs):
+        if only is None or run.run_id in only:
+            if out and out[-1][1] == i and not alone:
+                out[-1] = (out[-1][0], i + 1)
+            else:
+                out.append((i, i + 1))
+    return out
 
 
 def ingest_primary(
@@ -123,7 +144,7 @@ def ingest_primary(
     org_id: str | None = None, season_year: str | None = None,
     responses: DataFrame | None = None, only_runs: set[str] | None = None, manual: bool = False,
 ) -> DataFrame:
-    """Load pending primary events from the landed responses, run by run.
+    """Load pending primary events from the landed responses, as if run by run.
 
     Rows of a weekly run are stored under its ID, so a replay replaces them by
     equal ones. A ``manual`` backfill stores under a key of its own beside what
@@ -142,12 +163,11 @@ def ingest_primary(
     runs = _runs(spark, staged)
     loaded: list[str] = []
     call = f"{MANUAL}{versions.stamp()}" if manual else None
-    for i, run in enumerate(runs):
-        if only_runs is not None and run.run_id not in only_runs:
-            continue
-        earlier = [r.run_id for r in runs[:i]]
-        _primary_run(spark, store, staged, run, earlier, as_of, retry_failed, limit, org_id, season_year, call)
-        loaded.append(run.run_id + (call or ""))
+    # What a run may load under a limit depends on all that the runs before it loaded.
+    for start, end in _stretches(runs, only_runs, alone=limit is not None):
+        earlier = [r.run_id for r in runs[:start]]
+        _primary_runs(spark, store, staged, runs[start:end], earlier, as_of, retry_failed, limit, call)
+        loaded += [run.run_id + (call or "") for run in runs[start:end]]
     return _final_primary(store, loaded)
 
 
@@ -156,41 +176,67 @@ def _final_primary(store: RawStore, run_ids: list[str]) -> DataFrame:
     return C.checkpoint_state(written).select(*PRIMARY_OUTPUT)
 
 
-def _primary_run(
-    spark: SparkSession, store: RawStore, staged: str, run: Run, earlier: list[str],
-    as_of: dt.date | None, retry_failed: bool, limit: int | None, org_id: str | None, season_year: str | None,
-    call: str | None,
+def _still_open(attempts: DataFrame, state: DataFrame, retry_failed: bool) -> DataFrame:
+    """The ``attempts`` (one per run and event) at events that were still open when their run came.
+
+    As long as an event is open, every run's outcome counts, so its state
+    before a run is the newest write among the stored one and all outcomes so far."""
+    closed = ("complete",) if retry_failed else ("complete", "failed")
+    stored = state.select(*EVENT_KEY, C.primary_order().alias("stored"))
+    so_far = Window.partitionBy(*EVENT_KEY).orderBy("run_no")
+    last = F.greatest("stored", F.max(C.primary_order()).over(so_far.rowsBetween(Window.unboundedPreceding, -1)))
+    rows = attempts.join(stored, EVENT_KEY, "left").withColumn("open", ~F.coalesce(last["status"].isin(*closed), F.lit(False)))
+    return rows.withColumn("open", F.min("open").over(so_far)).filter("open").drop("open", "stored")
+
+
+def _with_blocks(first: DataFrame) -> DataFrame:
+    """``before``: how many IDs the events before each one take, in the order of runs and responses."""
+    in_run = Window.partitionBy("run_no").orderBy("response_id").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = first.withColumn("before", F.coalesce(F.sum(F.col("row_count") + 1).over(in_run), F.lit(0)))
+    used = blocks.filter(F.col("status") == "complete").groupBy("run_no").agg(F.max(F.col("before") + F.col("row_count")).alias("used"))
+    runs = Window.orderBy("run_no").rowsBetween(Window.unboundedPreceding, -1)  # one row per run
+    starts = used.select("run_no", F.coalesce(F.sum("used").over(runs), F.lit(0)).alias("start"))
+    return blocks.join(starts, "run_no").withColumn("before", F.col("start") + F.col("before"))
+
+
+def _primary_runs(
+    spark: SparkSession, store: RawStore, staged: str, runs: list[Run], earlier: list[str],
+    as_of: dt.date | None, retry_failed: bool, limit: int | None, call: str | None,
 ) -> None:
-    key = run.run_id + (call or "")
-    log = store.table("event_checkpoints", RUN_PART, _seen_before(store, "event_checkpoints", earlier, call))
-    state = C.checkpoint_state(log)
+    """Load successive runs together; with a ``limit``, a single one."""
+    keys = [run.run_id + (call or "") for run in runs]
+    state = C.checkpoint_state(store.table("event_checkpoints", RUN_PART, _seen_before(store, "event_checkpoints", earlier, call)))
     fetches = store.table("schedule_fetches", RUN_PART, _seen_before(store, "schedule_fetches", earlier, call))
-    # The run's outcomes feed three writes and are kept for the run's
-    # duration; the responses themselves (large documents) are re-read.
-    resp = _run_responses(spark, staged, run.run_id)
-    scheduled, own_valid = _run_schedule(resp, fetches)
-    eligible = S.eligible_events(scheduled, as_of or run.started)
-    if org_id is not None:
-        eligible = eligible.filter((F.col("org_id") == org_id) & (F.col("season_year") == season_year))
-    candidates = S.pending_events(eligible, state, retry_failed, limit).select(*EVENT_KEY)
+    order = spark.createDataFrame(
+        [(run.run_id, i, key, as_of or run.started) for i, (run, key) in enumerate(zip(runs, keys))], "run_id string, run_no int, run_key string, as_of date"
+    )
+    # The outcomes feed three writes and are kept until then; the responses
+    # themselves (large documents) are re-read.
+    rows = spark.read.parquet(staged).join(F.broadcast(order), "run_id")
+    resp = J.with_parsed(rows, "body").withColumn("v", F.when(F.col("body_valid"), F.col("v")))
+    scheduled, own_valid = _run_schedules(resp, fetches)
+    if limit is None:
+        ended = scheduled.join(F.broadcast(order), "run_id").filter(F.col("end_date") < F.col("as_of"))
+    else:
+        ended = S.pending_events(S.eligible_events(scheduled, as_of or runs[0].started), state, retry_failed, limit).withColumn("run_id", F.lit(runs[0].run_id))
+    candidates = ended.select("run_id", *EVENT_KEY)
 
     outcomes = I.event_outcomes(resp, I.validate_leaderboards(resp, scheduled), scheduled)
-    first = outcomes.join(candidates, EVENT_KEY, "left_semi")
-    first = first.withColumn("_k", F.row_number().over(Window.partitionBy(*EVENT_KEY).orderBy("n"))).filter(
+    first = outcomes.join(candidates, ["run_id", *EVENT_KEY], "left_semi")
+    first = first.withColumn("_k", F.row_number().over(Window.partitionBy("run_id", *EVENT_KEY).orderBy("n"))).filter(
         F.col("_k") == 1
-    ).drop("_k")
+    ).drop("_k").join(F.broadcast(order), "run_id")
     first = first.withColumn(
         "source_run_id",
-        F.when(F.col("status") == "complete", derived_run_id(F.lit(key), *[F.col(c) for c in EVENT_KEY])),
-    ).persist()
+        F.when(F.col("status") == "complete", derived_run_id(F.col("run_key"), *[F.col(c) for c in EVENT_KEY])),
+    ).withColumn("updated_at", F.col("fetched_at"))
+    first = _still_open(first, state, retry_failed).persist()
 
-    # Entries first, under the run's own folder.
+    # Entries first, under their runs' own folders.
     # Their IDs follow the largest stored one, in blocks of each event's size.
     entries = I.split_leaderboards(resp, first, scheduled)
     last_id = _last_id(store, "result_rows", _seen_before(store, "result_rows", earlier, call))
-    up_to = Window.orderBy("response_id").rowsBetween(Window.unboundedPreceding, -1)  # one row per event of the run
-    before = F.coalesce(F.sum(F.col("row_count") + 1).over(up_to), F.lit(0))
-    blocks = first.select("response_id", "source_run_id", "fetched_at", before.alias("before"))
+    blocks = _with_blocks(first).select("response_id", "run_no", "source_run_id", "fetched_at", "before")
     raw = entries.join(blocks, "response_id").select(
         (F.lit(last_id + 1) + F.col("before") + F.col("entry_no")).alias("id"),
         F.col("fetched_at").alias("ingested_at"),
@@ -199,8 +245,9 @@ def _primary_run(
             F.lit('{"tournament":'), F.col("tournament"), F.lit(',"'), F.col("kind"), F.lit('":'), F.col("entry"),
             F.lit(',"schedule":'), F.coalesce(F.col("schedule"), F.lit("null")), F.lit("}"),
         ).alias("payload"),
+        "run_no",
     )
-    stored = store.append("result_rows", RUN_PART, key, raw)
+    stored = store.append_all("result_rows", RUN_PART, keys, raw, "run_no")
 
     # Verify stored entries per load before any checkpoint is written.
     counts = stored.groupBy("source_run_id").agg(F.count(F.lit(1)).alias("stored"))
@@ -213,14 +260,12 @@ def _primary_run(
         F.when(mismatch, F.lit(0)).otherwise(F.col("row_count")).alias("row_count"),
         F.when(mismatch, F.format_string("Stored %d entries, expected %d.", F.coalesce("stored", F.lit(0)), F.col("row_count")))
         .otherwise(F.col("error")).alias("error"),
-        F.col("fetched_at").alias("updated_at"),
+        "updated_at", "run_no",
     )
-    store.append("event_checkpoints", RUN_PART, key, ck)
-    if run.fetched_schedule:
-        store.append(
-            "schedule_fetches", RUN_PART, key,
-            own_valid.select("org_id", "season_year", "fetched_at", F.col("body").alias("payload")),
-        )
+    store.append_all("event_checkpoints", RUN_PART, keys, ck, "run_no")
+    if any(run.fetched_schedule for run in runs):
+        fetched = own_valid.select("org_id", "season_year", "fetched_at", F.col("body").alias("payload"), "run_no")
+        store.append_all("schedule_fetches", RUN_PART, keys, fetched, "run_no")
     first.unpersist()
 
 

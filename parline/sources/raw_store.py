@@ -48,3 +48,9 @@ class RawStore:
         """Write one run's rows as a new attempt and return them as stored."""
         path = versions.write_attempt(df.select(*SCHEMAS[name].names), f"{self.store_root}/{name}", f"{part}=", key)
         return self.spark.read.schema(SCHEMAS[name]).parquet(path)
+
+    def append_all(self, name: str, part: str, keys: list[str], df: DataFrame, place: str) -> DataFrame:
+        """The same for many runs at once; column ``place`` tells each row's position in ``keys``."""
+        names = SCHEMAS[name].names
+        path = versions.write_attempts(df.select(*names, place), f"{self.store_root}/{name}", f"{part}=", keys, place)
+        return self.spark.read.schema(SCHEMAS[name]).parquet(path).select(*names)

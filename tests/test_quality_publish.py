@@ -138,3 +138,11 @@ def test_weekly_run_transform_only_publishes_small_tables(spark, small):
     assert [(r.step, r.status) for r in rows] == [("publish", "published")]
     tables = published.read_published(spark, f"{store}/analytics")
     assert tables["player_results"].count() > 0
+
+
+def test_successive_runs_are_stored_together(spark, medium):
+    store = tempfile.mkdtemp(prefix="parline-store-")
+    for load, table in ((weekly.ingest_primary, "event_checkpoints"),):
+        load(spark, medium, store)
+        assert len(versions.latest_attempts(spark, f"{store}/{table}", "run=")) > 1
+        assert len(versions.list_dir(spark, f"{store}/{table}")) == 1
