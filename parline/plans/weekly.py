@@ -1,12 +1,11 @@
 """Weekly loads of landed responses into the raw tables, and the weekly run.
 
-Runs are processed in the order they started, because one run's checkpoints
-decide what the next run may load. The list of runs (one small row per run)
-is the only thing brought to the driver; every run's work is a Spark job over
-that run's responses. Each run appends its raw rows first and its checkpoints
-second, each under the run's own folder, so a run whose checkpoints never
-landed stays invisible to readers, and replaying the landing rewrites the
-same folders with the same rows.
+One run's checkpoints decide what the next run may load, so each event's
+attempts are gone through in the order the runs started, all runs in one pass.
+The list of runs (one small row per run) is the only thing brought to the
+driver. Raw rows are appended first and checkpoints second, each under their
+run's own key, so a run whose checkpoints never landed stays invisible to
+readers, and replaying the landing adds newer attempts with the same rows.
 """
 
 from __future__ import annotations
@@ -95,11 +94,6 @@ def _runs(spark: SparkSession, staged: str) -> list[Run]:
     return [Run(r["run_id"], r["day"], bool(r["schedule"])) for r in rows]
 
 
-def _run_responses(spark: SparkSession, staged: str, run_id: str) -> DataFrame:
-    rows = spark.read.parquet(staged).filter(F.col("run_id") == run_id)
-    return J.with_parsed(rows, "body").withColumn("v", F.when(F.col("body_valid"), F.col("v")))
-
-
 # ----------------------------------------------------------------- primary
 
 
@@ -176,27 +170,36 @@ def _final_primary(store: RawStore, run_ids: list[str]) -> DataFrame:
     return C.checkpoint_state(written).select(*PRIMARY_OUTPUT)
 
 
-def _still_open(attempts: DataFrame, state: DataFrame, retry_failed: bool) -> DataFrame:
+def _still_open(attempts: DataFrame, state: DataFrame, key: list[str], closed: tuple[str, ...]) -> DataFrame:
     """The ``attempts`` (one per run and event) at events that were still open when their run came.
 
     As long as an event is open, every run's outcome counts, so its state
     before a run is the newest write among the stored one and all outcomes so far."""
-    closed = ("complete",) if retry_failed else ("complete", "failed")
-    stored = state.select(*EVENT_KEY, C.primary_order().alias("stored"))
-    so_far = Window.partitionBy(*EVENT_KEY).orderBy("run_no")
-    last = F.greatest("stored", F.max(C.primary_order()).over(so_far.rowsBetween(Window.unboundedPreceding, -1)))
-    rows = attempts.join(stored, EVENT_KEY, "left").withColumn("open", ~F.coalesce(last["status"].isin(*closed), F.lit(False)))
+    write = F.struct("updated_at", "status")
+    so_far = Window.partitionBy(*key).orderBy("run_no")
+    last = F.greatest("stored", F.max(write).over(so_far.rowsBetween(Window.unboundedPreceding, -1)))
+    rows = attempts.join(state.select(*key, write.alias("stored")), key, "left")
+    rows = rows.withColumn("open", ~F.coalesce(last["status"].isin(*closed), F.lit(False)))
     return rows.withColumn("open", F.min("open").over(so_far)).filter("open").drop("open", "stored")
 
 
-def _with_blocks(first: DataFrame) -> DataFrame:
-    """``before``: how many IDs the events before each one take, in the order of runs and responses."""
+def _with_blocks(first: DataFrame, size: Column) -> DataFrame:
+    """``before``: how many IDs the events before each complete one take, in the order of runs and responses."""
     in_run = Window.partitionBy("run_no").orderBy("response_id").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = first.withColumn("before", F.coalesce(F.sum(F.col("row_count") + 1).over(in_run), F.lit(0)))
-    used = blocks.filter(F.col("status") == "complete").groupBy("run_no").agg(F.max(F.col("before") + F.col("row_count")).alias("used"))
+    blocks = first.withColumn("before", F.coalesce(F.sum(size).over(in_run), F.lit(0)))
+    # A run's IDs follow the largest one stored before it.
+    used = blocks.filter(F.col("status") == "complete").groupBy("run_no").agg(F.max(F.col("before") + F.greatest(size - 1, F.lit(1))).alias("used"))
     runs = Window.orderBy("run_no").rowsBetween(Window.unboundedPreceding, -1)  # one row per run
     starts = used.select("run_no", F.coalesce(F.sum("used").over(runs), F.lit(0)).alias("start"))
-    return blocks.join(starts, "run_no").withColumn("before", F.col("start") + F.col("before"))
+    return blocks.join(starts, "run_no", "left").withColumn("before", F.col("start") + F.col("before")).drop("start")
+
+
+def _in_order(spark: SparkSession, staged: str, runs: list[Run], keys: list[str], as_of: dt.date | None = None) -> tuple[DataFrame, DataFrame]:
+    """The responses of some runs with their parsed bodies, and each run's place, key and date."""
+    rows = [(run.run_id, i, key, as_of or run.started) for i, (run, key) in enumerate(zip(runs, keys))]
+    order = F.broadcast(spark.createDataFrame(rows, "run_id string, run_no int, run_key string, as_of date"))
+    resp = J.with_parsed(spark.read.parquet(staged).join(order, "run_id"), "body")
+    return resp.withColumn("v", F.when(F.col("body_valid"), F.col("v"))), order
 
 
 def _primary_runs(
@@ -207,16 +210,12 @@ def _primary_runs(
     keys = [run.run_id + (call or "") for run in runs]
     state = C.checkpoint_state(store.table("event_checkpoints", RUN_PART, _seen_before(store, "event_checkpoints", earlier, call)))
     fetches = store.table("schedule_fetches", RUN_PART, _seen_before(store, "schedule_fetches", earlier, call))
-    order = spark.createDataFrame(
-        [(run.run_id, i, key, as_of or run.started) for i, (run, key) in enumerate(zip(runs, keys))], "run_id string, run_no int, run_key string, as_of date"
-    )
     # The outcomes feed three writes and are kept until then; the responses
     # themselves (large documents) are re-read.
-    rows = spark.read.parquet(staged).join(F.broadcast(order), "run_id")
-    resp = J.with_parsed(rows, "body").withColumn("v", F.when(F.col("body_valid"), F.col("v")))
+    resp, order = _in_order(spark, staged, runs, keys, as_of)
     scheduled, own_valid = _run_schedules(resp, fetches)
     if limit is None:
-        ended = scheduled.join(F.broadcast(order), "run_id").filter(F.col("end_date") < F.col("as_of"))
+        ended = scheduled.join(order, "run_id").filter(F.col("end_date") < F.col("as_of"))
     else:
         ended = S.pending_events(S.eligible_events(scheduled, as_of or runs[0].started), state, retry_failed, limit).withColumn("run_id", F.lit(runs[0].run_id))
     candidates = ended.select("run_id", *EVENT_KEY)
@@ -225,18 +224,18 @@ def _primary_runs(
     first = outcomes.join(candidates, ["run_id", *EVENT_KEY], "left_semi")
     first = first.withColumn("_k", F.row_number().over(Window.partitionBy("run_id", *EVENT_KEY).orderBy("n"))).filter(
         F.col("_k") == 1
-    ).drop("_k").join(F.broadcast(order), "run_id")
+    ).drop("_k").join(order, "run_id")
     first = first.withColumn(
         "source_run_id",
         F.when(F.col("status") == "complete", derived_run_id(F.col("run_key"), *[F.col(c) for c in EVENT_KEY])),
     ).withColumn("updated_at", F.col("fetched_at"))
-    first = _still_open(first, state, retry_failed).persist()
+    first = _still_open(first, state, EVENT_KEY, ("complete",) if retry_failed else ("complete", "failed")).persist()
 
     # Entries first, under their runs' own folders.
     # Their IDs follow the largest stored one, in blocks of each event's size.
     entries = I.split_leaderboards(resp, first, scheduled)
     last_id = _last_id(store, "result_rows", _seen_before(store, "result_rows", earlier, call))
-    blocks = _with_blocks(first).select("response_id", "run_no", "source_run_id", "fetched_at", "before")
+    blocks = _with_blocks(first, F.col("row_count") + 1).select("response_id", "run_no", "source_run_id", "fetched_at", "before")
     raw = entries.join(blocks, "response_id").select(
         (F.lit(last_id + 1) + F.col("before") + F.col("entry_no")).alias("id"),
         F.col("fetched_at").alias("ingested_at"),
@@ -278,7 +277,7 @@ def ingest_league(
     leagues: tuple[str, ...] | None = None, seasons: tuple[str, ...] | None = None, limit: int | None = None,
     manual: bool = False,
 ) -> DataFrame:
-    """Load pending secondary events from their listings, run by run.
+    """Load pending secondary events from their listings, as if run by run.
 
     A ``manual`` backfill also tries failed events again, at most ``limit`` per
     league and season in each run, and stores under a key of its own."""
@@ -291,46 +290,43 @@ def ingest_league(
     call = f"{MANUAL}{versions.stamp()}" if manual else None
     runs = _runs(spark, staged)
     done: list[str] = []
-    for i, run in enumerate(runs):
-        if only_runs is not None and run.run_id not in only_runs:
-            continue
-        _league_run(spark, store, staged, run, [r.run_id for r in runs[:i]], limit, call)
-        done.append(run.run_id + (call or ""))
+    for start, end in _stretches(runs, only_runs, alone=limit is not None):
+        _league_runs(spark, store, staged, runs[start:end], [r.run_id for r in runs[:start]], limit, call)
+        done += [run.run_id + (call or "") for run in runs[start:end]]
     written = store.appended("league_checkpoints", RUN_PART, done)
     return C.league_checkpoint_state(written).select(*LEAGUE_OUTPUT)
 
 
-def _league_run(
-    spark: SparkSession, store: RawStore, staged: str, run: Run, earlier: list[str], limit: int | None, call: str | None
+def _league_runs(
+    spark: SparkSession, store: RawStore, staged: str, runs: list[Run], earlier: list[str], limit: int | None, call: str | None
 ) -> None:
-    key = run.run_id + (call or "")
-    log = store.table("league_checkpoints", RUN_PART, _seen_before(store, "league_checkpoints", earlier, call))
+    """Load successive runs together; with a ``limit``, a single one."""
+    keys = [run.run_id + (call or "") for run in runs]
+    key = list(C.LEAGUE_KEY)
+    state = C.league_checkpoint_state(store.table("league_checkpoints", RUN_PART, _seen_before(store, "league_checkpoints", earlier, call)))
     done = ("complete",) if call else ("complete", "failed")
-    closed = C.league_checkpoint_state(log).filter(F.col("status").isin(*done)).select("league", "season_year", "event_id")
-    resp = _run_responses(spark, staged, run.run_id)
+    resp, order = _in_order(spark, staged, runs, keys)
     listed = I.league_event_ids(resp.filter(F.col("verdict") == "use")).filter(F.col("event_id").isNotNull())
-    listed = listed.withColumn(
-        "_k", F.row_number().over(Window.partitionBy("league", "season_year", "event_id").orderBy("n", "item_no"))
-    ).filter(F.col("_k") == 1)
-    candidates = listed.join(closed, ["league", "season_year", "event_id"], "left_anti")
     if limit is not None:
+        listed = listed.withColumn("_k", F.row_number().over(Window.partitionBy(*key).orderBy("n", "item_no"))).filter(F.col("_k") == 1)
+        listed = listed.join(state.filter(F.col("status").isin(*done)).select(*key), key, "left_anti")
         listing = Window.partitionBy("league", "season_year").orderBy("n", "item_no")
-        candidates = candidates.withColumn("_at", F.row_number().over(listing)).filter(F.col("_at") <= limit)
-    candidates = candidates.select("league", "season_year", "event_id")
+        listed = listed.withColumn("_at", F.row_number().over(listing)).filter(F.col("_at") <= limit)
     outcomes = I.league_outcomes(resp, I.validate_league_events(resp))
-    first = outcomes.join(candidates, ["league", "season_year", "event_id"], "left_semi")
+    first = outcomes.join(listed.select("run_id", *key), ["run_id", *key], "left_semi")
     first = first.withColumn(
-        "_k", F.row_number().over(Window.partitionBy("league", "season_year", "event_id").orderBy("n"))
-    ).filter(F.col("_k") == 1).drop("_k")
+        "_k", F.row_number().over(Window.partitionBy("run_id", *key).orderBy("n"))
+    ).filter(F.col("_k") == 1).drop("_k").join(order, "run_id").withColumn("updated_at", F.col("fetched_at"))
     complete = F.col("status") == "complete"
-    # New IDs follow the largest stored one; one row per event of the run is numbered.
-    number = F.row_number().over(Window.orderBy("response_id"))
-    first = first.withColumn("new_id", F.lit(_last_id(store, "league_boards", _seen_before(store, "league_boards", earlier, call))) + number).persist(StorageLevel.DISK_ONLY)
+    # New IDs follow the largest stored one.
+    last_id = _last_id(store, "league_boards", _seen_before(store, "league_boards", earlier, call))
+    first = _with_blocks(_still_open(first, state, key, done), F.lit(1))
+    first = first.withColumn("new_id", F.lit(last_id + 1) + F.col("before")).persist(StorageLevel.DISK_ONLY)
     raw = first.filter(complete).select(
         F.col("new_id").alias("id"), "league", "season_year", "event_id",
-        F.col("fetched_at").alias("ingested_at"), J.to_json(F.col("ev")).alias("payload"),
+        F.col("fetched_at").alias("ingested_at"), J.to_json(F.col("ev")).alias("payload"), "run_no",
     )
-    stored = store.append("league_boards", RUN_PART, key, raw)
+    stored = store.append_all("league_boards", RUN_PART, keys, raw, "run_no")
     present = stored.select(F.col("id").alias("new_id"), F.lit(True).alias("stored"))
     checked = first.join(present, "new_id", "left")
     missing = complete & F.col("stored").isNull()
@@ -340,9 +336,9 @@ def _league_run(
         F.when(complete & ~missing, F.col("new_id")).alias("raw_id"),
         F.when(missing, F.lit(0)).otherwise(F.col("row_count")).alias("row_count"),
         F.when(missing, F.lit("The raw event row was not stored.")).otherwise(F.col("error")).alias("error"),
-        F.col("fetched_at").alias("updated_at"),
+        "updated_at", "run_no",
     )
-    store.append("league_checkpoints", RUN_PART, key, ck)
+    store.append_all("league_checkpoints", RUN_PART, keys, ck, "run_no")
     first.unpersist()
 
 

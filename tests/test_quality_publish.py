@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from parline.operators import quality as Q
 from parline.plans import jobs, weekly
 from parline.plans.warehouse import Warehouse
-from parline.sources import exports, published
+from parline.sources import exports, published, versions
 from tests import builders as B
 
 
@@ -142,7 +142,7 @@ def test_weekly_run_transform_only_publishes_small_tables(spark, small):
 
 def test_successive_runs_are_stored_together(spark, medium):
     store = tempfile.mkdtemp(prefix="parline-store-")
-    for load, table in ((weekly.ingest_primary, "event_checkpoints"),):
+    for load, table in ((weekly.ingest_primary, "event_checkpoints"), (weekly.ingest_league, "league_checkpoints")):
         load(spark, medium, store)
         assert len(versions.latest_attempts(spark, f"{store}/{table}", "run=")) > 1
         assert len(versions.list_dir(spark, f"{store}/{table}")) == 1
