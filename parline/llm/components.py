@@ -25,7 +25,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         else:
             both = edges
         least = both.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("least", "a"))
-        moved = both.join(least, "a")
+        # Links are written compactly, so the planner takes them for small and would send them to every worker, through the driver.
+        moved = both.join(least.hint("merge"), "a")
         if larger:
             moved = moved.filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         else:

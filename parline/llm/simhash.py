@@ -116,8 +116,8 @@ def near_duplicates(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
     prints = materialise(fingerprints(docs, shingle), "fingerprints")
     nodes = prints.groupBy("fp").agg(F.min("doc_id").alias("node"))
     found = connected_components(close_pairs(nodes.filter("node is not null"), max_bits))
-    components = nodes.join(found, "node", "left").select("fp", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(components, "fp").select(
+    components = nodes.join(found.hint("merge"), "node", "left").select("fp", F.coalesce("component", "node").alias("component_id"))
+    return prints.join(components.hint("merge"), "fp").select(
         "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id"
     )
 
@@ -133,7 +133,7 @@ def keep_representatives(docs: DataFrame, shingle: int, max_bits: int) -> DataFr
     prints = materialise(fingerprints(marked, shingle, mark), "fingerprints")
     nodes = prints.select(F.col("fp").alias("node"), "fp").distinct()
     found = connected_components(close_pairs(nodes, max_bits))
-    grouped = prints.join(found, prints["fp"] == found["node"], "left").withColumn("component", F.coalesce("component", "fp"))
+    grouped = prints.join(found.hint("merge"), prints["fp"] == found["node"], "left").withColumn("component", F.coalesce("component", "fp"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "fp", mark))
     chosen = grouped.groupBy("component").agg(first.alias("first")).select(F.col("first.doc_id").alias("chosen_id"), F.col(f"first.{mark}").alias("chosen_text"))
     same = marked["doc_id"].eqNullSafe(chosen["chosen_id"]) & (marked[mark] == chosen["chosen_text"])

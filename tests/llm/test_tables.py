@@ -8,7 +8,7 @@ from zlib import crc32
 import numpy as np
 import pytest
 import tiktoken
-from parline.llm import bpe, embeddings, packing, token_files, topics
+from parline.llm import bpe, components, embeddings, packing, token_files, topics
 from parline.llm.chat import rotate_perspectives
 from parline.llm.components import connected_components
 from parline.llm.mixing import MARGINS, MissedTargets, mix, rake, sample_mix, tempered_targets
@@ -218,6 +218,19 @@ def test_topic_centres_cover_every_document(spark, monkeypatch):
     assert np.allclose(found.centres, sums / np.linalg.norm(sums, axis=1, keepdims=True), atol=1e-6)
 
 
+def test_linked_nodes_do_not_pass_through_the_driver(spark, monkeypatch):
+    plans, write = [], components.materialise
+
+    def keep_plan(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, name)
+
+    monkeypatch.setattr(components, "materialise", keep_plan)
+    found = components.connected_components(spark.createDataFrame([(3, 2), (2, 1), (7, 8)], "a long, b long"))
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 1), (2, 1), (3, 1), (7, 7), (8, 7)]
+    assert len(plans) > 1 and not any("BroadcastHashJoin" in plan for plan in plans)
+
+
 def test_long_dialogues_join_for_every_participant(spark):
     # A made-up dialogue with sparse turns, in which one speaker says a single thing.
     said = [(0, "system", "Be kind."), (100, "cy", "Hi")] + [(100 * i, "ann" if i % 2 else "bob", f"line {i}") for i in range(2, 150)]
