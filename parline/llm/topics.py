@@ -23,7 +23,6 @@ from pyspark.sql.types import BinaryType, LongType, StructType
 from parline.llm.storage import in_slices, materialise
 
 BUCKETS = 256
-SAMPLE = 4000  # documents among which the first centres are picked, at most about this many
 UNIT = 1 << 30  # vectors are added up as whole multiples of 1 / UNIT, so the order does not matter
 REMEMBERED = 200_000  # words whose bucket a worker remembers
 
@@ -118,15 +117,15 @@ def language_means(rows: DataFrame) -> tuple[int, dict[str | None, np.ndarray]]:
     return int(sum(s[-1] for s in sums.values())), {lang: s[:-1] / UNIT / s[-1] for lang, s in sums.items()}
 
 
-def _first_centres(rows: DataFrame, total: int, means: dict[str | None, np.ndarray], k: int, seed: int) -> np.ndarray:
-    """``k`` different documents to start from, the same in every run."""
-    share = min(1.0, SAMPLE / max(total, 1))
-    chosen = rows.filter(F.pmod(F.xxhash64("lang", "vector"), F.lit(1 << 50)) < share * (1 << 50)).select("lang", "vector").distinct()
-    found = sorted(chosen.collect(), key=lambda r: (bytes(r.vector), r.lang or ""))
+def _first_centres(rows: DataFrame, means: dict[str | None, np.ndarray], k: int, seed: int) -> np.ndarray:
+    """``k`` different documents to start from: of all documents, those with the lowest hashes."""
+    draw = F.xxhash64("lang", "vector", F.lit(seed))
+    lowest = [r.draw for r in rows.select(draw.alias("draw")).distinct().orderBy("draw").limit(k).collect()]
+    found = rows.filter(draw.isin(lowest)).select(draw.alias("draw"), "lang", "vector").distinct().collect()
     if not found:
         return np.zeros((1, BUCKETS))
-    picked = [found[i] for i in np.random.default_rng(seed).choice(len(found), min(k, len(found)), replace=False)]
-    batch = pa.RecordBatch.from_pydict({"lang": pa.array([r.lang for r in picked], pa.string()), "vector": pa.array([bytes(r.vector) for r in picked], pa.binary())})
+    found.sort(key=lambda r: (r.draw, bytes(r.vector), r.lang or ""))
+    batch = pa.RecordBatch.from_pydict({"lang": pa.array([r.lang for r in found], pa.string()), "vector": pa.array([bytes(r.vector) for r in found], pa.binary())})
     return Topics(means, np.zeros((1, BUCKETS))).directions(batch)
 
 
@@ -137,7 +136,7 @@ def fit_topics(docs: DataFrame, k: int, seed: int = 7, rounds: int = 15) -> Topi
     are nearest to it; fitting ends when nothing moves, or after ``rounds``."""
     rows = (docs if "vector" in docs.columns else vocabularies(docs)).filter("vector is not null").select("lang", "vector")
     total, means = language_means(rows)
-    topics, before = Topics(means, _first_centres(rows, total, means, k, seed)), None
+    topics, before = Topics(means, _first_centres(rows, means, k, seed)), None
     for _ in range(rounds if total else 0):
         sums = _add_up_topics(rows, topics)
         if before is not None and (sums == before).all():

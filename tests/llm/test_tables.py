@@ -196,8 +196,7 @@ def test_half_of_the_tokens_are_drawn(spark, medium):
     assert abs(mixed.first()[0] - 0.5) < 0.01
 
 
-def test_language_means_cover_every_document(spark, monkeypatch):
-    monkeypatch.setattr(topics, "SAMPLE", 20)
+def test_language_means_cover_every_document(spark):
     # Made-up texts: one rare language, and many rows without an id.
     rows = [(None, f"word{i} and more", "en") for i in range(400)] + [(1, "ein seltener satz", "de")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
@@ -206,8 +205,7 @@ def test_language_means_cover_every_document(spark, monkeypatch):
     assert np.allclose(found.means["en"], np.mean([topics.vocabulary(t)[1] for _, t, lang in rows if lang == "en"], axis=0))
 
 
-def test_topic_centres_cover_every_document(spark, monkeypatch):
-    monkeypatch.setattr(topics, "SAMPLE", 20)
+def test_topic_centres_cover_every_document(spark):
     # Made-up texts of two kinds.
     texts = [f"{'fish sea boat' if i % 2 else 'corn field barn'} {i}" for i in range(400)]
     found = topics.fit_topics(spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string"), 2)
@@ -218,6 +216,13 @@ def test_topic_centres_cover_every_document(spark, monkeypatch):
     assert np.allclose(found.centres, sums / np.linalg.norm(sums, axis=1, keepdims=True), atol=1e-6)
 
 
+def test_first_topic_centres_come_from_all_documents(spark):
+    # Made-up texts; of all documents, those with the lowest hashes start, so one more replaces one at most.
+    rows = [(i, f"fish{i % 17} corn{i % 13} boat{i % 11} {i}", "en") for i in range(300)] + [(300, "noch ein Text", "de")]
+    few, more = (topics.fit_topics(spark.createDataFrame(r, "doc_id long, text string, lang string"), 6, rounds=0).centres for r in (rows[:-1], rows))
+    assert sum(any(np.allclose(a, b) for b in more) for a in few) >= 5
+
+
 def test_linked_nodes_do_not_pass_through_the_driver(spark, monkeypatch):
     plans, write = [], components.materialise
 
