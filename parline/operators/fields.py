@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parline.functions import scalars as X
@@ -10,13 +10,31 @@ from parline.operators.model import EVENT_KEY
 from parline.operators.ordering import asc, desc, top_k_within
 
 
+def stretches(start: Column, end: Column) -> Column:
+    """The days from ``start`` to before ``end`` as few stretches of 1, 2, 4, ... days: structs of ``size`` and ``place``.
+
+    A stretch covers the days ``place * size`` to before ``(place + 1) * size``, and
+    there are at most two of each size."""
+
+    def of_size(power: Column) -> Column:
+        size = F.call_function("shiftleft", F.lit(1).cast("long"), power)
+        first, last = F.floor((start + size - 1) / size), F.floor(end / size)
+        ends = F.array(F.when(first % 2 == 1, first), F.when(last % 2 == 1, last - 1))
+        places = F.when(first < last, ends).otherwise(F.array().cast("array<bigint>"))
+        return F.transform(F.array_compact(places), lambda place: F.struct(size.alias("size"), place.alias("place")))
+
+    return F.flatten(F.transform(F.sequence(F.lit(0), F.length(F.bin(end - start))), of_size))
+
+
 def standings_before(pr: DataFrame, k: int = 50) -> DataFrame:
     """``org_id, event_end_date, player_id``: the first ``k`` players of a tour's
     career standings before each of its event dates.
 
     Totals run along each player's own dates and hold until the player's next
     one, so no event is compared with earlier results. Results of the same day
-    do not count, nor do those without a date or a player."""
+    do not count, nor do those without a date or a player. Whoever is among the
+    first on a day is so in the stretch of days that brings them there, so only
+    the first of each stretch are compared day by day."""
     dated = pr.filter(F.col("event_end_date").isNotNull())
     days = dated.select("org_id", "event_end_date").distinct().withColumn("day_no", F.row_number().over(Window.partitionBy("org_id").orderBy("event_end_date")))
     last_day = days.groupBy("org_id").agg(F.max("day_no").alias("last_no"))
@@ -29,8 +47,12 @@ def standings_before(pr: DataFrame, k: int = 50) -> DataFrame:
         "org_id", "player_id", "player_name", F.sum("wins").over(career).alias("wins"), F.sum("top_10s").over(career).alias("top_10s"),
         F.col("day_no").alias("since"), F.coalesce(F.lead("day_no").over(career), F.col("last_no")).alias("until"),
     )
-    standing = totals.filter(F.col("until") > F.col("since")).withColumn("day_no", F.explode(F.sequence(F.col("since") + 1, F.col("until"))))
-    first = top_k_within(standing, ["org_id", "day_no"], [desc("wins"), desc("top_10s"), asc("player_name"), asc("player_id")], k)
+    order = [desc("wins"), desc("top_10s"), asc("player_name"), asc("player_id")]
+    held = totals.filter(F.col("until") > F.col("since")).withColumn("stretch", F.explode(stretches(F.col("since") + 1, F.col("until") + 1)))
+    held = held.select("org_id", "player_id", "player_name", "wins", "top_10s", "stretch.size", "stretch.place")
+    leading = top_k_within(held, ["org_id", "size", "place"], order, k)
+    day = F.explode(F.sequence(F.col("place") * F.col("size"), (F.col("place") + 1) * F.col("size") - 1)).alias("day_no")
+    first = top_k_within(leading.select("org_id", "player_id", "player_name", "wins", "top_10s", day), ["org_id", "day_no"], order, k)
     return first.join(days, ["org_id", "day_no"]).select("org_id", "event_end_date", "player_id")
 
 

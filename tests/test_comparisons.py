@@ -100,3 +100,10 @@ def test_adjusted_scoring_matches_a_dense_solution(spark):
     again = {(r.org_id, r.player_id): r for r in adjusted.adjusted_scoring(spark.createDataFrame(harder, RR)).collect()}
     shift = {k: again[k].adjusted_avg - found[k].adjusted_avg for k in found if k[0] == "1"}
     assert max(shift.values()) - min(shift.values()) < 2e-3
+
+
+def test_days_are_covered_once_by_few_stretches(spark):
+    spans = spark.createDataFrame([(a, b) for a in (1, 2, 7) for b in (8, 13, 1000)], "a long, b long")
+    for r in spans.select("a", "b", fields.stretches(F.col("a"), F.col("b")).alias("found")).collect():
+        days = sorted(d for s in r.found for d in range(s.place * s.size, (s.place + 1) * s.size))
+        assert days == list(range(r.a, r.b)) and len(r.found) <= 18
