@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parline.functions import scalars as X
 from parline.operators.model import EVENT_KEY
 from parline.operators.reports import career_summary
+from parline.session import work_root
 
 
 def round_standings(entries: DataFrame, meta: DataFrame) -> DataFrame:
@@ -55,21 +56,34 @@ def head_to_head(pr: DataFrame) -> DataFrame:
 
     A player listed several times in an event counts once, with the best rank.
     The result has a row for each two players who ever met, so its size follows
-    the square of the fields; rows of a pair are added up before the shuffle."""
+    the square of the fields. Players go by numbers while their meetings are
+    added up, first within each task; names come back once per pair."""
     known = pr.filter(F.col("player_id").isNotNull())
+    names = career_summary(known).select("org_id", "player_id", "player_name", F.monotonically_increasing_id().alias("no"))
+    # Kept, so that all joins below see the same numbers.
+    work_root(pr.sparkSession)
+    names = names.checkpoint(eager=True)
     starts = known.groupBy(*EVENT_KEY, "player_id").agg(
         F.coalesce(F.min("finish_rank"), F.lit(UNRANKED)).alias("rank"), F.max("event_end_date").alias("date")
+    ).join(names.select("org_id", "player_id", "no"), ["org_id", "player_id"]).select(*EVENT_KEY, "no", "rank", "date")
+    others = starts.select(*EVENT_KEY, F.col("no").alias("other_no"), F.col("rank").alias("other_rank"), F.col("date").alias("other_date"))
+    met = starts.join(others, EVENT_KEY).filter(F.col("no") < F.col("other_no"))
+    pairs = met.groupBy("no", "other_no").agg(
+        F.count("*").alias("events"), F.sum((F.col("rank") < F.col("other_rank")).cast("long")).alias("won"),
+        F.sum((F.col("rank") > F.col("other_rank")).cast("long")).alias("lost"), F.max(F.greatest("date", "other_date")).alias("latest_event_date"),
     )
-    others = starts.select(*EVENT_KEY, F.col("player_id").alias("opponent_id"), F.col("rank").alias("other_rank"), F.col("date").alias("other_date"))
-    met = starts.join(others, EVENT_KEY).filter(F.col("player_id") < F.col("opponent_id"))
 
-    pairs = met.groupBy("org_id", "player_id", "opponent_id").agg(
-        F.count("*").alias("events"), F.count_if(F.col("rank") < F.col("other_rank")).alias("ahead"),
-        F.count_if(F.col("rank") > F.col("other_rank")).alias("behind"), F.count_if(F.col("rank") == F.col("other_rank")).alias("level"),
-        F.max(F.greatest("date", "other_date")).alias("latest_event_date"),
-    )
-    names = career_summary(known).select("org_id", "player_id", "player_name")
-    opponents = names.select("org_id", F.col("player_id").alias("opponent_id"), F.col("player_name").alias("opponent_name"))
-    return pairs.join(names, ["org_id", "player_id"]).join(opponents, ["org_id", "opponent_id"]).select(
-        "org_id", "player_id", "opponent_id", "player_name", "opponent_name", "events", "ahead", "behind", "level", "latest_event_date"
+    one = names.select("no", "org_id", F.struct("player_id", "player_name").alias("one"))
+    other = names.select(F.col("no").alias("other_no"), F.struct("player_id", "player_name").alias("other"))
+    named = pairs.join(one, "no").join(other, "other_no")
+    in_order = F.col("one.player_id") < F.col("other.player_id")
+
+    def either(first: str, second: str) -> Column:
+        return F.when(in_order, F.col(first)).otherwise(F.col(second))
+
+    return named.select(
+        "org_id", either("one.player_id", "other.player_id").alias("player_id"), either("other.player_id", "one.player_id").alias("opponent_id"),
+        either("one.player_name", "other.player_name").alias("player_name"), either("other.player_name", "one.player_name").alias("opponent_name"),
+        "events", either("won", "lost").alias("ahead"), either("lost", "won").alias("behind"),
+        (F.col("events") - F.col("won") - F.col("lost")).alias("level"), "latest_event_date",
     )

@@ -34,3 +34,7 @@ def test_gate_join_broadcasts_checkpoints_and_prunes_scan(spark, medium):
     assert "ReadSchema: struct<id:bigint,ingested_at:timestamp,source_run_id:string,payload:string>" in plan
     summary = _plan(jobs.player_season_summary(spark, medium))
     assert "SortMergeJoin" not in summary
+
+
+def test_meetings_are_added_up_by_number(spark, small):
+    assert "keys=[no#" in _plan(jobs.head_to_head(spark, small))
