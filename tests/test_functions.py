@@ -87,3 +87,15 @@ def test_format_score(spark):
     df = spark.createDataFrame([(0, "E"), (3, "+3"), (-2, "-2"), (None, "WD"), (None, None)], "s int, t string")
     got = [r[0] for r in df.select(X.format_score(F.col("s"), F.col("t"))).collect()]
     assert got == ["E", "+3", "-2", "WD", "-"]
+
+
+def test_many_fields_in_one_walk_equal_single_reads(spark):
+    # Made-up documents whose fields have unexpected types.
+    docs = ['{"a": {"b": 1.50, "c": [1, {"d": null}, {"d": {"z": 1, "y": 2}}]}}', '{"a": {"b": null, "c": {"d": 1}}}', '{"a": "text"}', "[1]", "{", None]
+    df = J.with_parsed(spark.createDataFrame([(d,) for d in docs], "doc string"), "doc")
+    v = F.col("v")
+    walked = J.fields(v, "$", "struct<a:struct<b:string,c:array<struct<d:string>>>>")["a"]
+    single = [J.text(v, "$.a.b"), F.transform(J.array(v, "$.a.c"), lambda e: J.text(e, "$.d"))]
+    rows = df.select(F.struct(walked["b"].alias("b"), walked["c"]["d"].alias("d")).alias("walked"), F.struct(single[0].alias("b"), single[1].alias("d")).alias("single")).collect()
+    assert [r.walked for r in rows] == [r.single for r in rows]
+    assert rows[0].walked == ("1.5", [None, None, '{"y":2,"z":1}'])

@@ -186,3 +186,9 @@ def test_session_warehouse_is_reused_while_files_are_unchanged(spark, small):
 
     first = Warehouse.open(spark, small)
     assert Warehouse.open(spark, small) is first
+
+
+def test_documents_stay_behind_when_loads_are_matched(spark):
+    wh = B.warehouse(spark)
+    kinds = {kind for _, kind in wh.completed_with_payload.dtypes + wh.league_events_with_payload.dtypes}
+    assert not kinds & {"variant", "array<variant>"}
