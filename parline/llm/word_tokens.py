@@ -137,19 +137,22 @@ def _fill_in(key: tuple, documents: pa.Table, words: pa.Table) -> pa.Table:
     ends = np.cumsum(lengths, dtype=np.int64)
     planes = np.frombuffer(pa.decompress(row["numbers"], 4 * int(lengths.sum(dtype=np.int64)), codec="zstd", asbytes=True) if row else b"", dtype=np.uint8)
     numbers = np.ascontiguousarray(planes.reshape(4, -1).T).view("<i4").ravel()
+    del planes
     if row is None or len(places) != numbers.max(initial=-1) + 1:
         raise RuntimeError(f"word list {key} does not fit its documents: they changed between two readings")
-    found: list[bytes] = []
-    while len(found) < len(lengths):
-        first, begin = len(found), int(ends[len(found)] - lengths[len(found)])
+    # Each piece of the result goes out as a batch of its own, so neither side copies all ids at once.
+    doc_ids, parts, first = pa.array(row["doc_ids"], pa.int64()), [], 0
+    while first < len(lengths):
+        begin = int(ends[first] - lengths[first])
         until = max(first + 1, int(np.searchsorted(ends, begin + WORDS_AT_ONCE, side="right")))
         some = numbers[begin : ends[until - 1]]
-        flat = joined_runs(coded, start[some], size[some]).astype("<u4") - 1
-        edges = np.r_[0, np.cumsum(size[some], dtype=np.int64)][np.r_[begin, ends[first:until]] - begin]
-        found += [flat[a:b].tobytes() for a, b in zip(edges, edges[1:], strict=False)]
-    result = pa.table({"doc_id": pa.array(row["doc_ids"], pa.int64()), "ids": pa.array(found, pa.binary())})
+        flat = joined_runs(coded, start[some], size[some]).astype("<u4") - np.uint32(1)
+        edges = np.r_[0, np.cumsum(size[some], dtype=np.int64)][np.r_[begin, ends[first:until]] - begin] * flat.itemsize
+        ids = pa.LargeBinaryArray.from_buffers(pa.large_binary(), until - first, [None, pa.py_buffer(edges), pa.py_buffer(flat)]).cast(pa.binary())
+        parts.append(pa.RecordBatch.from_arrays([doc_ids.slice(first, until - first), ids], names=["doc_id", "ids"]))
+        first = until
     pa.default_memory_pool().release_unused()
-    return result
+    return pa.Table.from_batches(parts, pa.schema([("doc_id", pa.int64()), ("ids", pa.binary())]))
 
 
 def encode_documents(docs: DataFrame, vocabulary: WordVocabulary, batch_bytes: int = BATCH_BYTES) -> DataFrame:

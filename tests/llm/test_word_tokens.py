@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from parline.llm import word_tokens
 from tokenizers import Tokenizer
 
@@ -25,3 +26,15 @@ def test_round_trip_matches_the_library(spark):
         decoded = word_tokens.decode_documents(word_tokens.encode_documents(docs, vocabulary, size), vocabulary)
         assert sorted((r.doc_id or 0, np.frombuffer(r.ids, "<u4").tolist(), r.text) for r in decoded.collect()) == sorted(expected)
     assert word_tokens.word_token_digests(docs.limit(0), vocabulary).count() == 0
+
+
+def test_ids_of_many_documents_come_in_parts():
+    n = word_tokens.WORDS_AT_ONCE
+    documents = pa.table({
+        "doc_ids": [[3, None, 5]], "lengths": [np.full(3, n, dtype="<i4").tobytes()],
+        "numbers": [pa.compress(bytes(4 * 3 * n), codec="zstd", asbytes=True)],
+    })
+    words = pa.table({"places": [np.array([0], "<i4").tobytes()], "ids": [np.array([8, 0], "<u2").tobytes()], "wide": [False]})
+    parts = word_tokens._fill_in((1,), documents, words).to_batches()
+    assert [part.column("doc_id").to_pylist() for part in parts] == [[3], [None], [5]]
+    assert all(part.column("ids")[0].as_py() == np.full(n, 7, dtype="<u4").tobytes() for part in parts)
