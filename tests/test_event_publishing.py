@@ -156,3 +156,17 @@ def test_exported_events_keep_repeated_and_nameless_entries(spark):
     key = {"org_id": "1", "season_year": "2026", "tournament_id": "006"}
     found = R.event_export_rows(wh.player_results, wh.team_results, lookup, key).collect()
     assert [(r.position, r.country, r.tournament) for r in found] == [("1", None, "Test Open"), ("2", "Peru", "Test Open"), ("2", "Peru", "Test Open"), ("CUT", None, "Test Open")]
+
+
+def test_the_earlier_version_is_built_from_entries_read_once(spark, small, tmp_path, monkeypatch):
+    publish, used = published.publish_with_quarantine, []
+
+    def watched(wh, root):
+        verdicts = publish(wh, root)
+        used.append((wh.completed_entries, wh.completed_entries.is_cached, wh.league_results.is_cached))
+        return verdicts
+
+    monkeypatch.setattr(published, "publish_with_quarantine", watched)
+    jobs.publish_changed_events(spark, small, store=str(tmp_path))
+    [(entries, *kept)] = used
+    assert kept == [True, True] and not entries.is_cached
