@@ -12,9 +12,10 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -64,25 +65,29 @@ class Run:
     fetched_schedule: bool = False
 
 
+def _kept(store: RawStore, name: str, df: DataFrame, *parts: str) -> DataFrame:
+    """``df`` as a work table, so that it is worked out once for all steps that read it."""
+    path = f"{store.store_root}/_staged/{name}~{versions.stamp()}"
+    df.write.mode("errorifexists").partitionBy(*parts).parquet(path)
+    return store.spark.read.schema(df.schema).parquet(path)
+
+
 def _stage_responses(
-    spark: SparkSession, store: RawStore, feed: str, max_requests: int, where: Column | None,
-    responses: DataFrame | None = None,
-) -> str:
+    store: RawStore, feed: str, max_requests: int, where: Column | None, responses: DataFrame | None = None
+) -> DataFrame:
     """Triage the landed responses once and keep them (without the parsed
-    body) as a work table, so each run's job reads only its own rows."""
+    body) as a work table. Each endpoint has a folder of its own, so that who
+    needs the few schedules reads no leaderboards."""
     landed = responses if responses is not None else store.table("landed_responses")
     if where is not None:
         landed = landed.filter(where)
     triaged = I.triage_responses(I.read_responses(landed), max_requests).filter(F.col("feed") == feed)
-    path = f"{store.store_root}/_staged/{feed}~{versions.stamp()}"
-    triaged.drop("v").write.mode("errorifexists").parquet(path)
-    return path
+    return _kept(store, feed, triaged.drop("v", "body_kind"), "endpoint")
 
 
-def _runs(spark: SparkSession, staged: str) -> list[Run]:
+def _runs(staged: DataFrame) -> list[Run]:
     rows = (
-        spark.read.parquet(staged)
-        .groupBy("run_id")
+        staged.groupBy("run_id")
         .agg(
             F.min("fetched_at").alias("started"),
             F.bool_or((F.col("endpoint") == "schedule") & (F.col("verdict") == "use")).alias("schedule"),
@@ -153,8 +158,8 @@ def ingest_primary(
     where = None
     if org_id is not None:
         where = (F.col("org_id") == org_id) & (F.col("season_year") == season_year)
-    staged = _stage_responses(spark, store, "primary", max_requests, where, responses)
-    runs = _runs(spark, staged)
+    staged = _stage_responses(store, "primary", max_requests, where, responses)
+    runs = _runs(staged)
     loaded: list[str] = []
     call = f"{MANUAL}{versions.stamp()}" if manual else None
     # What a run may load under a limit depends on all that the runs before it loaded.
@@ -194,26 +199,27 @@ def _with_blocks(first: DataFrame, size: Column) -> DataFrame:
     return blocks.join(starts, "run_no", "left").withColumn("before", F.col("start") + F.col("before")).drop("start")
 
 
-def _in_order(spark: SparkSession, staged: str, runs: list[Run], keys: list[str], as_of: dt.date | None = None) -> tuple[DataFrame, DataFrame]:
+def _in_order(spark: SparkSession, staged: DataFrame, runs: list[Run], keys: list[str], as_of: dt.date | None = None) -> tuple[DataFrame, DataFrame]:
     """The responses of some runs with their parsed bodies, and each run's place, key and date."""
     rows = [(run.run_id, i, key, as_of or run.started) for i, (run, key) in enumerate(zip(runs, keys))]
     order = F.broadcast(spark.createDataFrame(rows, "run_id string, run_no int, run_key string, as_of date"))
-    resp = J.with_parsed(spark.read.parquet(staged).join(order, "run_id"), "body")
+    resp = J.with_parsed(staged.join(order, "run_id"), "body")
     return resp.withColumn("v", F.when(F.col("body_valid"), F.col("v"))), order
 
 
 def _primary_runs(
-    spark: SparkSession, store: RawStore, staged: str, runs: list[Run], earlier: list[str],
+    spark: SparkSession, store: RawStore, staged: DataFrame, runs: list[Run], earlier: list[str],
     as_of: dt.date | None, retry_failed: bool, limit: int | None, call: str | None,
 ) -> None:
     """Load successive runs together; with a ``limit``, a single one."""
     keys = [run.run_id + (call or "") for run in runs]
     state = C.checkpoint_state(store.table("event_checkpoints", RUN_PART, _seen_before(store, "event_checkpoints", earlier, call)))
     fetches = store.table("schedule_fetches", RUN_PART, _seen_before(store, "schedule_fetches", earlier, call))
-    # The outcomes feed three writes and are kept until then; the responses
-    # themselves (large documents) are re-read.
+    # The schedules and the outcomes feed several steps each and are kept; the
+    # responses themselves (large documents) are re-read.
     resp, order = _in_order(spark, staged, runs, keys, as_of)
     scheduled, own_valid = _run_schedules(resp, fetches)
+    scheduled = _kept(store, "scheduled", scheduled)
     if limit is None:
         ended = scheduled.join(order, "run_id").filter(F.col("end_date") < F.col("as_of"))
     else:
@@ -229,7 +235,7 @@ def _primary_runs(
         "source_run_id",
         F.when(F.col("status") == "complete", derived_run_id(F.col("run_key"), *[F.col(c) for c in EVENT_KEY])),
     ).withColumn("updated_at", F.col("fetched_at"))
-    first = _still_open(first, state, EVENT_KEY, ("complete",) if retry_failed else ("complete", "failed")).persist()
+    first = _kept(store, "outcomes", _still_open(first, state, EVENT_KEY, ("complete",) if retry_failed else ("complete", "failed")))
 
     # Entries first, under their runs' own folders.
     # Their IDs follow the largest stored one, in blocks of each event's size.
@@ -265,7 +271,6 @@ def _primary_runs(
     if any(run.fetched_schedule for run in runs):
         fetched = own_valid.select("org_id", "season_year", "fetched_at", F.col("body").alias("payload"), "run_no")
         store.append_all("schedule_fetches", RUN_PART, keys, fetched, "run_no")
-    first.unpersist()
 
 
 # ------------------------------------------------------------------ league
@@ -286,9 +291,9 @@ def ingest_league(
     where = None
     if leagues is not None and seasons is not None:
         where = F.col("org_id").isin(*leagues) & F.col("season_year").isin(*seasons)
-    staged = _stage_responses(spark, store, "league", 10, where, responses)
+    staged = _stage_responses(store, "league", 10, where, responses)
     call = f"{MANUAL}{versions.stamp()}" if manual else None
-    runs = _runs(spark, staged)
+    runs = _runs(staged)
     done: list[str] = []
     for start, end in _stretches(runs, only_runs, alone=limit is not None):
         _league_runs(spark, store, staged, runs[start:end], [r.run_id for r in runs[:start]], limit, call)
@@ -298,7 +303,7 @@ def ingest_league(
 
 
 def _league_runs(
-    spark: SparkSession, store: RawStore, staged: str, runs: list[Run], earlier: list[str], limit: int | None, call: str | None
+    spark: SparkSession, store: RawStore, staged: DataFrame, runs: list[Run], earlier: list[str], limit: int | None, call: str | None
 ) -> None:
     """Load successive runs together; with a ``limit``, a single one."""
     keys = [run.run_id + (call or "") for run in runs]
@@ -321,10 +326,11 @@ def _league_runs(
     # New IDs follow the largest stored one.
     last_id = _last_id(store, "league_boards", _seen_before(store, "league_boards", earlier, call))
     first = _with_blocks(_still_open(first, state, key, done), F.lit(1))
-    first = first.withColumn("new_id", F.lit(last_id + 1) + F.col("before")).persist(StorageLevel.DISK_ONLY)
+    first = first.withColumn("new_id", F.lit(last_id + 1) + F.col("before")).withColumn("payload", F.when(complete, J.to_json(F.col("ev"))))
+    first = _kept(store, "league_outcomes", first.drop("ev"))
     raw = first.filter(complete).select(
         F.col("new_id").alias("id"), "league", "season_year", "event_id",
-        F.col("fetched_at").alias("ingested_at"), J.to_json(F.col("ev")).alias("payload"), "run_no",
+        F.col("fetched_at").alias("ingested_at"), "payload", "run_no",
     )
     stored = store.append_all("league_boards", RUN_PART, keys, raw, "run_no")
     present = stored.select(F.col("id").alias("new_id"), F.lit(True).alias("stored"))
@@ -339,7 +345,6 @@ def _league_runs(
         "updated_at", "run_no",
     )
     store.append_all("league_checkpoints", RUN_PART, keys, ck, "run_no")
-    first.unpersist()
 
 
 # --------------------------------------------------------------- directory
@@ -454,7 +459,7 @@ __all__ = [
 ]
 
 
-def store_warehouse(spark: SparkSession, landed_root: str, store_root: str):
+def store_warehouse(spark: SparkSession, landed_root: str, store_root: str, persist: bool = False):
     """The analytics model over the landed tables plus everything appended."""
     from parline.plans.warehouse import Warehouse
     from parline.sources.tables import LandedTables
@@ -464,7 +469,7 @@ def store_warehouse(spark: SparkSession, landed_root: str, store_root: str):
     for name in ("result_rows", "event_checkpoints", "schedule_fetches", "league_boards", "league_checkpoints"):
         tables.override(name, store.table(name, RUN_PART))
     tables.override("directory_rows", store.table("directory_rows", "snapshot"))
-    return Warehouse(spark, tables)
+    return Warehouse(spark, tables, persist)
 
 
 def weekly_run(
@@ -478,29 +483,47 @@ def weekly_run(
     summary row per step."""
     if transform_only:
         return spark.createDataFrame([_publish_step(spark, landed_root, store_root)], STEP_SCHEMA)
-    steps: list[tuple[str, str, str]] = []
+    # The loads share no table that one of them writes, so they run side by side.
+    with ThreadPoolExecutor(2) as beside:
+        league = beside.submit(inheritable_thread_target(spark)(_league_step), spark, landed_root, store_root)
+        directory = beside.submit(inheritable_thread_target(spark)(_directory_step), spark, landed_root, store_root)
+        step, blocked = _primary_step(spark, landed_root, store_root, retry_failed)
+    steps = [step, league.result(), directory.result()]
+    if blocked:
+        steps.append(("publish", "skipped", f"{blocked} primary events failed or deferred in this run"))
+    else:
+        steps.append(_publish_step(spark, landed_root, store_root))
+    return spark.createDataFrame(steps, STEP_SCHEMA)
+
+
+def _primary_step(spark: SparkSession, landed_root: str, store_root: str, retry_failed: bool) -> tuple[tuple[str, str, str], int]:
+    """Load the primary feed: the step, and how many events failed or deferred in the newest run."""
     primary = ingest_primary(spark, landed_root, store_root, retry_failed=retry_failed)
     counts = {r["status"]: r["n"] for r in primary.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
     newest = _newest_run_outcomes(spark, landed_root, store_root)
     blocked = newest.get("failed", 0) + newest.get("deferred", 0)
-    steps.append(("ingest_primary", "ok" if not blocked else "incomplete",
-                  ", ".join(f"{k}={v}" for k, v in sorted(counts.items())) or "no events"))
+    return ("ingest_primary", "ok" if not blocked else "incomplete", _counted(counts)), blocked
+
+
+def _counted(counts: dict[str, int]) -> str:
+    return ", ".join(f"{k}={v}" for k, v in sorted(counts.items())) or "no events"
+
+
+def _league_step(spark: SparkSession, landed_root: str, store_root: str) -> tuple[str, str, str]:
     try:
         league = ingest_league(spark, landed_root, store_root)
-        lc = {r["status"]: r["n"] for r in league.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
-        steps.append(("ingest_league", "ok", ", ".join(f"{k}={v}" for k, v in sorted(lc.items())) or "no events"))
+        counts = {r["status"]: r["n"] for r in league.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
+        return ("ingest_league", "ok", _counted(counts))
     except Exception as exc:  # secondary feed problems only warn
-        steps.append(("ingest_league", "warning", str(exc)))
+        return ("ingest_league", "warning", str(exc))
+
+
+def _directory_step(spark: SparkSession, landed_root: str, store_root: str) -> tuple[str, str, str]:
     try:
         players, rejected = load_directory_snapshot(spark, landed_root, store_root)
-        steps.append(("load_directory", "ok", f"players={players.count()}, rejected_pages={rejected.count()}"))
+        return ("load_directory", "ok", f"players={players.count()}, rejected_pages={rejected.count()}")
     except Exception as exc:  # directory problems only warn
-        steps.append(("load_directory", "warning", str(exc)))
-    if blocked:
-        steps.append(("publish", "skipped", f"{blocked} primary events failed or deferred in this run"))
-    else:
-        steps.append(_publish_step(spark, landed_root, store_root))
-    return spark.createDataFrame(steps, STEP_SCHEMA)
+        return ("load_directory", "warning", str(exc))
 
 
 def _newest_run_outcomes(spark: SparkSession, landed_root: str, store_root: str) -> dict[str, int]:
@@ -522,7 +545,11 @@ def _publish_step(spark: SparkSession, landed_root: str, store_root: str) -> tup
     """Rebuild and publish from the store; the step's status and detail."""
     from parline.sources import published
 
-    result = published.publish_analytics(store_warehouse(spark, landed_root, store_root), f"{store_root}/analytics")
+    stored = store_warehouse(spark, landed_root, store_root, persist=True)
+    try:
+        result = published.publish_analytics(stored, f"{store_root}/analytics")
+    finally:
+        stored.release()
     if result.published:
         return ("publish", "published", result.version)
     return ("publish", "blocked", "blocked by " + ", ".join(sorted(result.failing)))

@@ -146,3 +146,15 @@ def test_successive_runs_are_stored_together(spark, medium):
         load(spark, medium, store)
         assert len(versions.latest_attempts(spark, f"{store}/{table}", "run=")) > 1
         assert len(versions.list_dir(spark, f"{store}/{table}")) == 1
+
+
+def test_raw_rows_are_written_from_schedules_read_before(spark, small, tmp_path, monkeypatch):
+    read, append = {}, weekly.RawStore.append_all
+
+    def watched(store, name, part, keys, df, place):
+        read[name] = df.inputFiles()
+        return append(store, name, part, keys, df, place)
+
+    monkeypatch.setattr(weekly.RawStore, "append_all", watched)
+    weekly.ingest_primary(spark, small, str(tmp_path))
+    assert read["result_rows"] and not any("schedule_fetches" in file for file in read["result_rows"])
